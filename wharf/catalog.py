@@ -90,6 +90,8 @@ def create_external_table(
     partition_columns: tuple[str, ...] = (),
 ) -> None:
     """Register a Parquet table over existing files; partitions are discovered at once."""
+    if schema is None and partition_columns:
+        schema = spark.read.parquet(location).schema
     cols = f"({ddl(spark, schema)}) " if schema is not None else ""
     parts = (
         f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_columns)}) "

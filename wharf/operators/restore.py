@@ -9,7 +9,7 @@ copy fails. Replaced tables keep their old files on storage.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +42,13 @@ def _source_fingerprint(spark: SparkSession, source: str) -> list:
     return sorted(out)
 
 
-def _copy(spark: SparkSession, source: str, destination: str) -> None:
+def _copy(spark: SparkSession, source: str, destination: str, partition_by: Sequence[str] = ()) -> None:
     """Copy one dataset unless the destination already holds this exact copy."""
-    fingerprint = {"source": paths.qualify(spark, source), "files": _source_fingerprint(spark, source)}
+    fingerprint = {
+        "source": paths.qualify(spark, source),
+        "files": _source_fingerprint(spark, source),
+        "partition_by": list(partition_by),
+    }
     if paths.exists(spark, destination):
         previous = paths.read_json(spark, paths.join(destination, RESTORE_MANIFEST))
         if previous == fingerprint:
@@ -52,7 +56,10 @@ def _copy(spark: SparkSession, source: str, destination: str) -> None:
         raise FileExistsError(
             f"restore destination {destination} already holds other data; choose a new path"
         )
-    spark.read.parquet(source).write.mode("errorifexists").parquet(destination)
+    writer = spark.read.parquet(source).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(destination)
     paths.write_json(spark, paths.join(destination, RESTORE_MANIFEST), fingerprint)
 
 
@@ -64,6 +71,7 @@ def restore_database(
     move: Mapping[str, str] | None = None,
     replace: bool = False,
     namespace: str | None = None,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Restore a snapshot; return ``dataset, table_name, location, row_count``.
 
@@ -72,8 +80,10 @@ def restore_database(
     ``move`` maps dataset name to the directory its data is written to.
     Without ``replace`` any existing target is an error raised before anything
     is written. With it, targets are re-registered at the new data and tables that
-    an earlier restore left under the same ``root`` are unregistered. Row counts
-    are those of the registered tables, counted lazily in one Spark job.
+    an earlier restore left under the same ``root`` are unregistered.
+    ``partition_by`` maps dataset name to the columns its restored copy is
+    partitioned by (Spark lists partition columns last in such a table). Row
+    counts are those of the registered tables, counted lazily in one Spark job.
     """
     datasets = list_datasets(spark, snapshot_dir)
     ns = namespace or spark.catalog.currentDatabase()
@@ -87,6 +97,7 @@ def restore_database(
     if len(set(mapping.values())) != len(mapping):
         raise ValueError("two datasets map to the same table name")
     move = {k.lower(): v for k, v in (move or {}).items()}
+    partition_by = {k.lower(): tuple(v) for k, v in (partition_by or {}).items()}
     unknown = sorted(set(move) - set(mapping))
     if unknown:
         raise KeyError(f"move names datasets that are not restored: {unknown}")
@@ -108,9 +119,9 @@ def restore_database(
         if info.table_type != "EXTERNAL":
             raise ValueError(f"{t} is a managed table; replacing it would delete its files")
 
-    todo = [(datasets[d], destinations[d]) for d in mapping]
+    todo = [(datasets[d], destinations[d], partition_by.get(d, ())) for d in mapping]
     with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_WRITES, len(todo) or 1)) as pool:
-        for fut in [pool.submit(_copy, spark, s, dst) for s, dst in todo]:
+        for fut in [pool.submit(_copy, spark, s, dst, parts) for s, dst, parts in todo]:
             fut.result()
 
     if replace:
@@ -125,7 +136,7 @@ def restore_database(
         catalog.ensure_namespace(spark, t)
         if spark.catalog.tableExists(t):
             catalog.drop_external_table(spark, t)
-        catalog.create_external_table(spark, t, destinations[d])
+        catalog.create_external_table(spark, t, destinations[d], partition_columns=partition_by.get(d, ()))
 
     return restored_report(spark, {d: (t, paths.qualify(spark, destinations[d])) for d, t in mapping.items()})
 

@@ -53,3 +53,26 @@ def read_snapshot(
     if missing:
         raise KeyError(f"datasets not in {snapshot_dir}: {missing}")
     return {n.lower(): spark.read.parquet(datasets[n.lower()]) for n in names}
+
+
+def read_dataset_stream(
+    spark: SparkSession, snapshot_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A dataset as a file stream: files already there, then files that arrive later.
+
+    A dataset directory is watched as a whole. A single-file dataset
+    ``<name>.parquet`` is read from the snapshot folder through a file-name filter,
+    so the other datasets beside it are not picked up.
+    """
+    datasets = list_datasets(spark, snapshot_dir)
+    key = name.lower()
+    if key not in datasets:
+        raise KeyError(f"dataset {name!r} is not in {snapshot_dir}")
+    location = datasets[key]
+    schema = spark.read.parquet(location).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if paths.is_dir(spark, location):
+        return reader.parquet(location)
+    return reader.option("pathGlobFilter", location.rsplit("/", 1)[-1]).parquet(snapshot_dir)
