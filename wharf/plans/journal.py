@@ -39,3 +39,23 @@ def vacuum_journal(
     """Write the last day of the journal as a new log table and read it back."""
     destination = destination or scratch_dir(spark, "journal-vacuum")
     return vacuum_to(_journal(spark, snapshot_dir), "ts", as_of, destination, ONE_DAY)
+
+
+RECENT_JOURNAL_SQL = (
+    "SELECT * FROM journal_entries WHERE ts >= TIMESTAMP '2024-06-06 12:00:00' OR ts IS NULL"
+)
+"""Journal rows of the 36 hours before 2024-06-08 00:00, later ones, and those without a time."""
+
+RETENTION_IMPACT_SQL = """
+SELECT host,
+       COUNT(*) FILTER (WHERE ts >= TIMESTAMP '2024-06-13 12:00:00' OR ts IS NULL) AS kept_rows,
+       COUNT(*) FILTER (WHERE ts < TIMESTAMP '2024-06-13 12:00:00') AS dropped_rows
+FROM journal_entries
+GROUP BY host
+"""
+"""Rows per host that a one-day retention as of 2024-06-14 12:00 keeps and drops."""
+
+VACUUMED_JOURNAL_SQL = (
+    "SELECT * FROM journal_entries WHERE ts >= TIMESTAMP '2024-06-13 12:00:00' OR ts IS NULL"
+)
+"""The last day as of 2024-06-14 12:00, plus rows without a time."""

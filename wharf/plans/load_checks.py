@@ -44,3 +44,22 @@ def repeated_row_report(
 ) -> DataFrame:
     """Rows, distinct rows and repeated rows per dataset."""
     return duplicate_rows(read_snapshot(spark, snapshot_dir, datasets))
+
+
+def _per_table(template: str, datasets: Sequence[str] = SALES_DATASETS) -> str:
+    return "\nUNION ALL\n".join(template.format(d=d) for d in datasets)
+
+
+SNAPSHOT_TABLE_COUNTS_SQL = _per_table("SELECT '{d}' AS table_name, COUNT(*) AS row_count FROM {d}")
+"""Rows of each warehouse dataset."""
+
+FAITHFUL_CONTENTS_SQL = _per_table(
+    "SELECT '{d}' AS table_name, CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS extra_rows"
+)
+"""What a faithful restore gives: no row missing or extra in any table."""
+
+REPEATED_ROWS_SQL = _per_table(
+    "SELECT '{d}' AS table_name, n AS row_count, k AS distinct_rows, n - k AS repeated_rows "
+    "FROM (SELECT (SELECT COUNT(*) FROM {d}) AS n, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {d})) AS k)"
+)
+"""Rows, distinct rows and their difference per dataset."""

@@ -18,3 +18,11 @@ def current_orders(df: DataFrame) -> DataFrame:
 
 def current_order_headers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return current_orders(read_dataset(spark, snapshot_dir, "order_headers"))
+
+
+CURRENT_ORDER_HEADERS_SQL = """
+SELECT * EXCLUDE (extract_id, extracted_at)
+FROM order_headers
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC, extract_id) = 1
+"""
+"""Each order's highest revision, without the extract columns."""

@@ -87,3 +87,30 @@ def exported_order_count(spark: SparkSession, snapshot_dir: str, path: str | Non
     path = path or scratch_dir(spark, "order-count")
     export_delimited(spark.sql(f"SELECT COUNT(*) FROM {ORDERS}"), path)
     return spark.read.text(path).where(F.col("value") != "")
+
+
+ORDER_KEYS_SQL = "SELECT order_id FROM order_headers"
+"""The key column of every order header row."""
+
+ALL_ORDER_COLUMNS_SQL = "SELECT * FROM order_headers"
+"""Every order header row with every column."""
+
+JOURNAL_ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM journal_entries"
+"""All journal rows."""
+
+FIRST_ORDERS_BY_KEY_SQL = "SELECT * FROM order_headers ORDER BY order_id, revision, extract_id LIMIT 5"
+"""The five first order header rows by key, revision and extract."""
+
+SHIPPED_ORDER_COUNT_SQL = "SELECT COUNT(*) AS order_count FROM order_headers WHERE status = 5"
+"""Order header rows with status 5."""
+
+TERRITORIES_PER_GROUP_SQL = (
+    "SELECT group_name, COUNT(*) AS n FROM (SELECT DISTINCT * FROM territories) GROUP BY group_name"
+)
+"""Distinct territories per group."""
+
+ORDER_COUNT_SQL = "SELECT COUNT(*) AS order_count FROM order_headers"
+"""All order header rows."""
+
+ORDER_COUNT_TEXT_SQL = "SELECT CAST(COUNT(*) AS VARCHAR) AS value FROM order_headers"
+"""The order count as decimal digits."""

@@ -46,3 +46,15 @@ def relocate_warehouse(
     restore_into_sales(spark, snapshot_dir, datasets)
     new_root = new_root or scratch_dir(spark, "relocated-warehouse")
     return relocate_tables(spark, [sales_table(d) for d in datasets], new_root)
+
+
+RELOCATED_ORDER_LINES_SQL = "SELECT * FROM order_lines"
+"""Every order line, as the relocated table must read it."""
+
+RELOCATED_ORDERS_SQL = "SELECT * FROM order_headers"
+"""Every order header row in dataset column order."""
+
+RELOCATED_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'sales.{d}' AS table_name, 'moved' AS action, COUNT(*) AS row_count FROM {d}" for d in SALES_DATASETS
+)
+"""A first relocation moves every table and keeps its count."""

@@ -153,3 +153,28 @@ def setup_sample_warehouse(
 def order_count(spark: SparkSession, table: str = "sales.order_headers") -> DataFrame:
     """The setup's smoke query: ``COUNT(*)`` of the order table; raises if it is missing."""
     return count_rows(scan(spark, table), "order_count")
+
+
+def _count_union(template: str, datasets: Sequence[str] = SALES_DATASETS) -> str:
+    return "\nUNION ALL\n".join(template.format(d=d) for d in datasets)
+
+
+RESTORED_ORDERS_SQL = "SELECT * FROM order_headers"
+"""Every order header row: what the moved restore must read back."""
+
+SELECTED_TABLE_COUNTS_SQL = """
+SELECT 'sales.order_header_store' AS table_name, COUNT(*) AS row_count FROM order_headers
+UNION ALL
+SELECT 'ref.territory', COUNT(*) FROM territories
+"""
+"""Row counts of the two tables of the selective restore."""
+
+RESTORE_CHECK_SQL = _count_union(
+    "SELECT '{d}' AS table_name, COUNT(*) AS expected_rows, COUNT(*) AS actual_rows, 'ok' AS status FROM {d}"
+)
+"""The reconciliation a faithful restore gives: equal counts, all ok."""
+
+SETUP_REPORT_SQL = _count_union(
+    "SELECT 'sales.{d}' AS table_name, 'staged' AS staged, COUNT(*) AS row_count FROM {d}"
+)
+"""The setup report on an empty staging folder: everything staged, counts of the sources."""

@@ -22,3 +22,9 @@ def stage_warehouse(
     """Stage the warehouse datasets into ``snapshot_dir``; ``table_name, action``."""
     snapshot_dir = snapshot_dir or scratch_dir(spark, "snapshot")
     return stage_snapshot(read_snapshot(spark, source_dir, datasets), snapshot_dir, refresh)
+
+
+STAGED_ON_EMPTY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS table_name, 'staged' AS action FROM (SELECT COUNT(*) FROM {d})" for d in SALES_DATASETS
+)
+"""Staging into an empty folder writes every dataset."""

@@ -62,3 +62,7 @@ def ingest_journal(
     stream = read_dataset_stream(spark, snapshot_dir, "journal_entries", max_files_per_trigger)
     ingest_unique(stream, "entry_id", table_dir, paths.join(work_dir, "checkpoint")).awaitTermination()
     return spark.read.schema(stream.schema).parquet(table_dir)
+
+
+INGESTED_JOURNAL_SQL = "SELECT DISTINCT * FROM journal_entries"
+"""Every journal record once (copies share every column)."""

@@ -110,3 +110,10 @@ def recent_journal_stream(
     stream = read_dataset_stream(spark, snapshot_dir, "journal_entries", max_files_per_trigger)
     maintain_recent(stream, "entry_id", "ts", max_age, table_dir, paths.join(work_dir, "checkpoint")).awaitTermination()
     return read_retained(spark, table_dir, stream.schema)
+
+
+RECENT_JOURNAL_STREAM_SQL = """
+SELECT DISTINCT * FROM journal_entries
+WHERE ts IS NULL OR ts >= (SELECT MAX(ts) FROM journal_entries) - INTERVAL 24 HOUR
+"""
+"""Distinct journal records of the day before the newest event, and those without a time."""
