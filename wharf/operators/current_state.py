@@ -1,10 +1,11 @@
 """Current state of revisioned records, and resumable merging of later extracts.
 
 The current state of a key is its row with the highest version. Rows that share
-key and version agree on every kept column, so the choice among them does not
-matter. It is computed as ``max(struct(version, columns...))`` per key: one
-shuffle on the key, with a partial aggregate in every task first, and no window
-sort over the whole input.
+key and version should agree on every kept column; when they do not, the row of
+the earliest batch wins, which is also what merging batches one by one gives (a
+later batch never replaces an equal version). It is computed as
+``max(struct(version, -batch, columns...))`` per key: one shuffle on the key, with
+a partial aggregate in every task first, and no window sort over the whole input.
 """
 
 from __future__ import annotations
@@ -20,13 +21,30 @@ from wharf.session import new_load_id
 MERGE_LOG = "_MERGED.json"
 
 
+_FIRST = 2**63 - 1
+"""Tie rank of rows already in a current-state table: they win over any new batch."""
+
+
 def latest_version(
-    df: DataFrame, key: str, version: str, drop: Sequence[str] = ()
+    df: DataFrame, key: str, version: str, drop: Sequence[str] = (), first_by: str | None = None
 ) -> DataFrame:
-    """One row per ``key``: its highest ``version``; ``drop`` columns are left out."""
-    keep = [c for c in df.columns if c not in set(drop)]
+    """One row per ``key``: its highest ``version``; ``drop`` columns are left out.
+
+    Among rows of equal version the one with the smallest ``first_by`` wins (a
+    null ``first_by`` loses). Without ``first_by``, or with a ``_tie`` column
+    already ranking them (greater wins), that column decides.
+    """
+    keep = [c for c in df.columns if c not in set(drop) and c != "_tie"]
     rest = [c for c in keep if c not in (key, version)]
-    best = F.max(F.struct(F.col(version).alias("_v"), *[F.col(f"`{c}`") for c in rest])).alias("_best")
+    if first_by is not None:
+        tie = F.coalesce(-F.col(f"`{first_by}`").cast("long"), F.lit(-_FIRST))
+    elif "_tie" in df.columns:
+        tie = F.col("_tie")
+    else:
+        tie = F.lit(0)
+    best = F.max(
+        F.struct(F.col(version).alias("_v"), tie.alias("_t"), *[F.col(f"`{c}`") for c in rest])
+    ).alias("_best")
     out = df.groupBy(key).agg(best)
     cols = {key: F.col(key), version: F.col("_best._v")}
     cols.update({c: F.col(f"_best.`{c}`") for c in rest})
@@ -65,13 +83,22 @@ def _commit(spark, table_dir, df, sequence, merged_batches) -> str:
 
 
 def init_current_table(
-    spark: SparkSession, table_dir: str, rows: DataFrame, key: str, version: str, drop: Sequence[str] = ()
+    spark: SparkSession,
+    table_dir: str,
+    rows: DataFrame,
+    key: str,
+    version: str,
+    drop: Sequence[str] = (),
+    first_by: str | None = None,
 ) -> str:
-    """Write the initial current-state table (version 0); a no-op if one exists."""
+    """Write the initial current-state table (version 0); a no-op if one exists.
+
+    ``first_by`` breaks ties of equal version: the smallest value wins.
+    """
     cur = current_version(spark, table_dir)
     if cur is not None:
         return cur[0]
-    return _commit(spark, table_dir, latest_version(rows, key, version, drop), 0, [])
+    return _commit(spark, table_dir, latest_version(rows, key, version, drop, first_by), 0, [])
 
 
 def merge_batches(
@@ -88,7 +115,7 @@ def merge_batches(
 
     A batch is the set of rows with one ``batch_column`` value; batches are merged
     in ascending order. A merged row replaces its key's row only when its version
-    is higher; new keys are inserted; nothing is deleted. Each commit writes a new
+    is higher (within one commit, the earliest batch wins a tie); new keys are inserted; nothing is deleted. Each commit writes a new
     version directory with a log of every batch merged so far, so a batch that was
     already merged is skipped (re-running it changes nothing) and a run that stops
     resumes at the first unmerged batch. Earlier versions stay on storage.
@@ -110,8 +137,11 @@ def merge_batches(
     keep = [c for c in updates.columns if c not in set(drop)]
     for i in range(0, len(pending), step):
         chunk = pending[i : i + step]
-        rows = updates.where(F.col(batch_column).isin(chunk)).select(*[F.col(f"`{c}`") for c in keep])
-        base = spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in keep])
+        rows = updates.where(F.col(batch_column).isin(chunk)).select(
+            *[F.col(f"`{c}`") for c in keep],
+            F.coalesce(-F.col(f"`{batch_column}`").cast("long"), F.lit(-_FIRST)).alias("_tie"),
+        )
+        base = spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in keep], F.lit(_FIRST).alias("_tie"))
         new_state = latest_version(base.unionByName(rows), key, version)
         merged = merged + chunk
         sequence += 1

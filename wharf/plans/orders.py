@@ -12,8 +12,12 @@ EXTRACT_COLUMNS = ("extract_id", "extracted_at")
 
 
 def current_orders(df: DataFrame) -> DataFrame:
-    """One row per order: its highest revision, without the extract columns."""
-    return latest_version(df, "order_id", "revision", drop=EXTRACT_COLUMNS)
+    """One row per order: its highest revision, without the extract columns.
+
+    Should two extracts carry the same revision with different values, the earlier
+    extract wins, as it does when extracts are merged one after another.
+    """
+    return latest_version(df, "order_id", "revision", drop=EXTRACT_COLUMNS, first_by="extract_id")
 
 
 def current_order_headers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
