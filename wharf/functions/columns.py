@@ -86,10 +86,15 @@ def human_size(size: Column) -> Column:
     for cond, k in reversed(unit_exprs):
         k_expr = F.when(cond, F.lit(k)).otherwise(k_expr)
 
+    def ceil_div(a: Column, d: Column) -> Column:
+        # exact: (a + d - 1) is divided only after removing its remainder
+        n = a + d - F.lit(1)
+        return ((n - n % d) / d).cast("decimal(38,0)")
+
     def text_for(k: int) -> Column:
         div = F.lit(1024**k).cast("decimal(38,0)")
-        tenths = F.ceil(b * 10 / div)
-        whole = F.ceil(b / div)
+        tenths = ceil_div(b * F.lit(10), div)
+        whole = ceil_div(b, div)
         letter = _UNITS[k - 1]
         nxt = (
             F.lit(f"1.0{_UNITS[k]}") if k < len(_UNITS) else F.concat(whole.cast("string"), F.lit(letter))

@@ -79,7 +79,7 @@ def _commit(spark, table_dir, df, sequence, merged_batches) -> str:
     target = paths.join(table_dir, f"v{sequence:06d}-{new_load_id()}")
     df.write.mode("errorifexists").parquet(target)
     paths.write_json(spark, paths.join(target, MERGE_LOG), {"sequence": sequence, "merged_batches": merged_batches})
-    return target
+    return paths.qualify(spark, target)
 
 
 def init_current_table(

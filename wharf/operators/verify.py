@@ -86,19 +86,30 @@ def schema_difference(left: DataFrame, right: DataFrame) -> list[str]:
     )
 
 
+def _private_name(taken: set[str], base: str) -> str:
+    """A column name that no column of the compared tables uses."""
+    name = f"_wharf_{base}"
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def content_difference(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
     """``table_name, missing_rows, extra_rows`` of one pair, compared as multisets."""
     diff = schema_difference(expected, actual)
     if diff:
         raise ValueError(f"{name}: columns differ: {'; '.join(diff)}")
     cols = [f"`{c}`" for c in expected.columns]
-    e = comparable(expected).select(*cols, F.lit(1).alias("_e"), F.lit(0).alias("_a"))
-    a = comparable(actual.toDF(*expected.columns)).select(*cols, F.lit(0).alias("_e"), F.lit(1).alias("_a"))
-    per_row = e.unionByName(a).groupBy(*cols).agg(F.sum("_e").alias("k"), F.sum("_a").alias("j"))
+    taken = {c.lower() for c in expected.columns}
+    exp_n, act_n = (_private_name(taken, base) for base in ("expected_n", "actual_n"))
+    e = comparable(expected).select(*cols, F.lit(1).alias(exp_n), F.lit(0).alias(act_n))
+    a = comparable(actual.toDF(*expected.columns)).select(*cols, F.lit(0).alias(exp_n), F.lit(1).alias(act_n))
+    per_row = e.unionByName(a).groupBy(*cols).agg(F.sum(exp_n).alias(exp_n), F.sum(act_n).alias(act_n))
+    k, j = per_row[exp_n], per_row[act_n]
     return per_row.agg(
         F.lit(name).alias("table_name"),
-        F.coalesce(F.sum(F.greatest(F.col("k") - F.col("j"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("j") - F.col("k"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
+        F.coalesce(F.sum(F.greatest(k - j, F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.coalesce(F.sum(F.greatest(j - k, F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
     )
 
 
@@ -116,11 +127,12 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in sorted(_lower_keys(tables).items()):
         cols = [f"`{c}`" for c in df.columns]
-        grouped = comparable(df).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        n = _private_name({c.lower() for c in df.columns}, "copies")
+        grouped = comparable(df).groupBy(*cols).agg(F.count(F.lit(1)).alias(n))
         parts.append(
             grouped.agg(
                 F.lit(name).alias("table_name"),
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+                F.coalesce(F.sum(grouped[n]), F.lit(0)).cast("bigint").alias("row_count"),
                 F.count(F.lit(1)).alias("distinct_rows"),
             ).withColumn("repeated_rows", F.col("row_count") - F.col("distinct_rows"))
         )
