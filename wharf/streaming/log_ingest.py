@@ -20,6 +20,23 @@ from wharf.session import scratch_dir
 from wharf.sources.snapshot import read_dataset_stream
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider itself.
+
+    Every key ever seen stays in the de-duplication state, so it must not live in
+    executor memory. The provider is recorded in the query checkpoint, so a
+    restarted query keeps the one it started with.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, MEMORY_STATE_PROVIDER)
+    if current == MEMORY_STATE_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, DISK_STATE_PROVIDER)
+
+
 def ingest_unique(
     stream: DataFrame,
     key: str,
@@ -34,6 +51,7 @@ def ingest_unique(
     processes what is available and stops. Start it again with the same
     directories to resume.
     """
+    use_disk_state(stream.sparkSession)
     writer = (
         stream.dropDuplicates([key])
         .writeStream.format("parquet")
