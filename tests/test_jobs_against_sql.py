@@ -40,6 +40,7 @@ JOBS = [
     (orders.current_order_headers, orders.CURRENT_ORDER_HEADERS_SQL),
     (load_checks.restored_contents_check, load_checks.FAITHFUL_CONTENTS_SQL),
     (load_checks.count_snapshot_tables, load_checks.SNAPSHOT_TABLE_COUNTS_SQL),
+    (load_checks.orphan_order_lines, load_checks.ORPHAN_ORDER_LINES_SQL),
     (load_checks.repeated_row_report, load_checks.REPEATED_ROWS_SQL),
     (staging.stage_warehouse, staging.STAGED_ON_EMPTY_SQL),
     (exports.export_order_lines, exports.EXPORTED_ORDER_LINES_SQL),

@@ -7,7 +7,10 @@ from collections import Counter
 import pytest
 
 from wharf.operators.verify import (
+    content_checksum,
     duplicate_rows,
+    orphan_rows,
+    verify_checksums,
     require_ok,
     schema_check,
     verify_contents,
@@ -85,3 +88,71 @@ def test_schema_check_names_positions_and_types(spark):
         "c": (3, "double", "float", "changed"),
         "d": (4, None, "int", "extra"),
     }
+
+
+CHECK_SCHEMA = "k int, s string, t string, m map<string,int>"
+CHECK_ROWS = [
+    (1, "a", None, {"x": 1, "y": 2}),
+    (1, "a", None, {"x": 1, "y": 2}),
+    (2, None, "a", None),
+    (None, None, None, None),
+    (3, "", " ", {}),
+]
+
+
+def _checksum(spark, rows):
+    return content_checksum(spark.createDataFrame(rows, CHECK_SCHEMA)).collect()[0]
+
+
+def test_checksum_ignores_order_and_partitioning(spark):
+    df = spark.createDataFrame(CHECK_ROWS, CHECK_SCHEMA)
+    shuffled = spark.createDataFrame(list(reversed(CHECK_ROWS)), CHECK_SCHEMA).repartition(3)
+    reordered_map = spark.createDataFrame([(1, "a", None, {"y": 2, "x": 1})] + CHECK_ROWS[1:], CHECK_SCHEMA)
+    base = content_checksum(df).collect()[0]
+    assert base["row_count"] == 5
+    assert content_checksum(shuffled).collect()[0] == base
+    assert content_checksum(reordered_map).collect()[0] == base
+
+
+@pytest.mark.parametrize(
+    "changed",
+    [
+        CHECK_ROWS[:-1],
+        CHECK_ROWS + [CHECK_ROWS[0]],
+        CHECK_ROWS[1:] + [CHECK_ROWS[2]],
+        [(1, None, "a", {"x": 1, "y": 2})] + CHECK_ROWS[1:],
+        CHECK_ROWS[:2] + [(2, "a", None, None)] + CHECK_ROWS[3:],
+        CHECK_ROWS[:4] + [(3, "", "", {})],
+        CHECK_ROWS[:4] + [(3, " ", " ", {})],
+        CHECK_ROWS[:4] + [(3, "", " ", {"": 0})],
+    ],
+    ids=["row lost", "row added", "copy swapped", "null moved", "null moved 2", "space lost", "space added", "map entry"],
+)
+def test_checksum_sees_every_single_change(spark, changed):
+    assert _checksum(spark, changed)[1] != _checksum(spark, CHECK_ROWS)[1] or (
+        _checksum(spark, changed)[0] != _checksum(spark, CHECK_ROWS)[0]
+    )
+
+
+def test_verify_checksums_reports_ok_and_mismatch(spark):
+    df = spark.createDataFrame(CHECK_ROWS, CHECK_SCHEMA)
+    swapped = spark.createDataFrame(CHECK_ROWS[1:] + [CHECK_ROWS[2]], CHECK_SCHEMA)
+    got = {r["table_name"]: r for r in verify_checksums({"Same": (df, df.repartition(2)), "swapped": (df, swapped)}).collect()}
+    assert got["same"]["status"] == "ok" and got["same"]["snapshot_rows"] == 5
+    assert got["same"]["snapshot_checksum"] == got["same"]["restored_checksum"]
+    assert got["swapped"]["status"] == "mismatch"
+    assert (got["swapped"]["snapshot_rows"], got["swapped"]["restored_rows"]) == (5, 5)
+    empty = spark.createDataFrame([], CHECK_SCHEMA)
+    assert verify_checksums({"e": (empty, empty)}).collect()[0]["status"] == "ok"
+    with pytest.raises(ValueError):
+        verify_checksums({"t": (df, df.drop("m"))})
+
+
+def test_orphan_rows_matches_brute_force(spark):
+    lines = [(1, 10), (2, 10), (3, 11), (4, None), (5, 12), (6, 12)]
+    heads = [(10, 1), (10, 2), (12, 1), (None, 1), (13, 1)]
+    child = spark.createDataFrame(lines, "line_id int, order_id int")
+    parent = spark.createDataFrame(heads, "order_id int, revision int")
+    got = sorted(r["line_id"] for r in orphan_rows(child, parent, "order_id").collect())
+    keys = {h[0] for h in heads if h[0] is not None}
+    assert got == sorted(l for l, o in lines if o is None or o not in keys)

@@ -168,3 +168,97 @@ def schema_check(spark: SparkSession, pairs: Mapping[str, tuple[DataFrame, DataF
                 status = "changed"
             rows.append((table.lower(), col, sp if sp is not None else rp, st, rt, status))
     return spark.createDataFrame(rows, SCHEMA_CHECK_COLUMNS)
+
+
+def _null_mask(cols: list) -> list:
+    """Which columns are null, as one bigint bit mask per 63 columns."""
+    masks = []
+    for start in range(0, len(cols), 63):
+        m = F.lit(0).cast("long")
+        for i, c in enumerate(cols[start : start + 63]):
+            m = m + F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        masks.append(m)
+    return masks
+
+
+def _row_hash(cols: list) -> F.Column:
+    """A 64-bit hash of a whole row; the null mask keeps a null in one column apart from one in another."""
+    return F.xxhash64(*_null_mask(cols), *cols)
+
+
+CHUNK_BITS = 16
+"""Row hashes are summed in 16-bit chunks: a long sum of them cannot overflow below 2**47 rows."""
+
+
+def content_checksum(df: DataFrame, alias: str = "checksum") -> DataFrame:
+    """``row_count`` and an order-independent checksum of every row, in one pass.
+
+    The checksum is the exact sum of a 64-bit hash of every row, kept as four
+    sums of 16-bit chunks in plain ``bigint`` so the aggregation stays
+    fixed-width and never overflows. Equal multisets of rows give equal checksums
+    whatever the order or partitioning. Each side is read once and only one row
+    per task is shuffled. Different checksums prove the contents differ; a
+    difference goes unnoticed only when the hash sums of the differing rows
+    happen to coincide (about one chance in 2**64).
+    """
+    rows = comparable(df)
+    hashed = rows.select(_row_hash([F.col(f"`{c}`") for c in rows.columns]).alias("h"))
+    mask = F.lit((1 << CHUNK_BITS) - 1)
+    sums = [
+        F.coalesce(F.sum(F.shiftrightunsigned(hashed["h"], shift).bitwiseAND(mask)), F.lit(0))
+        for shift in range(0, 64, CHUNK_BITS)
+    ]
+    return hashed.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.concat_ws(":", *[x.cast("string") for x in sums]).alias(alias),
+    )
+
+
+def verify_checksums(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per (snapshot, restored) pair: row counts, checksums and ``ok`` or ``mismatch``.
+
+    A cheap first check for tables too large for a row-for-row comparison: no row
+    is shuffled. Raises when the column names or types differ.
+    """
+    parts = []
+    for name, (expected, actual) in sorted(pairs.items()):
+        diff = schema_difference(expected, actual)
+        if diff:
+            raise ValueError(f"{name}: columns differ: {'; '.join(diff)}")
+        sides = content_checksum(expected).select(F.lit("snapshot").alias("side"), "*").unionByName(
+            content_checksum(actual.toDF(*expected.columns)).select(F.lit("restored").alias("side"), "*")
+        )
+        parts.append(
+            sides.agg(
+                F.lit(name.lower()).alias("table_name"),
+                *[
+                    F.max(F.when(F.col("side") == side, F.col(col))).alias(f"{side}_{label}")
+                    for side in ("snapshot", "restored")
+                    for col, label in (("row_count", "rows"), ("checksum", "checksum"))
+                ],
+            )
+        )
+    out = _union_all(parts)
+    same = (F.col("snapshot_rows") == F.col("restored_rows")) & (
+        F.col("snapshot_checksum") == F.col("restored_checksum")
+    )
+    return out.select(
+        "table_name",
+        "snapshot_rows",
+        "restored_rows",
+        "snapshot_checksum",
+        "restored_checksum",
+        F.when(same, "ok").otherwise("mismatch").alias("status"),
+    )
+
+
+def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Rows of ``child`` whose ``key`` no ``parent`` row has (a null key is never matched).
+
+    The parent's keys are de-duplicated with a partial aggregate before the
+    shuffle, and that shuffle's partitioning on ``key`` also serves the anti join,
+    so each side is exchanged once; adaptive execution broadcasts the key set
+    instead only when its measured size is small.
+    """
+    keys = parent.select(F.col(f"`{key}`")).distinct()
+    return child.join(keys, child[f"`{key}`"] == keys[f"`{key}`"], "left_anti")

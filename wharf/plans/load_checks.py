@@ -1,13 +1,21 @@
-"""Checks of a load: counts per dataset, row-for-row contents, schemas, repeated rows."""
+"""Checks of a load: counts, row-for-row contents, checksums, schemas, repeated rows, orphans."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wharf import SALES_DATASETS, catalog
-from wharf.operators.verify import duplicate_rows, row_counts, schema_check, verify_contents
+from wharf.operators.verify import (
+    duplicate_rows,
+    orphan_rows,
+    row_counts,
+    schema_check,
+    verify_checksums,
+    verify_contents,
+)
 from wharf.plans.restore_jobs import restore_into_sales, sales_table
 from wharf.sources.snapshot import read_snapshot
 
@@ -39,6 +47,24 @@ def restored_schema_check(
     return schema_check(spark, restored_pairs(spark, snapshot_dir, datasets))
 
 
+def restored_checksum_check(
+    spark: SparkSession, snapshot_dir: str, datasets: Sequence[str] = SALES_DATASETS
+) -> DataFrame:
+    """Restore, then compare row counts and content checksums of every table with its dataset.
+
+    Each side is read once and no row is shuffled, so this is the first check to
+    run on tables too large for a row-for-row comparison.
+    """
+    return verify_checksums(restored_pairs(spark, snapshot_dir, datasets))
+
+
+def orphan_order_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Per order_id that has lines but no order header: ``order_id, orphan_lines``."""
+    snap = read_snapshot(spark, snapshot_dir, ["order_lines", "order_headers"])
+    orphans = orphan_rows(snap["order_lines"], snap["order_headers"], "order_id")
+    return orphans.groupBy("order_id").agg(F.count(F.lit(1)).alias("orphan_lines"))
+
+
 def repeated_row_report(
     spark: SparkSession, snapshot_dir: str, datasets: Sequence[str] = SALES_DATASETS
 ) -> DataFrame:
@@ -63,3 +89,11 @@ REPEATED_ROWS_SQL = _per_table(
     "FROM (SELECT (SELECT COUNT(*) FROM {d}) AS n, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {d})) AS k)"
 )
 """Rows, distinct rows and their difference per dataset."""
+
+ORPHAN_ORDER_LINES_SQL = """
+SELECT l.order_id, COUNT(*) AS orphan_lines
+FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = l.order_id)
+GROUP BY l.order_id
+"""
+"""Lines per order id that no order header carries."""
