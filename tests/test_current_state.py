@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
+
 from wharf.operators.current_state import (
     _versions,
     init_current_table,
@@ -54,11 +56,12 @@ def test_latest_version_matches_brute_force(spark):
     assert as_map(out)[999] == (3, "first")
 
 
-def test_merge_equals_state_over_all_rows_and_is_idempotent(spark, workdir):
+@pytest.mark.parametrize("width", [None, 1, 7, 1000])
+def test_merge_equals_state_over_all_rows_and_is_idempotent(spark, workdir, width):
     rows = make_rows()
     df = spark.createDataFrame(rows, SCHEMA)
     table = os.path.join(workdir, "state")
-    init_current_table(spark, table, df.where("batch <= 3"), "k", "rev", ["batch"], "batch")
+    init_current_table(spark, table, df.where("batch <= 3"), "k", "rev", ["batch"], "batch", bucket_width=width)
     later = df.where("batch > 3")
     merged = merge_batches(spark, table, later, "k", "rev", "batch", drop=["batch"], batches_per_commit=4)
     assert as_map(merged) == brute(rows)
@@ -68,11 +71,12 @@ def test_merge_equals_state_over_all_rows_and_is_idempotent(spark, workdir):
     assert len(_versions(spark, table)) == commits, "re-running merged batches writes nothing"
 
 
-def test_merge_resumes_after_a_stop(spark, workdir):
+@pytest.mark.parametrize("width", [None, 10])
+def test_merge_resumes_after_a_stop(spark, workdir, width):
     rows = make_rows(seed=11)
     df = spark.createDataFrame(rows, SCHEMA)
     table = os.path.join(workdir, "state")
-    init_current_table(spark, table, df.where("batch <= 2"), "k", "rev", ["batch"], "batch")
+    init_current_table(spark, table, df.where("batch <= 2"), "k", "rev", ["batch"], "batch", bucket_width=width)
     # a first run that only saw batches up to 6 (as if it stopped there)
     merge_batches(spark, table, df.where("batch > 2 AND batch <= 6"), "k", "rev", "batch", drop=["batch"], batches_per_commit=2)
     merged_so_far = _versions(spark, table)[-1][1]["merged_batches"]
@@ -88,3 +92,33 @@ def test_init_is_a_no_op_when_a_table_exists(spark, workdir):
     df = spark.createDataFrame([(1, 1, "a", 1)], SCHEMA)
     first = init_current_table(spark, table, df, "k", "rev", ["batch"])
     assert init_current_table(spark, table, df.where("false"), "k", "rev", ["batch"]) == first
+
+
+def test_merge_rewrites_only_touched_buckets(spark, workdir):
+    initial = [(k, 1, f"v{k}-1", 1) for k in range(100)]
+    table = os.path.join(workdir, "state")
+    init_current_table(spark, table, spark.createDataFrame(initial, SCHEMA), "k", "rev", ["batch"], "batch", bucket_width=10)
+    before = _versions(spark, table)[-1][1]["buckets"]
+    assert sorted(before, key=int) == [str(b) for b in range(10)]
+    update = [(95, 2, "v95-2", 2), (97, 1, "late copy", 3), (123, 1, "new", 3)]
+    out = merge_batches(spark, table, spark.createDataFrame(update, SCHEMA), "k", "rev", "batch", drop=["batch"])
+    after = _versions(spark, table)[-1][1]["buckets"]
+    assert {b for b in after if after[b] != before.get(b)} == {"9", "12"}
+    assert as_map(out) == brute(initial + update)
+
+
+def test_null_keys_keep_their_row(spark, workdir):
+    rows = [(None, 1, "a", 1), (None, 2, "b", 1), (5, 1, "c", 1)]
+    table = os.path.join(workdir, "state")
+    init_current_table(spark, table, spark.createDataFrame(rows, SCHEMA), "k", "rev", ["batch"], "batch", bucket_width=4)
+    later = [(5, 2, "d", 2), (None, 1, "old", 2)]
+    out = merge_batches(spark, table, spark.createDataFrame(later, SCHEMA), "k", "rev", "batch", drop=["batch"])
+    assert sorted((r["k"] or -1, r["rev"], r["val"]) for r in out.collect()) == [(-1, 2, "b"), (5, 2, "d")]
+
+
+def test_empty_initial_table(spark, workdir):
+    table = os.path.join(workdir, "state")
+    init_current_table(spark, table, spark.createDataFrame([], SCHEMA), "k", "rev", ["batch"], bucket_width=3)
+    assert read_current(spark, table).count() == 0
+    out = merge_batches(spark, table, spark.createDataFrame([(1, 1, "a", 1)], SCHEMA), "k", "rev", "batch", drop=["batch"])
+    assert as_map(out) == {1: (1, "a")}

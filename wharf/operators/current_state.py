@@ -6,19 +6,34 @@ the earliest batch wins, which is also what merging batches one by one gives (a
 later batch never replaces an equal version). It is computed as
 ``max(struct(version, -batch, columns...))`` per key: one shuffle on the key, with
 a partial aggregate in every task first, and no window sort over the whole input.
+
+A current-state table is a folder of versions. Each version's manifest maps key
+ranges (buckets of ``bucket_width`` consecutive keys) to the folder holding their
+rows, so a merge rewrites only the buckets its batches touch and the new version
+points at the untouched ones of the version before. Keys that grow over time
+(order numbers) make a day's batches touch a few recent buckets, so a merge costs
+in proportion to the batch, not to the table. Without ``bucket_width`` the table
+is one bucket and every merge rewrites it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wharf import paths
 from wharf.session import new_load_id
 
 MERGE_LOG = "_MERGED.json"
+WHOLE = "all"
+"""Manifest name of the single bucket of a table without ``bucket_width``."""
+NULL_KEYS = "none"
+"""Bucket of the rows whose key is null."""
 
 
 _FIRST = 2**63 - 1
@@ -26,13 +41,21 @@ _FIRST = 2**63 - 1
 
 
 def latest_version(
-    df: DataFrame, key: str, version: str, drop: Sequence[str] = (), first_by: str | None = None
+    df: DataFrame,
+    key: str,
+    version: str,
+    drop: Sequence[str] = (),
+    first_by: str | None = None,
+    bucket: F.Column | None = None,
 ) -> DataFrame:
     """One row per ``key``: its highest ``version``; ``drop`` columns are left out.
 
     Among rows of equal version the one with the smallest ``first_by`` wins (a
     null ``first_by`` loses). Without ``first_by``, or with a ``_tie`` column
-    already ranking them (greater wins), that column decides.
+    already ranking them (greater wins), that column decides. With ``bucket`` (a
+    column that is a function of the key) the rows are shuffled once by bucket
+    and grouped there, so every bucket of the result sits in one partition, and
+    ``_bucket`` is added as the last column.
     """
     keep = [c for c in df.columns if c not in set(drop) and c != "_tie"]
     rest = [c for c in keep if c not in (key, version)]
@@ -45,14 +68,17 @@ def latest_version(
     best = F.max(
         F.struct(F.col(version).alias("_v"), tie.alias("_t"), *[F.col(f"`{c}`") for c in rest])
     ).alias("_best")
-    out = df.groupBy(key).agg(best)
     cols = {key: F.col(key), version: F.col("_best._v")}
     cols.update({c: F.col(f"_best.`{c}`") for c in rest})
-    return out.select(*[cols[c].alias(c) for c in keep])
+    if bucket is None:
+        return df.groupBy(key).agg(best).select(*[cols[c].alias(c) for c in keep])
+    clustered = df.withColumn("_bucket", bucket).repartition("_bucket")
+    out = clustered.groupBy("_bucket", key).agg(best)
+    return out.select(*[cols[c].alias(c) for c in keep], "_bucket")
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[str, dict]]:
-    """Committed versions (path, log) in commit order."""
+    """Committed versions (path, manifest) in commit order."""
     out = []
     for e in paths.list_dir(spark, table_dir):
         if e.is_dir and e.name.startswith("v"):
@@ -67,18 +93,68 @@ def current_version(spark: SparkSession, table_dir: str) -> tuple[str, dict] | N
     return versions[-1] if versions else None
 
 
+def _read_buckets(spark: SparkSession, log: dict, names=None) -> DataFrame:
+    schema = StructType.fromJson(json.loads(log["schema"]))
+    folders = [p for b, p in sorted(log["buckets"].items()) if names is None or b in names]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged table: its latest committed version."""
+    """The merged table: every bucket of its latest committed version."""
     cur = current_version(spark, table_dir)
     if cur is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(cur[0])
+    return _read_buckets(spark, cur[1])
+
+
+def _bucket_of(key: str, width: int | None) -> F.Column:
+    if width is None:
+        return F.lit(WHOLE)
+    number = F.floor(F.col(f"`{key}`") / F.lit(width)).cast("long").cast("string")
+    return F.coalesce(number, F.lit(NULL_KEYS))
+
 
+def _bucketed_state(df, key, version, drop, first_by, width) -> DataFrame:
+    """The current state with its ``_bucket``; a table of one bucket keeps the shuffle by key."""
+    if width is None:
+        return latest_version(df, key, version, drop, first_by).withColumn("_bucket", F.lit(WHOLE))
+    return latest_version(df, key, version, drop, first_by, _bucket_of(key, width))
 
-def _commit(spark, table_dir, df, sequence, merged_batches) -> str:
+
+def _commit(
+    spark: SparkSession,
+    table_dir: str,
+    state: DataFrame,
+    key: str,
+    sequence: int,
+    merged_batches: list,
+    width: int | None,
+    previous: dict | None,
+) -> str:
+    """Write the rows of the touched buckets (``state`` carries ``_bucket``), then the manifest.
+
+    The manifest is written last; a version without one is ignored, so a commit
+    that stops half-way leaves the previous version current.
+    """
     target = paths.join(table_dir, f"v{sequence:06d}-{new_load_id()}")
-    df.write.mode("errorifexists").parquet(target)
-    paths.write_json(spark, paths.join(target, MERGE_LOG), {"sequence": sequence, "merged_batches": merged_batches})
+    data = paths.join(target, "data")
+    state.write.mode("errorifexists").partitionBy("_bucket").parquet(data)
+    buckets = dict(previous["buckets"]) if previous else {}
+    if paths.exists(spark, data):
+        for e in paths.list_dir(spark, data):
+            if e.is_dir and e.name.startswith("_bucket="):
+                buckets[unquote(e.name[len("_bucket="):])] = paths.qualify(spark, e.path)
+    manifest = {
+        "sequence": sequence,
+        "merged_batches": merged_batches,
+        "bucket_width": width,
+        "key": key,
+        "schema": state.drop("_bucket").schema.json(),
+        "buckets": buckets,
+    }
+    paths.write_json(spark, paths.join(target, MERGE_LOG), manifest)
     return paths.qualify(spark, target)
 
 
@@ -90,15 +166,20 @@ def init_current_table(
     version: str,
     drop: Sequence[str] = (),
     first_by: str | None = None,
+    bucket_width: int | None = None,
 ) -> str:
     """Write the initial current-state table (version 0); a no-op if one exists.
 
     ``first_by`` breaks ties of equal version: the smallest value wins.
+    ``bucket_width`` (for a numeric key) sets the key range of one bucket, the
+    unit a later merge rewrites; choose it so the table has at most thousands of
+    buckets. Returns the version's folder.
     """
     cur = current_version(spark, table_dir)
     if cur is not None:
         return cur[0]
-    return _commit(spark, table_dir, latest_version(rows, key, version, drop, first_by), 0, [])
+    state = _bucketed_state(rows, key, version, drop, first_by, bucket_width)
+    return _commit(spark, table_dir, state, key, 0, [], bucket_width, None)
 
 
 def merge_batches(
@@ -115,25 +196,26 @@ def merge_batches(
 
     A batch is the set of rows with one ``batch_column`` value; batches are merged
     in ascending order. A merged row replaces its key's row only when its version
-    is higher (within one commit, the earliest batch wins a tie); new keys are inserted; nothing is deleted. Each commit writes a new
-    version directory with a log of every batch merged so far, so a batch that was
-    already merged is skipped (re-running it changes nothing) and a run that stops
-    resumes at the first unmerged batch. Earlier versions stay on storage.
-
+    is higher (within one commit, the earliest batch wins a tie); new keys are
+    inserted; nothing is deleted. Each commit writes a new version whose manifest
+    lists every batch merged so far, so a batch that was already merged is
+    skipped (re-running it changes nothing) and a run that stops resumes at the
+    first unmerged batch. Earlier versions stay on storage.
+
+    A commit reads and rewrites only the buckets that its batches touch; the
+    distinct bucket numbers of the pending rows are the only values collected.
     ``batches_per_commit`` bounds the work of one commit; by default all pending
-    batches are merged in one job, which reads and rewrites the table once.
-    Returns the merged table.
+    batches are merged in one job. Returns the merged table.
     """
     cur = current_version(spark, table_dir)
     if cur is None:
         raise FileNotFoundError(f"initialise {table_dir} with init_current_table first")
-    path, log = cur
+    log = cur[1]
+    width = log.get("bucket_width")
     done = set(log["merged_batches"])
     batch_ids = [r[0] for r in updates.select(batch_column).distinct().orderBy(batch_column).collect()]
     pending = [b for b in batch_ids if b not in done]
     step = batches_per_commit or max(1, len(pending))
-    merged = list(log["merged_batches"])
-    sequence = log["sequence"]
     keep = [c for c in updates.columns if c not in set(drop)]
     for i in range(0, len(pending), step):
         chunk = pending[i : i + step]
@@ -141,9 +223,14 @@ def merge_batches(
             *[F.col(f"`{c}`") for c in keep],
             F.coalesce(-F.col(f"`{batch_column}`").cast("long"), F.lit(-_FIRST)).alias("_tie"),
         )
-        base = spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in keep], F.lit(_FIRST).alias("_tie"))
-        new_state = latest_version(base.unionByName(rows), key, version)
-        merged = merged + chunk
-        sequence += 1
-        path = _commit(spark, table_dir, new_state, sequence, merged)
-    return spark.read.parquet(path)
+        if width is None:
+            touched = None
+        else:
+            touched = {r[0] for r in rows.select(_bucket_of(key, width).alias("b")).distinct().collect()}
+        base = _read_buckets(spark, log, touched).select(*[F.col(f"`{c}`") for c in keep], F.lit(_FIRST).alias("_tie"))
+        new_state = _bucketed_state(base.unionByName(rows), key, version, (), None, width)
+        target = _commit(
+            spark, table_dir, new_state, key, log["sequence"] + 1, log["merged_batches"] + chunk, width, log
+        )
+        log = paths.read_json(spark, paths.join(target, MERGE_LOG))
+    return _read_buckets(spark, log)
