@@ -55,3 +55,27 @@ def test_rolling_table_keeps_one_day_of_the_newest_event(spark, workdir):
     got = read_retained(spark, table)
     assert sorted(r[0] for r in got.collect()) == [2, 3, 4]
     assert got.where(F.col("entry_id") == 3).count() == 1
+
+
+def test_rolling_table_rewrites_only_the_hours_it_touches(spark, workdir):
+    from wharf.streaming.rolling_retention import _versions
+
+    inbox, table, ckpt = (os.path.join(workdir, d) for d in ("inbox", "table", "ckpt"))
+    drop_file(spark, batch(range(1, 11), [0, 1, 2, 3, 4, 5, 6, 7, 8, None]), inbox, "a")
+    def run():
+        maintain_recent(
+            spark.readStream.schema(SCHEMA).parquet(inbox), "entry_id", "ts", timedelta(hours=5), table, ckpt
+        ).awaitTermination()
+
+    run()
+    first = _versions(spark, table)[-1][1]
+    # newest is hour 8, cutoff hour 3: hours 0 and 1 end before the margin and are pruned
+    assert sorted(r[0] for r in read_retained(spark, table).collect()) == [4, 5, 6, 7, 8, 9, 10]
+    drop_file(spark, batch([11, 5, 12], [8.5, 4, 2]), inbox, "b")
+    run()
+    second = _versions(spark, table)[-1][1]
+    changed = {b for b, p in second["buckets"].items() if first["buckets"].get(b) != p}
+    # the new record's hour and the hour of the re-delivered copy; hour 2 is past the cutoff
+    assert changed == {"2024-06-01 04:00:00", "2024-06-01 08:00:00"}
+    # the newest event is now hour 8.5, so the cutoff is 3.5 and entry 4 (hour 3) leaves
+    assert sorted(r[0] for r in read_retained(spark, table).collect()) == [5, 6, 7, 8, 9, 10, 11]

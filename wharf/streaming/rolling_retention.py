@@ -1,27 +1,35 @@
 """A table that holds only the most recent span of a log stream.
 
-Each micro-batch is merged into the current version of the table by one Spark
-job: new records (those whose key the table lacks, one per key) are added, then
-every record older than the newest event time seen so far minus the maximum age
-is left out, and the result is written as a new version directory. Records with
-no event time have no known age and are kept. A record is judged by its event
-time, not its arrival, and the cutoff only moves forward, so a copy of a record
-that was already cut is cut again.
+The table is kept in buckets of event time (one per hour by default, plus one for
+records without a time). Each micro-batch is merged by one Spark job: its records
+newer than the cutoff (the newest event time seen so far minus the maximum age)
+are de-duplicated by key against the buckets they fall in, and only those buckets
+are rewritten. Records that share a key are copies, with the same event time, so
+they always meet in one bucket. Buckets that lie wholly before the cutoff leave
+the table's manifest without being rewritten, and the bucket the cutoff falls in
+is filtered when the table is read. Records with no event time have no known age
+and are kept. A record is judged by its event time, not its arrival, and the
+cutoff only moves forward, so a copy of a record that was already cut is cut
+again.
 
 The table stays bounded by the retention span instead of growing with the whole
-stream. Every version carries a small log naming the micro-batch that wrote it;
-a micro-batch replayed after a restart finds its version committed and is
-skipped, so reruns neither lose nor duplicate records. Earlier versions are kept
-for readers that still hold them.
+stream, and a micro-batch costs in proportion to the hours it touches. Every
+version's manifest names the micro-batch that wrote it; a micro-batch replayed
+after a restart finds its version committed and is skipped, so reruns neither
+lose nor duplicate records. Earlier versions are kept for readers that still hold
+them.
 """
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wharf import paths
 from wharf.functions.columns import timestamp_literal
@@ -29,10 +37,18 @@ from wharf.session import new_load_id, scratch_dir
 from wharf.sources.snapshot import read_dataset_stream
 
 VERSION_LOG = "_VERSION.json"
+NO_TIME = "none"
+"""Bucket of the records without an event time."""
+BUCKET_UNITS = {"hour": timedelta(hours=1), "day": timedelta(days=1)}
+"""Bucket sizes: ``date_trunc`` units and their length."""
+PRUNE_MARGIN = timedelta(hours=2)
+"""Buckets are pruned this long after they end; reads filter by the exact cutoff."""
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[str, dict]]:
     out = []
+    if not paths.exists(spark, table_dir):
+        return out
     for e in paths.list_dir(spark, table_dir):
         if e.is_dir and e.name.startswith("batch="):
             log = paths.read_json(spark, paths.join(e.path, VERSION_LOG))
@@ -41,38 +57,84 @@ def _versions(spark: SparkSession, table_dir: str) -> list[tuple[str, dict]]:
     return sorted(out, key=lambda v: v[1]["batch_id"])
 
 
+def _read_buckets(spark: SparkSession, log: dict, names=None) -> DataFrame:
+    schema = StructType.fromJson(json.loads(log["schema"]))
+    folders = [p for b, p in sorted(log["buckets"].items()) if names is None or b in names]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def _cutoff_filter(df: DataFrame, ts_col: str, cutoff: str | None) -> DataFrame:
+    if cutoff is None:
+        return df
+    lit = timestamp_literal(datetime.fromisoformat(cutoff), df.schema[ts_col].dataType)
+    return df.where(F.col(f"`{ts_col}`").isNull() | (F.col(f"`{ts_col}`") >= lit))
+
+
 def read_retained(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
-    """The latest committed version of the table."""
+    """The records of the latest committed version within its retention span."""
     versions = _versions(spark, table_dir)
     if not versions:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {table_dir}")
         return spark.createDataFrame([], schema)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(versions[-1][0])
+    log = versions[-1][1]
+    return _cutoff_filter(_read_buckets(spark, log), log["ts_col"], log["cutoff"])
+
 
+def _bucket(ts_col: str, unit: str) -> F.Column:
+    start = F.date_format(F.date_trunc(unit, F.col(f"`{ts_col}`")), "yyyy-MM-dd HH:mm:ss")
+    return F.coalesce(start, F.lit(NO_TIME))
 
-def _merge_batch(batch: DataFrame, batch_id: int, key: str, ts_col: str, max_age: timedelta, table_dir: str) -> None:
+
+def _merge_batch(
+    batch: DataFrame, batch_id: int, key: str, ts_col: str, max_age: timedelta, table_dir: str, unit: str = "hour"
+) -> None:
     spark = batch.sparkSession
     versions = _versions(spark, table_dir)
-    previous = versions[-1] if versions else None
-    if previous is not None and previous[1]["batch_id"] >= batch_id:
+    previous = versions[-1][1] if versions else None
+    if previous is not None and previous["batch_id"] >= batch_id:
         return
-    ts_type = batch.schema[ts_col].dataType
     batch = batch.persist()
     try:
         newest_in_batch = batch.agg(F.max(ts_col).cast("string")).first()[0]
-        candidates = [t for t in (newest_in_batch, previous and previous[1]["newest"]) if t]
+        candidates = [t for t in (newest_in_batch, previous and previous["newest"]) if t]
         newest = max(candidates, key=datetime.fromisoformat) if candidates else None
-        base = spark.read.schema(batch.schema).parquet(previous[0]) if previous else None
-        fresh = batch.dropDuplicates([key])
-        merged = fresh if base is None else base.unionByName(fresh.join(base.select(key), key, "left_anti"))
-        if newest is not None:
-            cutoff = timestamp_literal(datetime.fromisoformat(newest) - max_age, ts_type)
-            merged = merged.where(F.col(ts_col).isNull() | (F.col(ts_col) >= cutoff))
+        cutoff = None if newest is None else str(datetime.fromisoformat(newest) - max_age)
+        fresh = _cutoff_filter(batch, ts_col, cutoff).withColumn("_bucket", _bucket(ts_col, unit))
+        touched = {r[0] for r in fresh.select("_bucket").distinct().collect()}
+        buckets = dict(previous["buckets"]) if previous else {}
         target = paths.join(table_dir, f"batch={batch_id:012d}-{new_load_id()}")
-        merged.write.mode("errorifexists").parquet(target)
-        paths.write_json(spark, paths.join(target, VERSION_LOG), {"batch_id": batch_id, "newest": newest})
+        if touched:
+            base = (
+                _cutoff_filter(_read_buckets(spark, previous, touched), ts_col, cutoff).withColumn(
+                    "_bucket", _bucket(ts_col, unit)
+                )
+                if previous
+                else None
+            )
+            unique = fresh.dropDuplicates([key])
+            merged = unique if base is None else base.unionByName(unique.join(base.select(key), key, "left_anti"))
+            data = paths.join(target, "data")
+            merged.write.mode("errorifexists").partitionBy("_bucket").parquet(data)
+            for e in paths.list_dir(spark, data):
+                if e.is_dir and e.name.startswith("_bucket="):
+                    buckets[unquote(e.name[len("_bucket="):])] = paths.qualify(spark, e.path)
+        if cutoff is not None:
+            # a bucket leaves once it ends before the cutoff; the margin covers clock shifts
+            # between the session time zone and wall-clock time
+            keep_after = datetime.fromisoformat(cutoff) - BUCKET_UNITS[unit] - PRUNE_MARGIN
+            buckets = {b: p for b, p in buckets.items() if b == NO_TIME or datetime.fromisoformat(b) > keep_after}
+        manifest = {
+            "batch_id": batch_id,
+            "newest": newest,
+            "cutoff": cutoff,
+            "ts_col": ts_col,
+            "schema": batch.schema.json(),
+            "buckets": buckets,
+        }
+        paths.write_json(spark, paths.join(target, VERSION_LOG), manifest)
     finally:
         batch.unpersist()
 
@@ -85,11 +147,18 @@ def maintain_recent(
     table_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    bucket_unit: str = "hour",
 ) -> StreamingQuery:
-    """Start keeping ``table_dir`` at the records within ``max_age`` of the newest event time."""
+    """Start keeping ``table_dir`` at the records within ``max_age`` of the newest event time.
+
+    ``bucket_unit`` (``hour`` or ``day``) is the span of event time rewritten as
+    one piece; pick one much shorter than ``max_age``.
+    """
+    if bucket_unit not in BUCKET_UNITS:
+        raise ValueError(f"bucket_unit must be one of {sorted(BUCKET_UNITS)}")
     return (
         stream.writeStream.foreachBatch(
-            lambda df, batch_id: _merge_batch(df, batch_id, key, ts_col, max_age, table_dir)
+            lambda df, batch_id: _merge_batch(df, batch_id, key, ts_col, max_age, table_dir, bucket_unit)
         )
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
