@@ -1,4 +1,4 @@
-"""Every warehouse job that has reference SQL gives the same rows as that SQL.
+"""Every warehouse job that has its result stated in SQL gives the same rows as that SQL.
 
 The SQL runs in DuckDB over the same Parquet tables; a writing job is checked by
 what it reads back.

@@ -79,7 +79,7 @@ def restore_orders_to(spark: SparkSession, snapshot_dir: str, location: str | No
 
 
 SELECTED_TABLES = {"order_headers": "sales.order_header_store", "territories": "ref.territory"}
-"""Dataset-to-table mapping of the selective restore: headers to the sales store, territories to a reference namespace."""
+"""Dataset-to-table mapping of the selective restore: headers to the sales store, territories to a namespace for lookup data."""
 
 
 def restore_selected(

@@ -8,7 +8,7 @@ are rewritten. Records that share a key are copies, with the same event time, so
 they always meet in one bucket. Buckets that lie wholly before the cutoff leave
 the table's manifest without being rewritten, and the bucket the cutoff falls in
 is filtered when the table is read. Records with no event time have no known age
-and are kept. A record is judged by its event time, not its arrival, and the
+and are kept. A record's age comes from its event time, not its arrival, and the
 cutoff only moves forward, so a copy of a record that was already cut is cut
 again.
 
