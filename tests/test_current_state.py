@@ -9,6 +9,7 @@ import pytest
 
 from wharf.operators.current_state import (
     _versions,
+    superseded_on_arrival,
     init_current_table,
     latest_version,
     merge_batches,
@@ -122,3 +123,15 @@ def test_empty_initial_table(spark, workdir):
     assert read_current(spark, table).count() == 0
     out = merge_batches(spark, table, spark.createDataFrame([(1, 1, "a", 1)], SCHEMA), "k", "rev", "batch", drop=["batch"])
     assert as_map(out) == {1: (1, "a")}
+
+
+def test_superseded_on_arrival_matches_brute_force(spark):
+    rows = make_rows(seed=3) + [(77, 5, "x", 4), (77, 2, "y", 4), (77, 3, "z", 6), (77, 9, "w", 2)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted(
+        tuple(r) for r in df.select("k", "rev", "batch", superseded_on_arrival(df, "k", "rev", "batch").alias("late")).collect()
+    )
+    want = sorted(
+        (k, r, b, any(k2 == k and b2 < b and r2 > r for k2, r2, _, b2 in rows)) for k, r, _, b in rows
+    )
+    assert got == want

@@ -22,7 +22,7 @@ import json
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,6 +77,23 @@ def latest_version(
     return out.select(*[cols[c].alias(c) for c in keep], "_bucket")
 
 
+def superseded_on_arrival(df: DataFrame, key: str, version: str, batch_column: str) -> F.Column:
+    """True for a row whose key already had a higher version in an earlier batch.
+
+    Such a row arrived late: a newer revision had been delivered before it. The
+    window is one key's rows ordered by batch, so it shuffles by key and no group
+    grows beyond the revisions of one key. Rows of the same batch never count
+    against each other.
+    """
+    earlier = (
+        Window.partitionBy(F.col(f"`{key}`"))
+        .orderBy(F.col(f"`{batch_column}`"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    seen = F.max(F.col(f"`{version}`")).over(earlier)
+    return F.coalesce(seen > F.col(f"`{version}`"), F.lit(False))
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[str, dict]]:
     """Committed versions (path, manifest) in commit order."""
     out = []

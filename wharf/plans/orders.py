@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wharf.operators.current_state import latest_version
+from wharf.operators.current_state import latest_version, superseded_on_arrival
 from wharf.sources.snapshot import read_dataset
 
 EXTRACT_COLUMNS = ("extract_id", "extracted_at")
@@ -30,3 +31,34 @@ FROM order_headers
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC, extract_id) = 1
 """
 """Each order's highest revision, without the extract columns."""
+
+
+def late_extract_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Per extract: its rows and those that arrived after a newer revision of their order.
+
+    ``extract_id, extracted_at, row_count, late_rows``. A row is late when an
+    earlier extract already carried a higher revision of the same order; such rows
+    never change the current state, and their share shows how far the source's
+    extracts lag behind its changes.
+    """
+    headers = read_dataset(spark, snapshot_dir, "order_headers")
+    late = superseded_on_arrival(headers, "order_id", "revision", "extract_id")
+    return headers.select("extract_id", "extracted_at", late.alias("late")).groupBy("extract_id").agg(
+        F.max("extracted_at").alias("extracted_at"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(F.col("late"), True)).alias("late_rows"),
+    )
+
+
+LATE_EXTRACTS_SQL = """
+WITH marked AS (
+  SELECT extract_id, extracted_at, revision,
+         max(revision) OVER (PARTITION BY order_id ORDER BY extract_id
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM order_headers)
+SELECT extract_id, max(extracted_at) AS extracted_at, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE seen > revision) AS late_rows
+FROM marked
+GROUP BY extract_id
+"""
+"""Rows per extract, and those an earlier extract had already superseded."""
