@@ -113,11 +113,17 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE {quote(info.name)}")
 
 
-def all_tables(spark: SparkSession) -> list[str]:
-    """Qualified names of every non-temporary table in the session catalog."""
-    out = []
+def external_locations(spark: SparkSession) -> dict[str, str]:
+    """Qualified name to location of every external table, one catalog call per namespace."""
+    out = {}
     for db in spark.catalog.listDatabases():
-        for t in spark.catalog.listTables(db.name):
-            if not t.isTemporary:
-                out.append(normalize_name(f"{db.name}.{t.name}"))
+        rows = spark.sql(f"SHOW TABLE EXTENDED IN {quote(db.name)} LIKE '*'").collect()
+        for r in rows:
+            if r["isTemporary"]:
+                continue
+            facts = dict(
+                line.split(": ", 1) for line in r["information"].splitlines() if ": " in line
+            )
+            if facts.get("Type", "").upper() == "EXTERNAL" and facts.get("Location"):
+                out[normalize_name(f"{db.name}.{r['tableName']}")] = facts["Location"]
     return out

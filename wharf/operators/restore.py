@@ -126,11 +126,9 @@ def restore_database(
 
     if replace:
         targets = set(mapping.values())
-        for t in catalog.all_tables(spark):
-            if t in targets:
-                continue
-            info = catalog.table_info(spark, t)
-            if info.table_type == "EXTERNAL" and info.location and paths.is_under(spark, info.location, root):
+        under = paths.qualify(spark, root).rstrip("/") + "/"
+        for t, location in catalog.external_locations(spark).items():
+            if t not in targets and (location.rstrip("/") + "/").startswith(under):
                 catalog.drop_external_table(spark, t)
     for d, t in mapping.items():
         catalog.ensure_namespace(spark, t)
