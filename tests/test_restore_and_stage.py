@@ -179,3 +179,27 @@ def test_stage_refuses_to_write_over_its_own_source(spark, workdir):
     with pytest.raises(ValueError):
         stage_snapshot({"t": src}, snap, refresh=True)
     assert spark.read.parquet(os.path.join(snap, "t")).count() == 3
+
+
+def test_rerun_into_the_same_destination_keeps_the_finished_copy(spark, snapshot, workdir):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS rtest")
+    target = os.path.join(workdir, "fixed", "orders")
+    args = dict(tables={"orders": "rtest.again"}, move={"orders": target}, replace=True)
+    restore_database(spark, snapshot, os.path.join(workdir, "root"), **args).collect()
+    files = sorted(os.listdir(target))
+    stamps = {f: os.path.getmtime(os.path.join(target, f)) for f in files}
+    restore_database(spark, snapshot, os.path.join(workdir, "root"), **args).collect()
+    assert sorted(os.listdir(target)) == files
+    assert {f: os.path.getmtime(os.path.join(target, f)) for f in files} == stamps
+    assert spark.table("rtest.again").count() == 5
+
+
+def test_destination_holding_other_data_is_refused(spark, snapshot, workdir):
+    target = os.path.join(workdir, "taken")
+    spark.range(2).write.parquet(target)
+    with pytest.raises(FileExistsError):
+        restore_database(
+            spark, snapshot, os.path.join(workdir, "root"), tables={"orders": "rtest.taken"},
+            move={"orders": target}, replace=True,
+        )
+    assert spark.read.parquet(target).count() == 2

@@ -25,21 +25,9 @@ RESTORE_MANIFEST = "_RESTORED.json"
 
 def _source_fingerprint(spark: SparkSession, source: str) -> list:
     """Names, sizes and times of a dataset's files: equal fingerprints, equal data."""
-    top = paths.status(spark, source)
-    if top is None:
-        return []
-    if not top.is_dir:
-        return [[top.name, top.size, top.modified_ms]]
-    out = []
-    stack = [source]
-    while stack:
-        d = stack.pop()
-        for e in paths.list_dir(spark, d):
-            if e.is_dir:
-                stack.append(e.path)
-            else:
-                out.append([e.path[len(source):], e.size, e.modified_ms])
-    return sorted(out)
+    top = paths.qualify(spark, source)
+    entries = paths.list_files(spark, source)
+    return sorted([e.path[len(top):] or e.name, e.size, e.modified_ms] for e in entries)
 
 
 def _copy(spark: SparkSession, source: str, destination: str, partition_by: Sequence[str] = ()) -> None:

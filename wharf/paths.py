@@ -84,6 +84,24 @@ def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
     return sorted(out, key=lambda e: e.name)
 
 
+def list_files(spark: SparkSession, path: str) -> list[FileEntry]:
+    """Every file at or below a path, in one recursive listing call.
+
+    Uses ``FileSystem.listFiles(path, recursive=True)``, which object stores answer
+    with a flat, paged listing instead of one request per directory.
+    """
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath()
+        out.append(FileEntry(p.toString(), p.getName(), False, int(st.getLen()), int(st.getModificationTime())))
+    return out
+
+
 def is_empty_dir(spark: SparkSession, path: str) -> bool:
     return is_dir(spark, path) and not list_dir(spark, path)
 
