@@ -79,3 +79,24 @@ def test_rolling_table_rewrites_only_the_hours_it_touches(spark, workdir):
     assert changed == {"2024-06-01 04:00:00", "2024-06-01 08:00:00"}
     # the newest event is now hour 8.5, so the cutoff is 3.5 and entry 4 (hour 3) leaves
     assert sorted(r[0] for r in read_retained(spark, table).collect()) == [5, 6, 7, 8, 9, 10, 11]
+
+
+def test_replayed_micro_batch_and_unfinished_version_change_nothing(spark, workdir):
+    from wharf.streaming.rolling_retention import _merge_batch, _versions
+
+    table = os.path.join(workdir, "table")
+    rows = spark.createDataFrame(batch([1, 2, 2, 3], [0, 1, 1, None]), SCHEMA)
+    _merge_batch(rows, 0, "entry_id", "ts", timedelta(days=1), table)
+    before = sorted(tuple(r) for r in read_retained(spark, table).collect())
+    # a crash after the data but before the manifest leaves a version folder without one
+    os.makedirs(os.path.join(table, "batch=000000000001-crashed", "data"))
+    assert len(_versions(spark, table)) == 1
+    # the replay of batch 0 after a restart is skipped
+    _merge_batch(rows, 0, "entry_id", "ts", timedelta(days=1), table)
+    assert len(_versions(spark, table)) == 1
+    # batch 1 is then written again in full and readers see it once
+    more = spark.createDataFrame(batch([3, 4], [None, 2]), SCHEMA)
+    _merge_batch(more, 1, "entry_id", "ts", timedelta(days=1), table)
+    after = sorted(r[0] for r in read_retained(spark, table).collect())
+    assert after == [1, 2, 3, 4]
+    assert sorted(r[0] for r in before) == [1, 2, 3]
