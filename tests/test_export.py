@@ -7,6 +7,8 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from wharf.functions.columns import rtrim_strings
 from wharf.sinks.delimited import export_delimited, export_text
@@ -31,6 +33,11 @@ TEXTS = [
     "\"",
     ",",
     "trailing tab\t",
+    "\\N",
+    "\\",
+    "back\\slash \\\\N",
+    "\r",
+    "nul\x00",
 ]
 ROWS = [
     (i, t, Decimal("12345.6789") if i % 2 else None, datetime(2024, 6, 1, 12, 0, 0, i * 7919 % 1000000) if i % 3 else None,
@@ -83,3 +90,19 @@ def test_export_text_is_bare(spark, workdir):
     export_text(spark.range(10).groupBy().count(), out)
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     assert text == "10\n"
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=30))
+def test_any_text_reads_back(spark, tmp_path_factory, values):
+    rows = [(i, a, b) for i, (a, b) in enumerate(values)]
+    df = spark.createDataFrame(rows, "i int, a string, b string")
+    for sep in (",", "\t"):
+        out = str(tmp_path_factory.mktemp("export") / "o")
+        export_delimited(df, out, sep=sep)
+        back = sorted(tuple(r) for r in read_delimited(spark, out, df.schema, sep=sep).collect())
+        want = sorted((i, None if a is None else a.rstrip(" "), None if b is None else b.rstrip(" ")) for i, a, b in rows)
+        assert back == want

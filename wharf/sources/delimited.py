@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from wharf.sinks.delimited import delimited_options
+from wharf.sinks.delimited import BACKSLASH, delimited_options
 
 
 def read_delimited(
@@ -13,12 +14,21 @@ def read_delimited(
 ) -> DataFrame:
     """Parse exported files with an explicit schema; malformed lines raise.
 
-    ``multiLine`` lets quoted values span line breaks.
+    ``multiLine`` lets quoted values span line breaks. Doubled backslashes in
+    strings are turned back into one.
     """
-    return (
+    raw = (
         spark.read.schema(schema)
         .options(**delimited_options(sep, header))
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.regexp_replace(F.col(f"`{f.name}`"), BACKSLASH + BACKSLASH, BACKSLASH).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f"`{f.name}`")
+            for f in raw.schema.fields
+        ]
+    )
