@@ -19,6 +19,7 @@ from wharf.plans import (
     query_jobs,
     relocation,
     restore_jobs,
+    sales_reports,
     staging,
     storage_reports,
 )
@@ -39,6 +40,7 @@ JOBS = [
     (query_jobs.exported_order_count, query_jobs.ORDER_COUNT_TEXT_SQL),
     (orders.current_order_headers, orders.CURRENT_ORDER_HEADERS_SQL),
     (orders.late_extract_report, orders.LATE_EXTRACTS_SQL),
+    (sales_reports.territory_sales_rollup, sales_reports.TERRITORY_ROLLUP_SQL),
     (load_checks.restored_contents_check, load_checks.FAITHFUL_CONTENTS_SQL),
     (load_checks.count_snapshot_tables, load_checks.SNAPSHOT_TABLE_COUNTS_SQL),
     (load_checks.orphan_order_lines, load_checks.ORPHAN_ORDER_LINES_SQL),
