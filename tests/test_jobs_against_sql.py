@@ -44,6 +44,7 @@ JOBS = [
     (load_checks.restored_contents_check, load_checks.FAITHFUL_CONTENTS_SQL),
     (load_checks.count_snapshot_tables, load_checks.SNAPSHOT_TABLE_COUNTS_SQL),
     (load_checks.orphan_order_lines, load_checks.ORPHAN_ORDER_LINES_SQL),
+    (load_checks.order_line_totals, load_checks.ORDER_LINE_TOTALS_SQL),
     (load_checks.repeated_row_report, load_checks.REPEATED_ROWS_SQL),
     (staging.stage_warehouse, staging.STAGED_ON_EMPTY_SQL),
     (exports.export_order_lines, exports.EXPORTED_ORDER_LINES_SQL),

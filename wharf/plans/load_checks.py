@@ -1,4 +1,5 @@
-"""Checks of a load: counts, row-for-row contents, checksums, schemas, repeated rows, orphans."""
+"""Checks of a load: counts, row-for-row contents, checksums, schemas, repeated rows, orphans,
+and order lines against their order headers."""
 
 from __future__ import annotations
 
@@ -16,6 +17,7 @@ from wharf.operators.verify import (
     verify_checksums,
     verify_contents,
 )
+from wharf.plans.orders import current_orders
 from wharf.plans.restore_jobs import restore_into_sales, sales_table
 from wharf.sources.snapshot import read_snapshot
 
@@ -65,6 +67,46 @@ def orphan_order_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return orphans.groupBy("order_id").agg(F.count(F.lit(1)).alias("orphan_lines"))
 
 
+def line_amount() -> F.Column:
+    """``quantity * unit_price * (1 - unit_discount)`` of an order line, exact to 8 decimals.
+
+    Discounts are fractions, so ``1 - unit_discount`` fits ``decimal(5,4)``; with that
+    width the product keeps every digit (``decimal(36,8)``) instead of being rounded
+    to fit 38 digits, and an order's sum stays exact.
+    """
+    keep = (F.lit(1) - F.col("unit_discount")).cast("decimal(5,4)")
+    return F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * keep
+
+
+def order_line_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Per current order: its lines and their amount against the header's subtotal.
+
+    ``order_id, line_count, line_total, subtotal, difference`` where ``difference`` is
+    ``subtotal - line_total``; an order without lines has 0 lines and a 0 total. Lines
+    are counted as loaded, so a line loaded twice shows as a difference. Lines whose
+    order has no header are left to the orphan check.
+
+    Lines are summed per order before the join (a partial sum in every task, then one
+    shuffle by order_id); the current state of the headers is computed in partitions of
+    order_id as well, so the join adds no exchange of its own.
+    """
+    snap = read_snapshot(spark, snapshot_dir, ["order_lines", "order_headers"])
+    per_order = snap["order_lines"].groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum(line_amount()).alias("line_total")
+    )
+    header_columns = snap["order_headers"].select("order_id", "revision", "extract_id", "subtotal")
+    headers = current_orders(header_columns)
+    joined = headers.join(per_order, "order_id", "left")
+    line_total = F.coalesce("line_total", F.lit(0).cast("decimal(38,8)"))
+    return joined.select(
+        "order_id",
+        F.coalesce("line_count", F.lit(0)).alias("line_count"),
+        line_total.alias("line_total"),
+        "subtotal",
+        (F.col("subtotal") - line_total).alias("difference"),
+    )
+
+
 def repeated_row_report(
     spark: SparkSession, snapshot_dir: str, datasets: Sequence[str] = SALES_DATASETS
 ) -> DataFrame:
@@ -97,3 +139,19 @@ WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = l.order_id)
 GROUP BY l.order_id
 """
 """Lines per order id that no order header carries."""
+
+ORDER_LINE_TOTALS_SQL = """
+WITH cur AS (
+  SELECT order_id, subtotal FROM order_headers
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC, extract_id) = 1),
+per_order AS (
+  SELECT order_id, COUNT(*) AS line_count,
+         SUM(CAST(quantity AS DECIMAL(10,0)) * unit_price * CAST(1 - unit_discount AS DECIMAL(5,4)))
+           AS line_total
+  FROM order_lines GROUP BY order_id)
+SELECT c.order_id, COALESCE(p.line_count, 0) AS line_count,
+       COALESCE(p.line_total, 0) AS line_total, c.subtotal,
+       c.subtotal - COALESCE(p.line_total, 0) AS difference
+FROM cur c LEFT JOIN per_order p ON c.order_id = p.order_id
+"""
+"""Lines, line amount and its difference from the subtotal per current order."""

@@ -48,8 +48,15 @@ def territory_rollup(current: DataFrame, territories: DataFrame) -> DataFrame:
 
 
 def territory_sales_rollup(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The rollup over the current state of every order."""
-    current = current_orders(read_dataset(spark, snapshot_dir, "order_headers"))
+    """The rollup over the current state of every order.
+
+    Only the columns the rollup needs go into the current-state step, so the scan of
+    the order headers reads six of their columns rather than all of them.
+    """
+    headers = read_dataset(spark, snapshot_dir, "order_headers").select(
+        "order_id", "revision", "extract_id", "territory_id", "order_date", "subtotal", "total_due"
+    )
+    current = current_orders(headers)
     return territory_rollup(current, read_dataset(spark, snapshot_dir, "territories"))
 
 
