@@ -3,7 +3,8 @@
 Every run of `window` words is compared with every other one in the corpus. Consecutive
 windows that share a minimiser, the smallest hash among their short word runs, travel as
 one packed string to the minimiser's bucket. Equal windows have equal minimisers, so they
-meet in one bucket, where sorting the windows puts equal ones side by side.
+meet in one bucket, where sorting the windows puts equal ones side by side. Only strings
+whose minimiser more than one document has can hold a repeat, so only those travel.
 
 Packed strings that repeat within a batch are sent once with the list of their documents,
 so that a text copied many times does not fill one bucket.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from wharf.llm.words import Words, chunks
 
 WINDOW = 50
-MINIMISER_WORDS = 3
+MINIMISER_WORDS = 8
 
 _PACKED = "minimiser bigint, words string, docs array<bigint>, starts array<int>"
 _PIECES = "doc_id bigint, piece array<int>"
@@ -52,30 +53,49 @@ def _one_space(words: Words, first: int, last: int) -> bytes:
 _AS_SPACE = bytes(0x20 if 0x09 <= c <= 0x0D else c for c in range(256))
 
 
+def _super_kmers(words: Words, window: int, short: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and past-the-last word of each run of windows with one minimiser, and the minimiser."""
+    lowest = _sliding_min(words.runs(words.hashes(), short), window - short + 1)
+    inside = words.whole(window)
+    lowest = lowest[: len(inside)]
+    new = inside.copy()
+    new[1:] &= ~inside[:-1] | (lowest[1:] != lowest[:-1]) | (words.row[1 : len(inside)] != words.row[: len(inside) - 1])
+    first = np.flatnonzero(new)
+    # The last window of a run ends with the text or before the next run's.
+    reach = np.append(first[1:], len(inside))[: len(first)]
+    last = np.minimum(reach, words.first[words.row[first] + 1] - window + 1) + window - 1
+    return first, last, lowest[first].view(np.int64)
+
+
+def _minimisers(batches: Iterator[pa.RecordBatch], window: int, short: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, text in chunks(batch["text"]):
+            words = Words(text)
+            if len(words.starts) >= window:
+                first, _, key = _super_kmers(words, window, short)
+                docs = batch["doc_id"].slice(at, len(text)).take(pa.array(words.row[first]))
+                yield pa.RecordBatch.from_arrays([pa.array(key), docs], ["minimiser", "doc_id"])
+
+
 def _pack(batches: Iterator[pa.RecordBatch], window: int, short: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(batch["shared"].is_valid())
         for at, text in chunks(batch["text"]):
             words = Words(text)
             if len(words.starts) < window:
                 continue
-            lowest = _sliding_min(words.runs(words.hashes(), short), window - short + 1)
-            inside = words.whole(window)
-            lowest = lowest[: len(inside)]
-            new = inside.copy()
-            new[1:] &= ~inside[:-1] | (lowest[1:] != lowest[:-1]) | (words.row[1 : len(inside)] != words.row[: len(inside) - 1])
-            first = np.flatnonzero(new)
+            first, last, lowest = _super_kmers(words, window, short)
+            shared = np.isin(lowest, batch["shared"].slice(at, len(text)).flatten().to_numpy())
+            first, last, lowest = first[shared], last[shared], lowest[shared]
             if not len(first):
                 continue
-            # A packed string ends with the last window before the next string or text.
-            reach = np.append(first[1:], len(inside))
-            last = np.minimum(reach, words.first[words.row[first] + 1] - window + 1) + window - 1
             packed = pa.array([_one_space(words, a, b) for a, b in zip(first, last)], pa.binary()).dictionary_encode()
             code = packed.indices.to_numpy()
             order = np.argsort(code, kind="stable")
             parts = pa.array(np.append(np.searchsorted(code[order], np.arange(len(packed.dictionary))), len(order)), pa.int32())
             docs = batch["doc_id"].slice(at, len(text)).to_numpy(zero_copy_only=False)[words.row[first]][order]
             key = np.zeros(len(packed.dictionary), np.int64)
-            key[code] = lowest[first].view(np.int64)
+            key[code] = lowest
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(key),
@@ -229,7 +249,20 @@ def remove_repeated_passages(
     if not 0 < minimiser_words <= window:
         raise ValueError("minimiser_words must be between 1 and window")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    packed = texts.where("doc_id is not null").mapInArrow(lambda b: _pack(b, window, minimiser_words), _PACKED)
+    owned = texts.where("doc_id is not null").mapInArrow(lambda b: _minimisers(b, window, minimiser_words), "minimiser bigint, doc_id bigint")
+    shared = owned.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    by_doc = (
+        owned.join(shared.select("minimiser"), "minimiser")
+        .groupBy(F.col("doc_id").alias("of_doc"))
+        .agg(F.collect_set("minimiser").alias("shared"))
+    )
+    same_doc = F.col("doc_id") == F.col("of_doc")
+    # Both joins take the texts in the same way, so Spark shuffles them once for the two.
+    packed = (
+        texts.join(by_doc, same_doc, "left")
+        .select("doc_id", "text", "shared")
+        .mapInArrow(lambda b: _pack(b, window, minimiser_words), _PACKED)
+    )
     pieces = (
         packed.repartition("minimiser")
         .sortWithinPartitions("minimiser")
@@ -238,7 +271,7 @@ def remove_repeated_passages(
         .agg(F.collect_set("piece").alias("pieces"))
         .withColumnRenamed("doc_id", "of_doc")
     )
-    both = texts.join(pieces, F.col("doc_id") == F.col("of_doc"), "left").select("doc_id", "text", "pieces")
+    both = texts.join(pieces, same_doc, "left").select("doc_id", "text", "pieces")
     return both.mapInArrow(lambda b: _remove(b, with_text), _RESULT)
 
 

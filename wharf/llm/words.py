@@ -82,13 +82,19 @@ class Words:
 
     def hashes(self, fold: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; fold: A-Z count as a-z."""
+        return self.prefix_hashes([None], fold)[0]
+
+    def prefix_hashes(self, lengths: list[int | None], fold: bool = False) -> list[np.ndarray]:
+        """For each length a hash of every word's first bytes, of all its bytes for None."""
         n = len(self.data)
         size = CHUNK_BYTES << max(0, (n // CHUNK_BYTES).bit_length())
         powers, inverse = _powers(size)
         table = _RANDOM[_LOWER] if fold else _RANDOM
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(table[self.data] * powers[:n], out=total[1:])
-        return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
+        before, shift = total[self.starts], inverse[self.starts]
+        ends = [self.ends if k is None else np.minimum(self.ends, self.starts + k) for k in lengths]
+        return [mix((total[end] - before) * shift) for end in ends]
 
     def runs(self, hashes: np.ndarray, n: int) -> np.ndarray:
         """A hash of the n words from each word on; only those within one text mean something."""
