@@ -83,7 +83,7 @@ def fit_noisy_or(
         by_doc = weight * np.where(toxic, -1 / np.expm1(np.clip(clean, 1e-6, 500)), 1.0)
         by_sentence = np.repeat(by_doc, sentences) / (1 + np.exp(-np.clip(z, -50, 50)))
         gradient = np.append(np.bincount(features, np.repeat(by_sentence, sizes), _BUCKETS), by_sentence.sum())
-        gradient[:-1] += 1e-6
+        gradient[:-1] += 0.3 / len(toxic)  # what few documents have explains little
         mean, square = 0.8 * mean + 0.2 * gradient, 0.98 * square + 0.02 * gradient**2
         model -= 0.3 * (mean / (1 - 0.8**step)) / (np.sqrt(square / (1 - 0.98**step)) + 1e-5)
         model[:-1] = np.maximum(model[:-1], 0)  # no word excuses another
