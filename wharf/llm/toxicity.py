@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wharf.llm.words import PUNCTUATION, Words, chunks
 
 #: At most so many labelled documents of each class are fitted.
-TRAINING_DOCS_PER_CLASS = 6000
+TRAINING_DOCS_PER_CLASS = 4000
 
 _BUCKETS = 1 << 18
 _PREFIXES = [None, 4, 5]
