@@ -23,6 +23,7 @@ WINDOW = 10
 BROADCAST_TERMS = 500_000
 
 _APART = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_APART_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def lower_words(text: Column) -> Column:
@@ -152,7 +153,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     found = written(phrase_matches(docs, benchmark, window), "benchmark-matches")
     hit = found.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     items = found.select("doc_id", F.explode("item_ids").alias("item")).groupBy("doc_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    words = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    words = F.size(F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), _APART_ANY_CASE), ""))
     return (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), words.cast("bigint").alias("n_words"))
         .join(hit.join(items, "doc_id"), "doc_id", "left")
