@@ -107,7 +107,7 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, short: int) -> Iterato
             )
 
 
-def _by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of whole runs of equal keys, from batches sorted by the key."""
     held: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
@@ -154,7 +154,7 @@ def _smallest_doc(strings: list[str], docs: list[int], window: int) -> list[np.n
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Word ranges of documents covered by windows that a smaller document also has."""
-    for table in _by_key(batches, "minimiser"):
+    for table in by_key(batches, "minimiser"):
         keys = table["minimiser"].to_numpy()
         edges = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
         owners = np.append(0, np.cumsum(pa.compute.list_value_length(table["docs"]).to_numpy()))
