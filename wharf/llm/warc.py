@@ -218,7 +218,8 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
     blocks = directory.select("file", "offsets", F.posexplode(F.slice("offsets", 1, F.size("offsets") - 1)).alias("at", "offset")).select(
         "file", "offset", (F.get("offsets", F.col("at") + 1) - F.col("offset")).alias("length")
     )
-    return blocks.repartition("file", "offset").mapInArrow(lambda b: _read_blocks(b, folder, with_payload), _CAPTURE)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // 20)  # their few bytes stand for much data
+    return blocks.repartition(tasks, "file", "offset").mapInArrow(lambda b: _read_blocks(b, folder, with_payload), _CAPTURE)
 
 
 def find_captures(spark: SparkSession, folder: str, url: str) -> Iterator[dict]:
