@@ -34,7 +34,10 @@ def brute_force(docs, items, window):
 def test_equals_brute_force(spark):
     rng = random.Random(11)
     vocabulary = ["the", "The", "of", "É", "é", "x1", "rare", "and", "ß"]
-    text = lambda n: rng.choice([" ", "-", "\n", "' "]).join(rng.choice(vocabulary) for _ in range(n))
+
+    def text(n):
+        return rng.choice([" ", "-", "\n", "' "]).join(rng.choice(vocabulary) for _ in range(n))
+
     items = [(i, text(rng.randrange(1, 9))) for i in range(30)] + [(90, None), (91, ""), (92, "?!"), (93, "the"), (93, "unseen word"), (94, "the the the")]
     docs = [(d, text(rng.randrange(0, 60))) for d in range(80)] + [(200, None), (201, ""), (202, "The"), (203, "the " * 5000)]
     frame = spark.createDataFrame([(d, t, "clash") for d, t in docs], "doc_id bigint, text string, term string").repartition(3)

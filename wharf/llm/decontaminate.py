@@ -168,6 +168,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     )
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows and columns of docs without the documents that hold a benchmark phrase."""
+    found = written(phrase_matches(docs, benchmark, window).select("doc_id").distinct(), "benchmark-documents")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of every document with the benchmark, by runs of ten words."""
     return contamination(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -245,6 +245,16 @@ def similarity_classes(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, **parameters) -> DataFrame:
+    """The rows and columns of docs, of each class of near duplicates only the smallest id.
+
+    Rows without an id stay, and rows that repeat an id stay or go together. parameters: see
+    similarity_classes; ids must be in column doc_id.
+    """
+    copies = similarity_classes(docs, **parameters).where("doc_id != class_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return similarity_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))

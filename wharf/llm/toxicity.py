@@ -162,6 +162,19 @@ def score_toxicity(
     return texts.mapInArrow(lambda batches: _score(batches, model, offends), _SCORES)
 
 
+def _keep_clean(batches: Iterator[pa.RecordBatch], model: SentenceModel, text_col: str, least: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            text = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, pa.int64()), batch[text_col]], ["doc_id", "text"])
+            score = np.concatenate([scored["score"].to_numpy() for scored in _score(iter([text]), model, None)])
+            yield batch.filter(pa.array(score < least))
+
+
+def drop_toxic(docs: DataFrame, model: SentenceModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows and columns of docs whose text scores below `least`; the text must be a string."""
+    return docs.mapInArrow(lambda batches: _keep_clean(batches, model, text_col, least), docs.schema)
+
+
 def in_held_out_fold(doc_id: str) -> Column:
     """Every fifth document by the checksum of its id, kept out of training."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
