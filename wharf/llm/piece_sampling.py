@@ -30,7 +30,9 @@ from wharf.llm.words import chunks, mix
 SAMPLES = 2
 MODEL = "piece_bpe_32k.model"
 
-_NEVER = 1e-12  # branches that are less likely than this are never taken
+_PER_CODE = 5.0  # about minus the log probability of a code point; keeps weights near 1
+_NEVER = 1e-12  # regions that are less likely than this are never opened
+_NEVER_LOG = float(np.log(_NEVER))
 _SPACE = 0x2581  # stands for a space in pieces
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _RESULT = "doc_id bigint, sample int, pieces array<int>, log_prob double, log_inclusion double"
@@ -40,12 +42,15 @@ _RESULT = "doc_id bigint, sample int, pieces array<int>, log_prob double, log_in
 class Vocabulary:
     """Pieces as a tree of code points.
 
-    branches: sorted parent node << 21 | code point; children: the node each leads to. piece
+    first: the node that each code point leads to from the root, else 0. known: by hash,
+    whether a branch exists. branches: sorted parent node << 21 | code point; children: the node each leads to. piece
     and log_prob: what ends at a node, else -1. byte_pieces: piece of each byte. joined: by
     hash, whether two code points stand side by side in a piece. other: log probability of a
     code point that only bytes can write.
     """
 
+    first: np.ndarray
+    known: np.ndarray
     branches: np.ndarray
     children: np.ndarray
     piece: np.ndarray
@@ -56,6 +61,10 @@ class Vocabulary:
     longest: int
 
 
+def _slot(branch: np.ndarray) -> np.ndarray:
+    return (branch.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(np.uint32) * np.uint32(0x9E3779B1) ^ b.astype(np.uint32) * np.uint32(0x85EBCA6B)) >> np.uint32(12)
 
@@ -90,55 +99,68 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         piece[node], log_prob[node] = i, value
         joined[_pair(np.array(codes[:-1], np.uint32), np.array(codes[1:], np.uint32))] = True
     branches = np.array(sorted(nodes))
+    roots = branches[branches < 1 << 21]
+    first = np.zeros(int(roots.max()) + 2, np.int64)
+    first[roots] = [nodes[k] for k in roots.tolist()]
+    known = np.zeros(1 << 20, bool)
+    known[_slot(branches)] = True
     return Vocabulary(
-        branches, np.array([nodes[k] for k in branches.tolist()]), np.array(piece, np.int32), np.array(log_prob), np.array(byte_pieces, np.int32),
+        first, known, branches, np.array([nodes[k] for k in branches.tolist()]), np.array(piece, np.int32), np.array(log_prob), np.array(byte_pieces, np.int32),
         joined, float(score.min() - 10), max(len(model.id_to_piece(i)) for i in ids),
     )
 
 
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """A stable order of numbers from 0 on; small ones are sorted by their digits, which is quicker."""
+    return np.argsort(numbers.astype(np.uint16) if len(numbers) and numbers.max() < 1 << 16 else numbers, kind="stable")
+
+
 class Lattice:
     """All segmentations of some stretches of code points.
 
     A node is a place before a code point; its edge k is the piece of the next k + 1 code
-    points. chance: cumulative probability of a node's edges in a random segmentation. total:
-    log probability of all segmentations from a node on.
+    points. chance: cumulative probability of a node's edges in a random segmentation.
     """
 
     def __init__(self, codes: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary):
         """ends: for each code point, where its stretch ends."""
         n = len(codes)
-        log_prob = np.full((n, vocabulary.longest), -np.inf, np.float32)
-        self.piece = np.full((n, vocabulary.longest), -1, np.int32)
-        active, node = np.arange(n), np.zeros(n, np.int64)
-        for k in range(vocabulary.longest):
-            key = node << 21 | codes[active + k]
-            found = np.minimum(np.searchsorted(vocabulary.branches, key), len(vocabulary.branches) - 1)
-            hit = vocabulary.branches[found] == key
-            active, node = active[hit], vocabulary.children[found[hit]]
-            self.piece[active, k], log_prob[active, k] = vocabulary.piece[node], vocabulary.log_prob[node]
-            inside = active + k + 1 < ends[active]
+        node = vocabulary.first[np.minimum(codes, len(vocabulary.first) - 1)]
+        active = np.flatnonzero(node)
+        node, found = node[active], []
+        while len(active):
+            found.append((active, node))
+            inside = active + len(found) < ends[active]
             active, node = active[inside], node[inside]
-        log_prob[self.piece[:, 0] < 0, 0] = vocabulary.other
-        # From the ends of the stretches to their starts, all stretches at a time.
+            key = node << 21 | codes[active + len(found)]
+            likely = vocabulary.known[_slot(key)]
+            active, key = active[likely], key[likely]
+            at = np.minimum(np.searchsorted(vocabulary.branches, key), len(vocabulary.branches) - 1)
+            hit = vocabulary.branches[at] == key
+            active, node = active[hit], vocabulary.children[at[hit]]
+        self.width = max(1, len(found))
+        weight = np.zeros((n, self.width))
+        self.piece = np.full((n, self.width), -1, np.int32)
+        for k, (active, node) in enumerate(found):
+            self.piece[active, k], weight[active, k] = vocabulary.piece[node], np.exp(vocabulary.log_prob[node] + _PER_CODE * (k + 1))
+        weight[self.piece[:, 0] < 0, 0] = np.exp(vocabulary.other + _PER_CODE)
+        # Weights of all ways to the end, from the ends of the stretches to their starts, all stretches at a time.
         left = ends - np.arange(n)
-        order = np.argsort(left, kind="stable")
+        order = _order(left)
         edges = np.append(np.searchsorted(left[order], np.arange(1, (left.max() if n else 0) + 1)), n)
-        self.total = np.zeros(n + 1 + vocabulary.longest)
-        self.chance = np.empty((n, vocabulary.longest))
+        total = np.zeros(n + 1 + self.width)
+        self.chance = np.ones((n, self.width))
         for distance, (a, b) in enumerate(zip(edges[:-1], edges[1:]), 1):
             at = order[a:b]
-            width = min(distance, vocabulary.longest)
-            after = self.total[at[:, None] + np.arange(1, width + 1)]
+            width = min(distance, self.width)
+            after = total[at[:, None] + np.arange(1, width + 1)]
             if distance <= width:
-                after[:, distance - 1] = 0  # the stretch ends here, whatever stands behind it
-            value = log_prob[at, :width] + after
-            top = value.max(axis=1)
-            share = np.exp(value - top[:, None])
-            whole = share.sum(axis=1)
-            self.total[at] = top + np.log(whole)
-            self.chance[at, :width] = np.cumsum(share / whole[:, None], axis=1)
-            self.chance[at, width:] = 1
-        self.log_prob = log_prob
+                after[:, distance - 1] = 1  # the stretch ends here, whatever stands behind it
+            so_far = np.cumsum(weight[at, :width] * after, axis=1)
+            total[at] = so_far[:, -1]
+            self.chance[at, :width] = so_far / so_far[:, -1:]
+            if distance % 32 == 0 and distance > self.width:  # only ratios count, so keep them in range
+                total[at[:, None] + np.arange(self.width)] /= total[at][:, None]
 
     def odds(self, node: np.ndarray) -> np.ndarray:
         """Probability of each edge of some nodes."""
@@ -146,7 +168,7 @@ class Lattice:
 
     def share(self, node: np.ndarray, edge: np.ndarray) -> np.ndarray:
         """Probability of one edge of each node."""
-        at = node * self.chance.shape[1] + edge
+        at = node * self.width + edge
         flat = self.chance.ravel()
         return flat[at] - np.where(edge > 0, flat[at - 1], 0)
 
@@ -181,8 +203,10 @@ def _distinct(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     """Index of one stretch of each kind, and the kind of every stretch."""
     sizes = np.diff(np.append(starts, len(codes)))
     place = (np.arange(len(codes)) - np.repeat(starts, sizes)).astype(np.uint64)
-    values = mix((codes.astype(np.uint64) + np.uint64(1)) * _GOLD + place)
-    sums = [np.add.reduceat(values, starts), np.add.reduceat(mix(values), starts)]
+    values = (codes.astype(np.uint64) + np.uint64(1)) * _GOLD
+    values = (values ^ values >> np.uint64(29)) * (place * np.uint64(2) + np.uint64(1))
+    values ^= values >> np.uint64(32)
+    sums = [np.add.reduceat(values, starts), np.add.reduceat(values * values, starts)]
     _, one, kind = np.unique(sums[0], return_index=True, return_inverse=True)
     if (sums[1][one][kind] != sums[1]).any():  # two kinds share a hash
         return np.arange(len(starts)), np.arange(len(starts))
@@ -205,26 +229,22 @@ class _Paths:
 
 def _walk(lattice: Lattice, node: np.ndarray, end: np.ndarray, unit: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Draw edges from a node to the end of each stretch: nodes, edges and stretches in order."""
-    nodes, edges, units = [], [], []
-    at = np.arange(len(node))
+    steps, at, count = [], np.arange(len(node)), np.zeros(len(node), np.int64)
+    node = node.copy()
     while len(at):
-        u = _uniform(seeds[at], end[at] - node[at])
-        edge = np.minimum((lattice.chance[node[at]] < u[:, None]).sum(axis=1), lattice.chance.shape[1] - 1)
-        edge = np.minimum(edge, end[at] - node[at] - 1)
-        nodes.append(node[at])
-        edges.append(edge)
-        units.append(unit[at])
-        node = node.copy()
-        node[at] += edge + 1
-        at = at[node[at] < end[at]]
-    if not nodes:
-        return (np.zeros(0, np.int64),) * 3
-    return _in_order(*(np.concatenate(x) for x in (nodes, edges, units)))
-
-
-def _in_order(nodes: np.ndarray, edges: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.argsort(units << 32 | nodes, kind="stable")  # quick, as few sorted runs are merged
-    return nodes[order], edges[order], units[order]
+        here = node[at]
+        u = _uniform(seeds[at], end[at] - here)
+        edge = np.minimum((lattice.chance[here] >= u[:, None]).argmax(axis=1), end[at] - here - 1)
+        steps.append((at, here, edge))
+        count[at] += 1
+        here = here + edge + 1
+        node[at] = here
+        at = at[here < end[at]]
+    first = np.cumsum(count) - count
+    nodes, edges = np.empty(int(count.sum()), np.int64), np.empty(int(count.sum()), np.int64)
+    for i, (at, here, edge) in enumerate(steps):
+        nodes[first[at] + i], edges[first[at] + i] = here, edge
+    return nodes, edges, np.repeat(unit, count)
 
 
 def sample_texts(text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: int, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -259,11 +279,12 @@ def sample_texts(text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: in
         log = np.log(np.maximum(share, 1e-30))
         total = np.append(0, np.cumsum(log))
         before = total[:-1] - total[at][of]
-        rest = np.where((share < 1 - _NEVER) & (np.arange(len(nodes)) - at[of] > branch[of]), 1 - share, 0)
-        with np.errstate(divide="ignore"):
-            mass = before + np.log(rest)
-        seeds = _seeded(key, seed, drawn, 1)[text_of] + inner.astype(np.uint64) - begin.astype(np.uint64)
-        value = _largest_below(bound[of], mass, _uniform(seeds[units] + nodes.astype(np.uint64), 0))
+        value = np.full(len(nodes), -np.inf)
+        open_ = np.flatnonzero((before > _NEVER_LOG) & (share < 1 - _NEVER))
+        open_ = open_[open_ - at[of[open_]] > branch[of[open_]]]
+        mass = before[open_] + np.log(1 - share[open_])
+        place = (inner[units[open_]] + nodes[open_] - begin[units[open_]]).astype(np.uint64)
+        value[open_] = _largest_below(bound[of[open_]], mass, _uniform(_seeded(key, seed, drawn, 1)[of[open_]], place))
         return _Paths(nodes, edges, units, of, before, 1 << edges, value, log)
 
     filled = np.flatnonzero(np.diff(first) > 0)
@@ -296,7 +317,7 @@ def sample_texts(text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: in
             heads[-1] = (p.node[heads[-1]], p.edge[heads[-1]], p.unit[heads[-1]])
             # Another edge where the new path leaves the old one.
             at = place[own]
-            odds = np.where(p.used[at, None] >> np.arange(lattice.chance.shape[1]) & 1, 0, lattice.odds(p.node[at]))
+            odds = np.where(p.used[at, None] >> np.arange(lattice.width) & 1, 0, lattice.odds(p.node[at]))
             whole = np.cumsum(odds, axis=1)
             u = _uniform(key[own], seed, drawn, 3) * whole[:, -1]
             edge = (whole <= u[:, None]).sum(axis=1)
@@ -315,7 +336,9 @@ def sample_texts(text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: in
         open_ = rest_node < end[rest_unit]
         rest_node, rest_unit = rest_node[open_], rest_unit[open_]
         tail = _walk(lattice, rest_node, end[rest_unit], rest_unit, _seeded(_seeded(key, seed, drawn, 5)[text_of[rest_unit]], inner[rest_unit]))
-        nodes, edges, units = _in_order(*(np.concatenate(x) for x in zip(heads, turns, tail)))
+        nodes, edges, units = (np.concatenate(x) for x in zip(heads, turns, tail))
+        order = _order(text_of[units])  # a text's beginning, turn and rest already follow each other
+        nodes, edges, units = nodes[order], edges[order], units[order]
         count = np.bincount(text_of[heads[2]], minlength=len(texts)) if len(heads[2]) else np.zeros(len(texts), np.int64)
         paths.append(finish(nodes, edges, units, best, count, drawn))
         chosen.append(live)
