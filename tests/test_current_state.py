@@ -8,13 +8,13 @@ import random
 import pytest
 
 from wharf.operators.current_state import (
-    _versions,
     superseded_on_arrival,
     init_current_table,
     latest_version,
     merge_batches,
     read_current,
 )
+from wharf.operators.versions import committed_versions as _versions, expire_versions
 
 SCHEMA = "k bigint, rev int, val string, batch bigint"
 
@@ -135,3 +135,31 @@ def test_superseded_on_arrival_matches_brute_force(spark):
         (k, r, b, any(k2 == k and b2 < b and r2 > r for k2, r2, _, b2 in rows)) for k, r, _, b in rows
     )
     assert got == want
+
+
+def test_rows_without_a_batch_id_are_merged_once(spark, workdir):
+    table = os.path.join(workdir, "state")
+    init_current_table(spark, table, spark.createDataFrame([(1, 1, "a", 1)], SCHEMA), "k", "rev", ["batch"], "batch")
+    later = spark.createDataFrame([(1, 2, "b", None), (2, 1, "c", None), (3, 1, "d", 5)], SCHEMA)
+    for _ in range(2):
+        out = merge_batches(spark, table, later, "k", "rev", "batch", drop=["batch"])
+        assert as_map(out) == {1: (2, "b"), 2: (1, "c"), 3: (1, "d")}
+    assert len(_versions(spark, table)) == 2
+
+
+def test_an_equal_version_of_an_earlier_batch_wins_even_if_merged_later(spark, workdir):
+    table = os.path.join(workdir, "state")
+    init_current_table(spark, table, spark.createDataFrame([(1, 3, "late", 9)], SCHEMA), "k", "rev", ["batch"], "batch")
+    out = merge_batches(spark, table, spark.createDataFrame([(1, 3, "early", 4)], SCHEMA), "k", "rev", "batch", drop=["batch"])
+    assert as_map(out) == {1: (3, "early")}
+
+
+def test_expiry_keeps_what_newer_versions_point_at(spark, workdir):
+    table = os.path.join(workdir, "state")
+    init_current_table(spark, table, spark.createDataFrame([(k, 1, "a", 1) for k in range(30)], SCHEMA), "k", "rev", ["batch"], "batch", bucket_width=10)
+    for b in range(2, 6):
+        merge_batches(spark, table, spark.createDataFrame([(5, b, f"b{b}", b)], SCHEMA), "k", "rev", "batch", drop=["batch"])
+    before = as_map(read_current(spark, table))
+    assert len(expire_versions(spark, table, keep=1)) == 4
+    assert as_map(read_current(spark, table)) == before and before[5] == (5, "b5")
+    assert expire_versions(spark, table, keep=1) == []

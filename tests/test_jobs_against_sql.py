@@ -19,13 +19,27 @@ from wharf.plans import (
     query_jobs,
     relocation,
     restore_jobs,
+    sales_marts,
     sales_reports,
     staging,
     storage_reports,
 )
 from wharf.streaming import log_ingest, rolling_retention
 
+
+
+def restored_order_count(spark, snapshot_dir):
+    """The smoke check counts a table that a restore left."""
+    restore_jobs.ensure_restored(spark, snapshot_dir, ["order_headers"])
+    return restore_jobs.order_count(spark)
+
+
 JOBS = [
+    (orders.order_history, orders.ORDER_HISTORY_SQL),
+    (sales_marts.build_sales_star, sales_marts.SALES_FACTS_SQL),
+    (sales_marts.customer_rfm, sales_marts.CUSTOMER_RFM_SQL),
+    (sales_marts.products_bought_together, sales_marts.PRODUCTS_TOGETHER_SQL),
+    (orders.merge_later_extracts, orders.MERGED_ORDERS_SQL),
     (restore_jobs.restore_orders_to, restore_jobs.RESTORED_ORDERS_SQL),
     (restore_jobs.restore_selected, restore_jobs.SELECTED_TABLE_COUNTS_SQL),
     (restore_jobs.restore_and_verify, restore_jobs.RESTORE_CHECK_SQL),
@@ -36,7 +50,7 @@ JOBS = [
     (query_jobs.first_orders_by_key, query_jobs.FIRST_ORDERS_BY_KEY_SQL),
     (query_jobs.shipped_order_count, query_jobs.SHIPPED_ORDER_COUNT_SQL),
     (query_jobs.territory_groups, query_jobs.TERRITORIES_PER_GROUP_SQL),
-    (query_jobs.order_count_check, query_jobs.ORDER_COUNT_SQL),
+    (restored_order_count, query_jobs.ORDER_COUNT_SQL),
     (query_jobs.exported_order_count, query_jobs.ORDER_COUNT_TEXT_SQL),
     (orders.current_order_headers, orders.CURRENT_ORDER_HEADERS_SQL),
     (orders.late_extract_report, orders.LATE_EXTRACTS_SQL),

@@ -59,7 +59,7 @@ def test_restore_lands_in_a_fresh_load_folder_and_round_trips(spark, snapshot, w
     assert rows["orders"]["row_count"] == 5 and rows["regions"]["row_count"] == 2
     for r in rows.values():
         assert r["location"].startswith("file:" + root)
-    load_dirs = os.listdir(root)
+    load_dirs = [d for d in os.listdir(root) if d[0] not in "_."]  # others are bookkeeping
     assert len(load_dirs) == 1
     assert sorted(os.listdir(os.path.join(root, load_dirs[0]))) == ["orders", "regions"]
     restored = spark.table("default.orders")

@@ -58,7 +58,7 @@ def test_rolling_table_keeps_one_day_of_the_newest_event(spark, workdir):
 
 
 def test_rolling_table_rewrites_only_the_hours_it_touches(spark, workdir):
-    from wharf.streaming.rolling_retention import _versions
+    from wharf.operators.versions import committed_versions as _versions
 
     inbox, table, ckpt = (os.path.join(workdir, d) for d in ("inbox", "table", "ckpt"))
     drop_file(spark, batch(range(1, 11), [0, 1, 2, 3, 4, 5, 6, 7, 8, None]), inbox, "a")
@@ -82,14 +82,15 @@ def test_rolling_table_rewrites_only_the_hours_it_touches(spark, workdir):
 
 
 def test_replayed_micro_batch_and_unfinished_version_change_nothing(spark, workdir):
-    from wharf.streaming.rolling_retention import _merge_batch, _versions
+    from wharf.operators.versions import committed_versions as _versions
+    from wharf.streaming.rolling_retention import _merge_batch
 
     table = os.path.join(workdir, "table")
     rows = spark.createDataFrame(batch([1, 2, 2, 3], [0, 1, 1, None]), SCHEMA)
     _merge_batch(rows, 0, "entry_id", "ts", timedelta(days=1), table)
     before = sorted(tuple(r) for r in read_retained(spark, table).collect())
     # a crash after the data but before the manifest leaves a version folder without one
-    os.makedirs(os.path.join(table, "batch=000000000001-crashed", "data"))
+    os.makedirs(os.path.join(table, "v000000000001-crashed", "data"))
     assert len(_versions(spark, table)) == 1
     # the replay of batch 0 after a restart is skipped
     _merge_batch(rows, 0, "entry_id", "ts", timedelta(days=1), table)
@@ -100,3 +101,29 @@ def test_replayed_micro_batch_and_unfinished_version_change_nothing(spark, workd
     after = sorted(r[0] for r in read_retained(spark, table).collect())
     assert after == [1, 2, 3, 4]
     assert sorted(r[0] for r in before) == [1, 2, 3]
+
+
+def test_a_new_checkpoint_loses_no_records(spark, workdir):
+    inbox, table = os.path.join(workdir, "inbox"), os.path.join(workdir, "table")
+    for name, ids in (("a", [1, 2]), ("b", [3]), ("c", [4])):
+        drop_file(spark, batch(ids, [1] * len(ids)), inbox, name)
+        stream = spark.readStream.schema(SCHEMA).parquet(inbox)
+        maintain_recent(stream, "entry_id", "ts", timedelta(days=1), table, os.path.join(workdir, f"ckpt-{name}")).awaitTermination()
+    assert sorted(r[0] for r in read_retained(spark, table).collect()) == [1, 2, 3, 4]
+
+
+def test_ingest_leaves_the_session_state_store_alone(spark, workdir):
+    from wharf.streaming.log_ingest import MEMORY_STATE_PROVIDER, STATE_PROVIDER_KEY
+
+    inbox = os.path.join(workdir, "inbox")
+    drop_file(spark, batch([1], [0]), inbox, "a")
+    ingest_unique(spark.readStream.schema(SCHEMA).parquet(inbox), "entry_id", os.path.join(workdir, "t"), os.path.join(workdir, "c")).awaitTermination()
+    assert spark.conf.get(STATE_PROVIDER_KEY, MEMORY_STATE_PROVIDER) == MEMORY_STATE_PROVIDER
+
+
+def test_small_batches_give_the_same_table(spark, data_root):
+    from tests.multiset import sql_difference
+    from wharf.streaming.rolling_retention import RECENT_JOURNAL_STREAM_SQL, recent_journal_stream
+
+    path = f"{data_root}/sf0.001"
+    assert sql_difference(recent_journal_stream(spark, path, max_batch=1), RECENT_JOURNAL_STREAM_SQL, path) is None

@@ -6,17 +6,31 @@ unregistering a table never deletes its files.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
+_PART = re.compile(r"\s*(?:`((?:[^`]|``)+)`|([^`.]+?))\s*(?:\.|$)")
+
+
 def split_name(name: str) -> list[str]:
-    parts = [p.strip().strip("`") for p in name.split(".")]
-    if not all(parts):
-        raise ValueError(f"bad table name: {name!r}")
-    return [p.lower() for p in parts]
+    """The lower-case parts of a name; a part in backticks may hold dots."""
+    parts, at = [], 0
+    while at < len(name) or not parts:
+        match = _PART.match(name, at)
+        if match is None or (match.end() == len(name) and name[-1] == "."):
+            raise ValueError(f"bad table name: {name!r}")
+        parts.append((match[1] or match[2]).replace("``", "`").lower())
+        at = match.end()
+    return parts
+
+
+def one_part(name: str) -> str:
+    """A name to use as a single part, whatever it holds."""
+    return name if re.fullmatch(r"\w+", name) else f"`{name.replace('`', '``')}`"
 
 
 def normalize_name(name: str, namespace: str | None = None) -> str:
@@ -24,7 +38,7 @@ def normalize_name(name: str, namespace: str | None = None) -> str:
     parts = split_name(name)
     if len(parts) == 1 and namespace:
         parts = split_name(namespace) + parts
-    return ".".join(parts)
+    return ".".join(one_part(p) for p in parts)
 
 
 def quote(name: str) -> str:
@@ -73,7 +87,7 @@ def table_info(spark: SparkSession, name: str) -> TableInfo:
 def ensure_namespace(spark: SparkSession, name: str) -> None:
     parts = split_name(name)
     if len(parts) > 1:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote('.'.join(parts[:-1]))}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(one_part(p) for p in parts[:-1])}")
 
 
 def ddl(spark: SparkSession, schema: StructType) -> str:
@@ -88,6 +102,7 @@ def create_external_table(
     location: str,
     schema: StructType | None = None,
     partition_columns: tuple[str, ...] = (),
+    properties: dict[str, str] | None = None,
 ) -> None:
     """Register a Parquet table over existing files; partitions are discovered at once."""
     if schema is None and partition_columns:
@@ -98,8 +113,10 @@ def create_external_table(
         if partition_columns
         else ""
     )
+    facts = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in (properties or {}).items())
     spark.sql(
         f"CREATE TABLE {quote(name)} {cols}USING parquet {parts}LOCATION {sql_string(location)}"
+        + (f" TBLPROPERTIES ({facts})" if facts else "")
     )
     if partition_columns:
         spark.catalog.recoverPartitions(normalize_name(name))
@@ -111,19 +128,3 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
     if info.table_type != "EXTERNAL":
         raise ValueError(f"{info.name} is a {info.table_type or 'non-external'} table; refusing to drop it")
     spark.sql(f"DROP TABLE {quote(info.name)}")
-
-
-def external_locations(spark: SparkSession) -> dict[str, str]:
-    """Qualified name to location of every external table, one catalog call per namespace."""
-    out = {}
-    for db in spark.catalog.listDatabases():
-        rows = spark.sql(f"SHOW TABLE EXTENDED IN {quote(db.name)} LIKE '*'").collect()
-        for r in rows:
-            if r["isTemporary"]:
-                continue
-            facts = dict(
-                line.split(": ", 1) for line in r["information"].splitlines() if ": " in line
-            )
-            if facts.get("Type", "").upper() == "EXTERNAL" and facts.get("Location"):
-                out[normalize_name(f"{db.name}.{r['tableName']}")] = facts["Location"]
-    return out

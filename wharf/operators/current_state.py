@@ -4,8 +4,9 @@ The current state of a key is its row with the highest version. Rows that share
 key and version should agree on every kept column; when they do not, the row of
 the earliest batch wins, which is also what merging batches one by one gives (a
 later batch never replaces an equal version). It is computed as
-``max(struct(version, -batch, columns...))`` per key: one shuffle on the key, with
-a partial aggregate in every task first, and no window sort over the whole input.
+``max(struct(version, -batch, columns...))`` per key: one shuffle on the key, before which
+every task reduces its own rows to one per key. Rows are sorted by key in each task, as
+Spark aggregates structs by sorting.
 
 A current-state table is a folder of versions. Each version's manifest maps key
 ranges (buckets of ``bucket_width`` consecutive keys) to the folder holding their
@@ -18,18 +19,13 @@ is one bucket and every merge rewrites it.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wharf import paths
-from wharf.session import new_load_id
+from wharf.operators.versions import BUCKET, commit_version, newest_version, read_version
 
-MERGE_LOG = "_MERGED.json"
 WHOLE = "all"
 """Manifest name of the single bucket of a table without ``bucket_width``."""
 NULL_KEYS = "none"
@@ -37,7 +33,7 @@ NULL_KEYS = "none"
 
 
 _FIRST = 2**63 - 1
-"""Tie rank of rows already in a current-state table: they win over any new batch."""
+"""Rank of rows of an unknown batch: every known one wins a tie."""
 
 
 def latest_version(
@@ -46,16 +42,12 @@ def latest_version(
     version: str,
     drop: Sequence[str] = (),
     first_by: str | None = None,
-    bucket: F.Column | None = None,
 ) -> DataFrame:
     """One row per ``key``: its highest ``version``; ``drop`` columns are left out.
 
     Among rows of equal version the one with the smallest ``first_by`` wins (a
     null ``first_by`` loses). Without ``first_by``, or with a ``_tie`` column
-    already ranking them (greater wins), that column decides. With ``bucket`` (a
-    column that is a function of the key) the rows are shuffled once by bucket
-    and grouped there, so every bucket of the result sits in one partition, and
-    ``_bucket`` is added as the last column.
+    already ranking them (greater wins), that column decides.
     """
     keep = [c for c in df.columns if c not in set(drop) and c != "_tie"]
     rest = [c for c in keep if c not in (key, version)]
@@ -70,11 +62,7 @@ def latest_version(
     ).alias("_best")
     cols = {key: F.col(key), version: F.col("_best._v")}
     cols.update({c: F.col(f"_best.`{c}`") for c in rest})
-    if bucket is None:
-        return df.groupBy(key).agg(best).select(*[cols[c].alias(c) for c in keep])
-    clustered = df.withColumn("_bucket", bucket).repartition("_bucket")
-    out = clustered.groupBy("_bucket", key).agg(best)
-    return out.select(*[cols[c].alias(c) for c in keep], "_bucket")
+    return df.groupBy(key).agg(best).select(*[cols[c].alias(c) for c in keep])
 
 
 def superseded_on_arrival(df: DataFrame, key: str, version: str, batch_column: str) -> F.Column:
@@ -94,36 +82,20 @@ def superseded_on_arrival(df: DataFrame, key: str, version: str, batch_column: s
     return F.coalesce(seen > F.col(f"`{version}`"), F.lit(False))
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[tuple[str, dict]]:
-    """Committed versions (path, manifest) in commit order."""
-    out = []
-    for e in paths.list_dir(spark, table_dir):
-        if e.is_dir and e.name.startswith("v"):
-            log = paths.read_json(spark, paths.join(e.path, MERGE_LOG))
-            if log is not None:
-                out.append((e.path, log))
-    return sorted(out, key=lambda x: x[1]["sequence"])
+#: Column of a stored row that names the batch it came from.
+_BATCH = "_from_batch"
 
 
-def current_version(spark: SparkSession, table_dir: str) -> tuple[str, dict] | None:
-    versions = _versions(spark, table_dir)
-    return versions[-1] if versions else None
-
-
-def _read_buckets(spark: SparkSession, log: dict, names=None) -> DataFrame:
-    schema = StructType.fromJson(json.loads(log["schema"]))
-    folders = [p for b, p in sorted(log["buckets"].items()) if names is None or b in names]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+def _rows(stored: DataFrame) -> DataFrame:
+    return stored.drop(_BATCH)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged table: every bucket of its latest committed version."""
-    cur = current_version(spark, table_dir)
+    cur = newest_version(spark, table_dir)
     if cur is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return _read_buckets(spark, cur[1])
+    return _rows(read_version(spark, cur[1]))
 
 
 def _bucket_of(key: str, width: int | None) -> F.Column:
@@ -133,46 +105,17 @@ def _bucket_of(key: str, width: int | None) -> F.Column:
     return F.coalesce(number, F.lit(NULL_KEYS))
 
 
-def _bucketed_state(df, key, version, drop, first_by, width) -> DataFrame:
-    """The current state with its ``_bucket``; a table of one bucket keeps the shuffle by key."""
-    if width is None:
-        return latest_version(df, key, version, drop, first_by).withColumn("_bucket", F.lit(WHOLE))
-    return latest_version(df, key, version, drop, first_by, _bucket_of(key, width))
+def _stored(rows: DataFrame, drop: Sequence[str], batch_column: str | None) -> DataFrame:
+    """Rows as they are stored: without dropped columns, with their batch."""
+    batch = F.col(f"`{batch_column}`").cast("long") if batch_column else F.lit(None).cast("long")
+    return rows.select(*[F.col(f"`{c}`") for c in rows.columns if c not in set(drop)], batch.alias(_BATCH))
 
 
-def _commit(
-    spark: SparkSession,
-    table_dir: str,
-    state: DataFrame,
-    key: str,
-    sequence: int,
-    merged_batches: list,
-    width: int | None,
-    previous: dict | None,
-) -> str:
-    """Write the rows of the touched buckets (``state`` carries ``_bucket``), then the manifest.
-
-    The manifest is written last; a version without one is ignored, so a commit
-    that stops half-way leaves the previous version current.
-    """
-    target = paths.join(table_dir, f"v{sequence:06d}-{new_load_id()}")
-    data = paths.join(target, "data")
-    state.write.mode("errorifexists").partitionBy("_bucket").parquet(data)
-    buckets = dict(previous["buckets"]) if previous else {}
-    if paths.exists(spark, data):
-        for e in paths.list_dir(spark, data):
-            if e.is_dir and e.name.startswith("_bucket="):
-                buckets[unquote(e.name[len("_bucket="):])] = paths.qualify(spark, e.path)
-    manifest = {
-        "sequence": sequence,
-        "merged_batches": merged_batches,
-        "bucket_width": width,
-        "key": key,
-        "schema": state.drop("_bucket").schema.json(),
-        "buckets": buckets,
-    }
-    paths.write_json(spark, paths.join(target, MERGE_LOG), manifest)
-    return paths.qualify(spark, target)
+def _state(stored: DataFrame, key: str, version: str, width: int | None) -> DataFrame:
+    """The winning row of every key with its bucket."""
+    tie = F.coalesce(-F.col(_BATCH), F.lit(-_FIRST))
+    best = latest_version(stored.withColumn("_tie", tie), key, version)
+    return best.withColumn(BUCKET, _bucket_of(key, width))
 
 
 def init_current_table(
@@ -187,16 +130,18 @@ def init_current_table(
 ) -> str:
     """Write the initial current-state table (version 0); a no-op if one exists.
 
-    ``first_by`` breaks ties of equal version: the smallest value wins.
+    ``first_by``, the batch column, breaks ties of equal version: the smallest value wins.
     ``bucket_width`` (for a numeric key) sets the key range of one bucket, the
-    unit a later merge rewrites; choose it so the table has at most thousands of
-    buckets. Returns the version's folder.
+    unit a later merge rewrites; a fixed width makes the number of buckets grow with the
+    table. Returns the version's folder.
     """
-    cur = current_version(spark, table_dir)
-    if cur is not None:
-        return cur[0]
-    state = _bucketed_state(rows, key, version, drop, first_by, bucket_width)
-    return _commit(spark, table_dir, state, key, 0, [], bucket_width, None)
+    if newest_version(spark, table_dir) is None:
+        stored = _stored(rows, drop, first_by)
+        commit_version(
+            spark, table_dir, _state(stored, key, version, bucket_width), stored.schema, None,
+            merged_batches=[], bucket_width=bucket_width, key=key,
+        )
+    return newest_version(spark, table_dir)[0]
 
 
 def merge_batches(
@@ -211,9 +156,9 @@ def merge_batches(
 ) -> DataFrame:
     """Upsert batches of ``updates`` into the current-state table at ``table_dir``.
 
-    A batch is the set of rows with one ``batch_column`` value; batches are merged
-    in ascending order. A merged row replaces its key's row only when its version
-    is higher (within one commit, the earliest batch wins a tie); new keys are
+    A batch is the set of rows with one ``batch_column`` value (rows without one are a batch
+    of their own); batches are merged in ascending order. A merged row replaces its key's row
+    only when its version is higher, or equal and from an earlier batch; new keys are
     inserted; nothing is deleted. Each commit writes a new version whose manifest
     lists every batch merged so far, so a batch that was already merged is
     skipped (re-running it changes nothing) and a run that stops resumes at the
@@ -224,30 +169,26 @@ def merge_batches(
     ``batches_per_commit`` bounds the work of one commit; by default all pending
     batches are merged in one job. Returns the merged table.
     """
-    cur = current_version(spark, table_dir)
+    cur = newest_version(spark, table_dir)
     if cur is None:
         raise FileNotFoundError(f"initialise {table_dir} with init_current_table first")
     log = cur[1]
-    width = log.get("bucket_width")
+    width = log["bucket_width"]
     done = set(log["merged_batches"])
     batch_ids = [r[0] for r in updates.select(batch_column).distinct().orderBy(batch_column).collect()]
     pending = [b for b in batch_ids if b not in done]
     step = batches_per_commit or max(1, len(pending))
-    keep = [c for c in updates.columns if c not in set(drop)]
+    batch = F.col(f"`{batch_column}`")
     for i in range(0, len(pending), step):
         chunk = pending[i : i + step]
-        rows = updates.where(F.col(batch_column).isin(chunk)).select(
-            *[F.col(f"`{c}`") for c in keep],
-            F.coalesce(-F.col(f"`{batch_column}`").cast("long"), F.lit(-_FIRST)).alias("_tie"),
-        )
-        if width is None:
-            touched = None
-        else:
-            touched = {r[0] for r in rows.select(_bucket_of(key, width).alias("b")).distinct().collect()}
-        base = _read_buckets(spark, log, touched).select(*[F.col(f"`{c}`") for c in keep], F.lit(_FIRST).alias("_tie"))
-        new_state = _bucketed_state(base.unionByName(rows), key, version, (), None, width)
-        target = _commit(
-            spark, table_dir, new_state, key, log["sequence"] + 1, log["merged_batches"] + chunk, width, log
+        chosen = batch.isin([b for b in chunk if b is not None])
+        rows = _stored(updates.where(chosen | batch.isNull() if None in chunk else chosen), drop, batch_column)
+        touched = None
+        if width is not None:
+            touched = {r[0] for r in rows.select(_bucket_of(key, width)).distinct().collect()}
+        base = read_version(spark, log, touched).select(*rows.columns)
+        log = commit_version(
+            spark, table_dir, _state(base.unionByName(rows), key, version, width), rows.schema, log,
+            merged_batches=log["merged_batches"] + chunk, bucket_width=width, key=key,
         )
-        log = paths.read_json(spark, paths.join(target, MERGE_LOG))
-    return _read_buckets(spark, log)
+    return _rows(read_version(spark, log))

@@ -103,12 +103,12 @@ def copy_differences(
 
     ``snapshot, rel_path, source_bytes, copy_bytes, status`` with status ``missing``
     (source only), ``extra`` (copy only) or ``size``. A snapshot counts as copied
-    when the copy volume has any file of it. The set of copied snapshots is one
-    row per snapshot; the semi join lets adaptive execution broadcast it only when
+    when the copy volume has any file of it. Their names are taken from the listed rows of
+    that volume, one row per snapshot; the semi join lets adaptive execution broadcast it only when
     its measured size is small.
     """
     files = paired_files(inventory, source_volume, copy_volume)
-    copied = files.where(F.col("copy_bytes").isNotNull()).select("snapshot").distinct()
+    copied = inventory.where(F.col("volume") == copy_volume).select(path_segment(F.col("rel_path"), 0).alias("snapshot")).distinct()
     diffs = files.withColumn("status", _copy_status()).where(F.col("status").isNotNull())
     return diffs.join(copied, "snapshot", "left_semi").select(
         "snapshot", "rel_path", "source_bytes", "copy_bytes", "status"

@@ -7,15 +7,20 @@ metadata.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wharf import catalog, paths
 from wharf.functions.columns import retention_cutoff
-from wharf.operators.stage import SUCCESS, write_dataset
+from wharf.operators.copies import copy_stored, write_dataset
+from wharf.operators.stage import MAX_PARALLEL_WRITES
 
 ONE_DAY = timedelta(days=1)
 
@@ -24,79 +29,95 @@ class CopyCheckFailed(AssertionError):
     pass
 
 
+def _count(df: DataFrame, side: str) -> DataFrame:
+    return df.agg(F.lit(side).alias("side"), F.count(F.lit(1)).alias("n"))
+
+
+def _register_at(spark: SparkSession, info: catalog.TableInfo, schema: StructType, target: str) -> None:
+    """Point a partitioned table's name at a new place, with all its partitions and properties.
+
+    The new table is complete under another name before the names change places, and the old
+    one comes back if that fails.
+    """
+    base = catalog.split_name(info.name)
+    new, old = (".".join(catalog.one_part(p) for p in [*base[:-1], f"{base[-1]}_{side}_{uuid.uuid4().hex[:8]}"]) for side in ("new", "old"))
+    kept = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {catalog.quote(info.name)}").collect()}
+    catalog.create_external_table(spark, new, target, schema, info.partition_columns, kept)
+    spark.sql(f"ALTER TABLE {catalog.quote(info.name)} RENAME TO {catalog.quote(old)}")
+    try:
+        spark.sql(f"ALTER TABLE {catalog.quote(new)} RENAME TO {catalog.quote(info.name)}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {catalog.quote(old)} RENAME TO {catalog.quote(info.name)}")
+        raise
+    catalog.drop_external_table(spark, old)
+
+
 def relocate_table(spark: SparkSession, name: str, location: str) -> dict:
     """Move an external table's data to ``location`` and repoint the name.
 
     Does nothing when the table already reads ``location``. Otherwise the data is
     copied by a Spark job (partitioned tables keep their partition columns), the
     copy's row count is checked against the table's, and only then is the name
-    pointed at the copy. A partitioned table is registered again at the new place
-    with its partitions recovered, so every partition is visible at once. The old
-    files are kept. Managed tables, and locations equal to, inside or above the
-    current one, are refused. Returns ``table_name, action, row_count, location``.
+    pointed at the copy. A finished copy from an earlier, stopped run is used if the table
+    has not changed since; partial and outdated copies are set aside, and other data at the
+    location is refused. Table properties stay. The old files are kept. Managed tables, and
+    locations equal to, inside or above the current one, are refused. Returns
+    ``table_name, action, row_count, location``.
     """
     info = catalog.table_info(spark, name)
     if info.table_type != "EXTERNAL":
         raise ValueError(f"{info.name} is a {info.table_type or 'non-external'} table; only external tables are relocated")
     current = paths.qualify(spark, info.location)
     target = paths.qualify(spark, location)
+    table = spark.table(catalog.quote(info.name))
     if current == target:
-        count = spark.table(catalog.quote(info.name)).count()
-        return {"table_name": info.name, "action": "skipped", "row_count": count, "location": target}
-    if paths.overlaps(spark, current, target):
+        return {"table_name": info.name, "action": "skipped", "row_count": table.count(), "location": target}
+    if paths.first_overlap([current, target]):
         raise ValueError(f"new location {target} overlaps the current location {current}")
 
-    table = spark.table(catalog.quote(info.name))
-    schema = table.schema
-    if not (paths.exists(spark, paths.join(target, SUCCESS))):
-        if paths.exists(spark, target) and not paths.is_empty_dir(spark, target):
-            raise FileExistsError(f"{target} already holds files that are not a finished copy")
-        write_dataset(table, target, info.partition_columns)
-    copy = spark.read.schema(schema).parquet(target) if not info.partition_columns else spark.read.parquet(target)
-    counts = (
-        table.agg(F.lit("before").alias("side"), F.count(F.lit(1)).alias("n"))
-        .unionByName(copy.agg(F.lit("after").alias("side"), F.count(F.lit(1)).alias("n")))
-        .collect()
-    )
-    by_side = {r["side"]: r["n"] for r in counts}
-    if by_side["before"] != by_side["after"]:
+    copy_stored(table, current, target, info.partition_columns)
+    copy = spark.read.schema(table.schema).parquet(target)
+    counts = {r["side"]: r["n"] for r in _count(table, "before").unionByName(_count(copy, "after")).collect()}
+    if counts["before"] != counts["after"]:
         raise CopyCheckFailed(
-            f"{info.name}: copy at {target} has {by_side['after']} rows, table has {by_side['before']}; name not moved"
+            f"{info.name}: copy at {target} has {counts['after']} rows, table has {counts['before']}; name not moved"
         )
     if info.partition_columns:
-        spark.sql(f"DROP TABLE {catalog.quote(info.name)}")
-        catalog.create_external_table(spark, info.name, target, schema, info.partition_columns)
+        _register_at(spark, info, table.schema, target)
     else:
         spark.sql(f"ALTER TABLE {catalog.quote(info.name)} SET LOCATION {catalog.sql_string(target)}")
     spark.catalog.refreshTable(info.name)
-    return {"table_name": info.name, "action": "moved", "row_count": by_side["before"], "location": target}
+    return {"table_name": info.name, "action": "moved", "row_count": counts["before"], "location": target}
 
 
 def relocate_tables(spark: SparkSession, names, new_root: str) -> DataFrame:
     """Relocate each table to ``<new_root>/<table>``; ``table_name, action, row_count``.
 
-    Tables already there are skipped, so a rerun is a no-op. A failed check leaves
+    Tables anywhere under the new root are skipped, so a rerun is a no-op. Tables are copied
+    side by side. Two tables with the same last name are refused. A failed check leaves
     that table at its old place and raises after the others were handled.
     """
-    results, failures = [], []
-    for name in names:
-        qname = catalog.normalize_name(name)
-        info = catalog.table_info(spark, qname)
-        if paths.overlaps(spark, info.location, new_root) and not paths.is_under(spark, info.location, new_root):
-            raise ValueError(f"new root {new_root} overlaps the location of {qname}")
-    for name in names:
-        qname = catalog.normalize_name(name)
-        dest = paths.join(new_root, qname.split(".")[-1])
-        try:
-            results.append(relocate_table(spark, qname, dest))
-        except CopyCheckFailed as exc:
-            failures.append(str(exc))
+    infos = [catalog.table_info(spark, name) for name in names]
+    root = paths.qualify(spark, new_root)
+    there = {i.name for i in infos if paths.is_under(spark, i.location, new_root)}
+    todo = {i.name: paths.join(new_root, catalog.split_name(i.name)[-1]) for i in infos if i.name not in there}
+    for i in infos:
+        if i.name in todo and paths.first_overlap([paths.qualify(spark, i.location), root]):
+            raise ValueError(f"new root {new_root} overlaps the location of {i.name}")
+    taken = [*todo.values(), *(i.location for i in infos if i.name in there)]
+    if clash := paths.first_overlap([paths.qualify(spark, p) for p in taken]):
+        raise ValueError(f"two tables would share {clash[0]}")
+    results = {n: ("skipped", spark.table(catalog.quote(n)).count()) for n in there}
+    failures = []
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_WRITES) as pool:
+        for n, moved in [(n, pool.submit(relocate_table, spark, n, dest)) for n, dest in todo.items()]:
+            try:
+                results[n] = (moved.result()["action"], moved.result()["row_count"])
+            except CopyCheckFailed as exc:
+                failures.append(str(exc))
     if failures:
         raise CopyCheckFailed("; ".join(failures))
-    return spark.createDataFrame(
-        [(r["table_name"], r["action"], r["row_count"]) for r in results],
-        "table_name string, action string, row_count bigint",
-    )
+    return spark.createDataFrame([(i.name, *results[i.name]) for i in infos], "table_name string, action string, row_count bigint")
 
 
 def keep_condition(df: DataFrame, ts_col: str, as_of: datetime, max_age: timedelta) -> F.Column:
@@ -134,9 +155,7 @@ def vacuum_to(
     refused.
     """
     spark = df.sparkSession
-    for f in df.inputFiles():
-        if paths.overlaps(spark, f, destination):
-            raise ValueError(f"destination {destination} overlaps source file {f}")
+    paths.check_not_read(df, destination)
     write_dataset(retain_since(df, ts_col, as_of, max_age), destination)
     return spark.read.schema(df.schema).parquet(destination)
 
@@ -145,6 +164,19 @@ class BudgetExceeded(RuntimeError):
     pass
 
 
+@contextmanager
+def _few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Plan file listings by their number of files, as no content is read."""
+    own = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1p")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1g")
+        yield
+    finally:
+        for k, v in own.items():
+            spark.conf.set(k, v)
+
+
 def storage_footprint(
     spark: SparkSession, locations: Mapping[str, str], budget_bytes: int | None = None
 ) -> DataFrame:
@@ -179,7 +211,8 @@ def storage_footprint(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    rows = out.collect()
+    with _few_tasks(spark):
+        rows = out.collect()
     total = sum(r["total_bytes"] for r in rows)
     if budget_bytes is not None and total > budget_bytes:
         raise BudgetExceeded(f"stored size {total} bytes exceeds the budget of {budget_bytes} bytes")

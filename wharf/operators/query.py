@@ -67,9 +67,10 @@ def run_sql(
     """Run one statement or a list in order; return the last result.
 
     Named parameters are bound as values (``:name``), never pasted into the text.
-    Each statement receives only the parameters it names. The first failing
-    statement stops the run with a :class:`StatementError` naming its 1-based
-    position; later statements do not run.
+    Each statement receives only the parameters it names. Every statement of a list is run to
+    its end before the next one starts, the last one included, so that an error in its rows
+    is found too. The first failing statement stops the run with a :class:`StatementError`
+    naming its 1-based position; later statements do not run.
     """
     single = isinstance(statements, str)
     items = [statements] if single else list(statements)
@@ -80,8 +81,8 @@ def run_sql(
         used = {k: v for k, v in (args or {}).items() if f":{k}" in text}
         try:
             result = spark.sql(text, args=used or None)
-            if i < len(items):
-                result.take(0)
+            if not single:
+                result.write.format("noop").mode("overwrite").save()
         except Exception as exc:
             if single:
                 raise

@@ -15,38 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf import paths
-from wharf.session import new_load_id
+from wharf.operators.copies import is_committed, write_in_place_of
 
-SUCCESS = "_SUCCESS"
 MAX_PARALLEL_WRITES = 4
 
 
-def is_committed(spark: SparkSession, dataset_dir: str) -> bool:
-    return paths.exists(spark, paths.join(dataset_dir, SUCCESS))
-
-
-def check_no_overlap(spark: SparkSession, df: DataFrame, destination: str) -> None:
-    """Refuse a destination that holds, or lies inside, any file the DataFrame reads."""
-    for f in df.inputFiles():
-        if paths.overlaps(spark, f, destination):
-            raise ValueError(f"destination {destination} overlaps source file {f}")
-
-
-def set_aside(spark: SparkSession, dataset_dir: str, root: str, why: str) -> str:
-    """Move an existing dataset directory below ``root/_<why>/`` and return its new path."""
-    name = dataset_dir.rstrip("/").rsplit("/", 1)[-1]
-    target = paths.join(root, f"_{why}", f"{name}-{new_load_id()}")
-    paths.rename(spark, dataset_dir, target)
-    return target
-
-
-def write_dataset(df: DataFrame, destination: str, partition_by=()) -> None:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(destination)
-
-
 def stage_snapshot(
     sources: Mapping[str, DataFrame],
     snapshot_dir: str,
@@ -56,7 +29,7 @@ def stage_snapshot(
 
     ``action`` is ``staged`` when the dataset was written by this call and
     ``skipped`` when it was already committed. With ``refresh`` every dataset is
-    written again (the earlier copy is set aside, not deleted).
+    written again; the earlier copy is set aside, not deleted, once the new one is whole.
     """
     if not sources:
         raise ValueError("no sources")
@@ -64,16 +37,14 @@ def stage_snapshot(
     plan = []
     for name, df in sources.items():
         dest = paths.join(snapshot_dir, name)
-        check_no_overlap(spark, df, dest)
+        paths.check_not_read(df, dest)
         if is_committed(spark, dest) and not refresh:
             plan.append((name, dest, df, "skipped"))
-            continue
-        if paths.exists(spark, dest):
-            set_aside(spark, dest, snapshot_dir, "replaced" if is_committed(spark, dest) else "interrupted")
-        plan.append((name, dest, df, "staged"))
+        else:
+            plan.append((name, dest, df, "staged"))
     todo = [(dest, df) for _, dest, df, action in plan if action == "staged"]
     with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_WRITES, max(1, len(todo)))) as pool:
-        for fut in [pool.submit(write_dataset, df, dest) for dest, df in todo]:
+        for fut in [pool.submit(write_in_place_of, df, dest) for dest, df in todo]:
             fut.result()
     rows = [(name, action) for name, _, _, action in plan]
     return spark.createDataFrame(rows, "table_name string, action string")

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from wharf.functions.columns import comparable
 
@@ -71,7 +72,8 @@ def require_ok(report: DataFrame) -> list:
     rows = report.collect()
     bad = [r for r in rows if r["status"] != "ok"]
     if bad:
-        raise AssertionError("load check failed: " + ", ".join(f"{r['table_name']}={r['status']}" for r in bad))
+        facts = (f"{r['table_name']}: {r['status']}, expected {r['expected_rows']} rows, found {r['actual_rows']}" for r in rows)
+        raise AssertionError("load check failed: " + "; ".join(facts))
     return rows
 
 
@@ -181,6 +183,14 @@ def _null_mask(cols: list) -> list:
     return masks
 
 
+def _hashable(df: DataFrame) -> list:
+    """The columns of a table; nested ones as text, since hashes skip the nulls inside them."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    nested = (ArrayType, MapType, StructType)
+    cols = [(F.col(f"`{f.name}`"), isinstance(f.dataType, nested)) for f in df.schema.fields]
+    return [F.when(c.isNotNull(), F.to_json(F.struct(c.alias("v")), options)) if deep else c for c, deep in cols]
+
+
 def _row_hash(cols: list) -> F.Column:
     """A 64-bit hash of a whole row; the null mask keeps a null in one column apart from one in another."""
     return F.xxhash64(*_null_mask(cols), *cols)
@@ -202,7 +212,7 @@ def content_checksum(df: DataFrame, alias: str = "checksum") -> DataFrame:
     happen to coincide (about one chance in 2**64).
     """
     rows = comparable(df)
-    hashed = rows.select(_row_hash([F.col(f"`{c}`") for c in rows.columns]).alias("h"))
+    hashed = rows.select(_row_hash(_hashable(rows)).alias("h"))
     mask = F.lit((1 << CHUNK_BITS) - 1)
     sums = [
         F.coalesce(F.sum(F.shiftrightunsigned(hashed["h"], shift).bitwiseAND(mask)), F.lit(0))

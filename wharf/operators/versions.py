@@ -1,0 +1,91 @@
+"""Tables kept as a row of versions that share their unchanged parts.
+
+A version's manifest maps every bucket of rows to the folder that holds it. A new version
+writes only the buckets it changes and points at the old folders of the others. The manifest
+is written last, so a write that stops half-way leaves the version before current. Folder
+names carry the version's number, so the newest one is found from one listing and one manifest,
+however many versions there were.
+"""
+
+from __future__ import annotations
+
+import json
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wharf import paths
+from wharf.session import new_load_id
+
+MANIFEST = "_VERSION.json"
+BUCKET = "_bucket"
+"""Column that tells which bucket a row belongs to while a version is written."""
+
+
+def _folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Version folders, committed or not, oldest first."""
+    return [e.path for e in paths.list_dir(spark, table_dir) if e.is_dir and e.name.startswith("v")]
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[str, dict]]:
+    """Folder and manifest of every committed version, oldest first."""
+    found = [(p, paths.read_json(spark, paths.join(p, MANIFEST))) for p in _folders(spark, table_dir)]
+    return [(p, manifest) for p, manifest in found if manifest is not None]
+
+
+def newest_version(spark: SparkSession, table_dir: str) -> tuple[str, dict] | None:
+    """Folder and manifest of the newest committed version."""
+    for path in reversed(_folders(spark, table_dir)):
+        manifest = paths.read_json(spark, paths.join(path, MANIFEST))
+        if manifest is not None:
+            return path, manifest
+    return None
+
+
+def read_version(spark: SparkSession, manifest: dict, buckets=None) -> DataFrame:
+    """The rows of a version, of all buckets or the named ones."""
+    schema = StructType.fromJson(json.loads(manifest["schema"]))
+    folders = [p for b, p in sorted(manifest["buckets"].items()) if buckets is None or b in buckets]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def commit_version(spark: SparkSession, table_dir: str, rows: DataFrame | None, schema: StructType, previous: dict | None, keep=None, **facts) -> dict:
+    """Write a new version and return its manifest.
+
+    rows: all rows of the changed buckets, with the bucket in column ``_bucket``. Rows of one
+    bucket are brought together before they are written, but a large bucket is spread over
+    several tasks. keep: whether an unchanged bucket stays, by its name; facts: further
+    entries of the manifest.
+    """
+    sequence = previous["sequence"] + 1 if previous else 0
+    target = paths.join(table_dir, f"v{sequence:012d}-{new_load_id()}")
+    buckets = {b: p for b, p in (previous["buckets"] if previous else {}).items() if keep is None or keep(b)}
+    if rows is not None:
+        data = paths.join(target, "data")
+        rows.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(data)
+        for e in paths.list_dir(spark, data):
+            if e.is_dir and e.name.startswith(f"{BUCKET}="):
+                buckets[unquote(e.name.split("=", 1)[1])] = paths.qualify(spark, e.path)
+    manifest = {"sequence": sequence, "schema": schema.json(), "buckets": buckets, **facts}
+    paths.write_json(spark, paths.join(target, MANIFEST), manifest)
+    paths.made_here(spark, target)
+    return manifest
+
+
+def expire_versions(spark: SparkSession, table_dir: str, keep: int = 2) -> list[str]:
+    """Delete the data that only versions before the newest `keep` use; return the folders.
+
+    Only folders that this process wrote are deleted. Readers of an older version must have
+    finished. A version folder that a newer version still points into loses only its other
+    buckets.
+    """
+    versions = committed_versions(spark, table_dir)
+    used = {p for _, manifest in versions[-keep:] for p in manifest["buckets"].values()}
+    gone = []
+    for path, manifest in versions[:-keep]:
+        own = [p for p in manifest["buckets"].values() if paths.is_under(spark, p, path)]
+        if not any(p in used for p in own):
+            own = [path]
+        gone += [p for p in own if p not in used and paths.delete_made_here(spark, p)]
+    return gone

@@ -9,7 +9,9 @@ is always read and written by Spark jobs.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -40,14 +42,6 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(jpath).toString().rstrip("/") or "/"
 
 
-def overlaps(spark: SparkSession, a: str, b: str) -> bool:
-    """True when a and b are equal, or one lies inside the other."""
-    qa, qb = qualify(spark, a), qualify(spark, b)
-    if qa == qb:
-        return True
-    return qa.startswith(qb.rstrip("/") + "/") or qb.startswith(qa.rstrip("/") + "/")
-
-
 def is_under(spark: SparkSession, path: str, root: str) -> bool:
     """True when path equals root or lies below it."""
     qp, qr = qualify(spark, path), qualify(spark, root)
@@ -84,26 +78,26 @@ def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
     return sorted(out, key=lambda e: e.name)
 
 
-def list_files(spark: SparkSession, path: str) -> list[FileEntry]:
-    """Every file at or below a path, in one recursive listing call.
-
-    Uses ``FileSystem.listFiles(path, recursive=True)``, which object stores answer
-    with a flat, paged listing instead of one request per directory.
-    """
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of files at or below a path, and their bytes, in one call."""
     fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        out.append(FileEntry(p.toString(), p.getName(), False, int(st.getLen()), int(st.getModificationTime())))
-    return out
+    summary = fs.getContentSummary(jpath)
+    return int(summary.getFileCount()), int(summary.getLength())
 
 
-def is_empty_dir(spark: SparkSession, path: str) -> bool:
-    return is_dir(spark, path) and not list_dir(spark, path)
+def first_overlap(qualified: list[str]) -> tuple[str, str] | None:
+    """Two of the given qualified paths that are equal or lie inside each other."""
+    ordered = sorted(p.rstrip("/") + "/" for p in qualified)
+    return next(((a[:-1], b[:-1]) for a, b in zip(ordered, ordered[1:]) if b.startswith(a)), None)
+
+
+def check_not_read(df, destination: str) -> None:
+    """Refuse a destination that holds, or lies inside, any file the DataFrame reads."""
+    own = qualify(df.sparkSession, destination)
+    for f in df.inputFiles():
+        name = re.sub(r"^file:/+", "file:/", unquote(f))
+        if name == own or name.startswith(own + "/") or own.startswith(name + "/"):
+            raise ValueError(f"destination {destination} overlaps source file {f}")
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
@@ -111,6 +105,23 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+_MADE_HERE: set[str] = set()
+
+
+def made_here(spark: SparkSession, path: str) -> None:
+    """Note a folder that this process wrote, so that it may delete it later."""
+    _MADE_HERE.add(qualify(spark, path))
+
+
+def delete_made_here(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this process wrote it or one above it; False if it did not."""
+    full = qualify(spark, path)
+    if not any(full == made or full.startswith(made + "/") for made in _MADE_HERE):
+        return False
+    fs, jpath = _fs_and_path(spark, full)
+    return bool(fs.delete(jpath, True))
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move src to dst (parent directories are created). Raises if the move fails."""
     fs, jsrc = _fs_and_path(spark, src)

@@ -18,7 +18,7 @@ from wharf.operators.verify import (
     verify_contents,
 )
 from wharf.plans.orders import current_orders
-from wharf.plans.restore_jobs import restore_into_sales, sales_table
+from wharf.plans.restore_jobs import ensure_restored, sales_table
 from wharf.sources.snapshot import read_snapshot
 
 
@@ -30,7 +30,7 @@ def count_snapshot_tables(
 
 
 def restored_pairs(spark: SparkSession, snapshot_dir: str, datasets: Sequence[str]):
-    restore_into_sales(spark, snapshot_dir, datasets)
+    ensure_restored(spark, snapshot_dir, datasets)
     snap = read_snapshot(spark, snapshot_dir, datasets)
     return {d: (snap[d], spark.table(catalog.quote(sales_table(d)))) for d in datasets}
 
@@ -38,21 +38,21 @@ def restored_pairs(spark: SparkSession, snapshot_dir: str, datasets: Sequence[st
 def restored_contents_check(
     spark: SparkSession, snapshot_dir: str, datasets: Sequence[str] = SALES_DATASETS
 ) -> DataFrame:
-    """Restore, then compare every table with its dataset as a multiset of rows."""
+    """Restore what is not current, then compare every table with its dataset as a multiset of rows."""
     return verify_contents(restored_pairs(spark, snapshot_dir, datasets))
 
 
 def restored_schema_check(
     spark: SparkSession, snapshot_dir: str, datasets: Sequence[str] = SALES_DATASETS
 ) -> DataFrame:
-    """Restore, then compare each table's columns with its dataset's."""
+    """Restore what is not current, then compare each table's columns with its dataset's."""
     return schema_check(spark, restored_pairs(spark, snapshot_dir, datasets))
 
 
 def restored_checksum_check(
     spark: SparkSession, snapshot_dir: str, datasets: Sequence[str] = SALES_DATASETS
 ) -> DataFrame:
-    """Restore, then compare row counts and content checksums of every table with its dataset.
+    """Restore what is not current, then compare row counts and content checksums of every table with its dataset.
 
     Each side is read once and no row is shuffled, so this is the first check to
     run on tables too large for a row-for-row comparison.
@@ -67,6 +67,10 @@ def orphan_order_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return orphans.groupBy("order_id").agg(F.count(F.lit(1)).alias("orphan_lines"))
 
 
+EXACT = "decimal(30,8)"
+"""Narrow enough for a difference to keep all eight decimals."""
+
+
 def line_amount() -> F.Column:
     """``quantity * unit_price * (1 - unit_discount)`` of an order line, exact to 8 decimals.
 
@@ -103,7 +107,7 @@ def order_line_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         F.coalesce("line_count", F.lit(0)).alias("line_count"),
         line_total.alias("line_total"),
         "subtotal",
-        (F.col("subtotal") - line_total).alias("difference"),
+        (F.col("subtotal").cast(EXACT) - line_total.cast(EXACT)).alias("difference"),
     )
 
 

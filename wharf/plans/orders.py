@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wharf.operators.current_state import latest_version, superseded_on_arrival
+from wharf.functions.columns import timestamp_literal
+from wharf.operators.current_state import init_current_table, latest_version, merge_batches, superseded_on_arrival
+from wharf.session import scratch_dir
 from wharf.sources.snapshot import read_dataset
 
 EXTRACT_COLUMNS = ("extract_id", "extracted_at")
@@ -62,3 +66,65 @@ FROM marked
 GROUP BY extract_id
 """
 """Rows per extract, and those an earlier extract had already superseded."""
+
+
+FIRST_MERGED = datetime(2024, 7, 1)
+"""Extracts from this time on are merged one after the other."""
+ORDERS_PER_BUCKET = 100_000
+"""Order ids of one bucket of the current-state table, the unit that a merge rewrites."""
+
+
+def merge_later_extracts(spark: SparkSession, snapshot_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Keep the current state of every order in a table: the first extracts at once, later ones by merging.
+
+    Extracts are merged in ascending order, up to 50 in one commit, which gives the same table
+    as one by one. With the same ``table_dir``, a run that was stopped goes on where it was.
+    """
+    headers = read_dataset(spark, snapshot_dir, "order_headers")
+    later = F.col("extracted_at") >= timestamp_literal(FIRST_MERGED, headers.schema["extracted_at"].dataType)
+    table_dir = table_dir or scratch_dir(spark, "orders-current")
+    init_current_table(
+        spark, table_dir, headers.where(~later), "order_id", "revision", EXTRACT_COLUMNS, "extract_id", bucket_width=ORDERS_PER_BUCKET
+    )
+    return merge_batches(
+        spark, table_dir, headers.where(later), "order_id", "revision", "extract_id", drop=EXTRACT_COLUMNS, batches_per_commit=50
+    )
+
+
+MERGED_ORDERS_SQL = """
+SELECT * EXCLUDE (extract_id, extracted_at)
+FROM order_headers
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC, extract_id) = 1
+"""
+"""The highest revision of every order, from the earliest extract that has it."""
+
+
+def order_history(spark: SparkSession, snapshot_dir: str, path: str | None = None) -> DataFrame:
+    """Every order as it stood at any time: one row per revision, valid from its change to the next one's.
+
+    A revision holds from ``modified_at`` until a higher revision of its order is changed;
+    one that a higher revision had already replaced was never in force and is left out.
+    Repeated deliveries count once, the earliest extract first. The history is written to
+    ``path`` and read from there.
+    """
+    headers = read_dataset(spark, snapshot_dir, "order_headers").repartition("order_id")
+    first = F.row_number().over(Window.partitionBy("order_id", "revision").orderBy("extract_id"))
+    higher = Window.partitionBy("order_id").orderBy(F.desc("revision")).rowsBetween(Window.unboundedPreceding, -1)
+    revisions = headers.withColumn("_first", first).where("_first = 1").withColumn("valid_to", F.min("modified_at").over(higher))
+    kept = [c for c in headers.columns if c not in (*EXTRACT_COLUMNS, "modified_at")]
+    history = revisions.where("valid_to is null or valid_to > modified_at").select(*kept, F.col("modified_at").alias("valid_from"), "valid_to")
+    path = path or scratch_dir(spark, "order-history")
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+ORDER_HISTORY_SQL = """
+WITH revisions AS (
+  SELECT * EXCLUDE (extract_id, extracted_at) FROM order_headers
+  QUALIFY row_number() OVER (PARTITION BY order_id, revision ORDER BY extract_id) = 1)
+SELECT r.* EXCLUDE (modified_at), r.modified_at AS valid_from,
+       (SELECT min(h.modified_at) FROM revisions h WHERE h.order_id = r.order_id AND h.revision > r.revision) AS valid_to
+FROM revisions r
+WHERE valid_to IS NULL OR valid_to > valid_from
+"""
+"""Each revision with the earliest change of a higher one."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.operators.query import count_rows, run_sql, scan, top_n
-from wharf.plans.restore_jobs import restore_into_sales
-from wharf.sinks.delimited import export_delimited
+from wharf.plans.restore_jobs import ensure_restored
+from wharf.sinks.delimited import export_text
 from wharf.session import scratch_dir
 from wharf.sources.snapshot import read_dataset
 
@@ -15,7 +15,7 @@ ORDERS = "sales.order_headers"
 
 
 def _restored_orders(spark: SparkSession, snapshot_dir: str) -> None:
-    restore_into_sales(spark, snapshot_dir, ["order_headers"])
+    ensure_restored(spark, snapshot_dir, ["order_headers"])
 
 
 def order_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -69,12 +69,6 @@ def territory_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return run_sql(spark, list(TERRITORY_GROUP_SCRIPT))
 
 
-def order_count_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Restore the order table and count it, as the setup's smoke check does."""
-    _restored_orders(spark, snapshot_dir)
-    return count_rows(scan(spark, ORDERS), "order_count")
-
-
 def order_preview(spark: SparkSession, snapshot_dir: str, n: int = 5) -> DataFrame:
     """Any five rows of the restored order table with all columns."""
     _restored_orders(spark, snapshot_dir)
@@ -85,7 +79,7 @@ def exported_order_count(spark: SparkSession, snapshot_dir: str, path: str | Non
     """Write the order count as bare text and read the non-empty lines back as ``value``."""
     _restored_orders(spark, snapshot_dir)
     path = path or scratch_dir(spark, "order-count")
-    export_delimited(spark.sql(f"SELECT COUNT(*) FROM {ORDERS}"), path)
+    export_text(spark.sql(f"SELECT COUNT(*) FROM {ORDERS}"), path)
     return spark.read.text(path).where(F.col("value") != "")
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from wharf import SALES_DATASETS, paths
 from wharf.operators.maintenance import relocate_table, relocate_tables
 from wharf.operators.query import scan
-from wharf.plans.restore_jobs import restore_into_sales, sales_table
+from wharf.plans.restore_jobs import ensure_restored, sales_table
 from wharf.session import scratch_dir
 from wharf.sources.snapshot import read_dataset
 
 
 def relocate_order_lines(spark: SparkSession, snapshot_dir: str, location: str | None = None) -> DataFrame:
     """Restore ``sales.order_lines``, move it to a new location and read it from there."""
-    restore_into_sales(spark, snapshot_dir, ["order_lines"])
+    ensure_restored(spark, snapshot_dir, ["order_lines"])
     target = location or paths.join(scratch_dir(spark, "relocated"), "order_lines")
     relocate_table(spark, sales_table("order_lines"), target)
     return scan(spark, sales_table("order_lines"))
@@ -29,7 +29,7 @@ def relocate_orders_by_status(spark: SparkSession, snapshot_dir: str, location:
     A partitioned table lists its partition columns last, so the result selects
     the dataset's own column order back.
     """
-    restore_into_sales(spark, snapshot_dir, ["order_headers"], partition_by={"order_headers": ["status"]})
+    ensure_restored(spark, snapshot_dir, ["order_headers"], partition_by={"order_headers": ["status"]})
     target = location or paths.join(scratch_dir(spark, "relocated"), "order_headers")
     relocate_table(spark, sales_table("order_headers"), target)
     order = read_dataset(spark, snapshot_dir, "order_headers").columns
@@ -43,7 +43,7 @@ def relocate_warehouse(
     datasets: Sequence[str] = SALES_DATASETS,
 ) -> DataFrame:
     """Restore every table, then move all of them below ``new_root``; rerunning skips them."""
-    restore_into_sales(spark, snapshot_dir, datasets)
+    ensure_restored(spark, snapshot_dir, datasets)
     new_root = new_root or scratch_dir(spark, "relocated-warehouse")
     return relocate_tables(spark, [sales_table(d) for d in datasets], new_root)
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from wharf import SALES_DATASETS, catalog, paths
 from wharf.operators.query import count_rows, scan
-from wharf.operators.restore import restore_database
+from wharf.operators.restore import is_restored, restore_database
 from wharf.operators.stage import stage_snapshot
 from wharf.operators.verify import require_ok, verify_load
-from wharf.session import fresh_namespace, scratch_dir
-from wharf.sources.snapshot import read_snapshot
+from wharf.session import scratch_dir
+from wharf.sources.snapshot import list_datasets, read_snapshot
 
 SALES = "sales"
 
@@ -47,6 +47,19 @@ def restore_into_sales(
     )
 
 
+def ensure_restored(
+    spark: SparkSession,
+    snapshot_dir: str,
+    datasets: Sequence[str] = SALES_DATASETS,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
+) -> None:
+    """Restore those of ``sales.<dataset>`` that are not yet current copies of their datasets."""
+    stored, parts = list_datasets(spark, snapshot_dir), partition_by or {}
+    stale = [d for d in datasets if not is_restored(spark, sales_table(d), stored[d], parts.get(d, ()))]
+    if stale:
+        restore_into_sales(spark, snapshot_dir, stale, partition_by={d: parts[d] for d in stale if d in parts})
+
+
 def restore_whole_snapshot(
     spark: SparkSession,
     snapshot_dir: str,
@@ -56,17 +69,16 @@ def restore_whole_snapshot(
 ) -> DataFrame:
     """Restore the warehouse datasets as tables of one namespace under a fresh load folder.
 
-    Returns ``table_name, location, row_count`` per dataset. The namespace is a new
-    one by default, so the refusal to overwrite existing names never trips a rerun;
-    pass an existing namespace to get that refusal.
+    Returns ``table_name, location, row_count`` per dataset. The namespace is the current one
+    by default. If it already has one of the tables, nothing is written.
     """
-    ns = namespace or fresh_namespace("restore")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog.quote(ns)}")
+    ns = namespace or spark.catalog.currentDatabase()
     report = restore_database(
         spark,
         snapshot_dir,
         root or scratch_dir(spark, "restore"),
-        tables={d: f"{ns}.{d}" for d in datasets},
+        tables={d: d for d in datasets},
+        namespace=ns,
     )
     return report.select(F.col("dataset").alias("table_name"), "location", "row_count")
 

@@ -11,10 +11,6 @@ from wharf.operators import inventory
 from wharf.operators.maintenance import storage_footprint
 from wharf.sources.snapshot import list_datasets, read_dataset
 
-FREE_SPACE_BUDGET = 5 * 1024**3
-"""Five GiB: the free space the lab setup requires before it copies a database."""
-
-
 def _inventory(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return read_dataset(spark, snapshot_dir, "snapshot_files")
 
@@ -43,9 +39,9 @@ def snapshot_footprint(
     spark: SparkSession,
     snapshot_dir: str,
     datasets: Sequence[str] = SALES_DATASETS,
-    budget_bytes: int | None = FREE_SPACE_BUDGET,
+    budget_bytes: int | None = None,
 ) -> DataFrame:
-    """Files and bytes of each stored dataset, checked against a byte budget."""
+    """Files and bytes of each stored dataset; fails if they exceed a given byte budget."""
     locations = list_datasets(spark, snapshot_dir)
     return storage_footprint(spark, {d: locations[d] for d in datasets}, budget_bytes)
 

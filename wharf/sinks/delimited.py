@@ -4,9 +4,10 @@ Spark's CSV defaults lose data: they strip leading spaces, write timestamps to t
 millisecond and escape quotes with a backslash that the reader does not undo in
 every case. The options below keep every value: null is written as ``\\N``, empty
 strings as ``""``, quotes are doubled, fields holding the separator, quotes or
-line breaks are quoted, and timestamps keep microseconds. A backslash inside a
-string is written twice, so a text that is literally ``\\N`` stays apart from
-null; :func:`wharf.sources.delimited.read_delimited` undoes it.
+line breaks are quoted, and timestamps keep microseconds. A text that is literally
+``\\N`` would read as null. It gets one more backslash, as does such a text with more
+backslashes, and :func:`wharf.sources.delimited.read_delimited` takes it off again. Every
+other text is written as it is, for any reader of the same options.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from wharf.functions.columns import rtrim_strings
 
 NULL_TEXT = "\\N"
-BACKSLASH = "\\\\"
-"""A regular expression (and replacement) matching one backslash."""
+LIKE_NULL = r"\A(\\+N)\z"
+"""Texts that are backslashes followed by N."""
 
 
 def delimited_options(sep: str = ",", header: bool = False) -> dict[str, str]:
@@ -45,7 +46,7 @@ def export_delimited(
     """Write ``df`` as delimited text files under ``path`` (which must not exist).
 
     With ``trim`` string values lose trailing U+0020 spaces only; leading spaces,
-    tabs and inner spaces stay. Backslashes in strings are doubled. Nested columns
+    tabs and inner spaces stay. Nested columns
     are written as JSON text. Each task
     writes its own part file, so the export scales with the cluster.
     """
@@ -60,7 +61,7 @@ def export_delimited(
     )
     df = df.select(
         *[
-            F.regexp_replace(F.col(f"`{f.name}`"), BACKSLASH, BACKSLASH + BACKSLASH).alias(f.name)
+            F.regexp_replace(F.col(f"`{f.name}`"), LIKE_NULL, r"\\$1").alias(f.name)
             if isinstance(f.dataType, StringType)
             else F.col(f"`{f.name}`")
             for f in df.schema.fields

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from wharf.sinks.delimited import BACKSLASH, delimited_options
+from wharf.sinks.delimited import delimited_options
 
 
 def read_delimited(
@@ -14,8 +14,8 @@ def read_delimited(
 ) -> DataFrame:
     """Parse exported files with an explicit schema; malformed lines raise.
 
-    ``multiLine`` lets quoted values span line breaks. Doubled backslashes in
-    strings are turned back into one.
+    ``multiLine`` lets quoted values span line breaks. Texts of backslashes followed by N
+    lose the backslash that kept them apart from null.
     """
     raw = (
         spark.read.schema(schema)
@@ -26,7 +26,7 @@ def read_delimited(
     )
     return raw.select(
         *[
-            F.regexp_replace(F.col(f"`{f.name}`"), BACKSLASH + BACKSLASH, BACKSLASH).alias(f.name)
+            F.regexp_replace(F.col(f"`{f.name}`"), r"\A\\(\\+N)\z", "$1").alias(f.name)
             if isinstance(f.dataType, StringType)
             else F.col(f"`{f.name}`")
             for f in raw.schema.fields

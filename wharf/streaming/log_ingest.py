@@ -12,12 +12,15 @@ duplicates, and readers of the table see committed files only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wharf import paths
 from wharf.session import scratch_dir
-from wharf.sources.snapshot import read_dataset_stream
+from wharf.sources.snapshot import MAX_BATCH, read_dataset_stream
 
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -25,16 +28,23 @@ MEMORY_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBack
 DISK_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider itself.
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Have a stream started inside keep its state in RocksDB, unless the session chose a provider.
 
     Every key ever seen stays in the de-duplication state, so it must not live in
-    executor memory. The provider is recorded in the query checkpoint, so a
-    restarted query keeps the one it started with.
+    executor memory. A stream takes the settings of the moment it starts and keeps them in
+    its checkpoint; the session's own setting is put back afterwards.
     """
     current = spark.conf.get(STATE_PROVIDER_KEY, MEMORY_STATE_PROVIDER)
-    if current == MEMORY_STATE_PROVIDER:
-        spark.conf.set(STATE_PROVIDER_KEY, DISK_STATE_PROVIDER)
+    if current != MEMORY_STATE_PROVIDER:
+        yield
+        return
+    spark.conf.set(STATE_PROVIDER_KEY, DISK_STATE_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER_KEY, current)
 
 
 def ingest_unique(
@@ -51,7 +61,6 @@ def ingest_unique(
     processes what is available and stops. Start it again with the same
     directories to resume.
     """
-    use_disk_state(stream.sparkSession)
     writer = (
         stream.dropDuplicates([key])
         .writeStream.format("parquet")
@@ -61,14 +70,15 @@ def ingest_unique(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start(table_dir)
+    with disk_state(stream.sparkSession):
+        return writer.start(table_dir)
 
 
 def ingest_journal(
     spark: SparkSession,
     snapshot_dir: str,
     work_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_batch: int = MAX_BATCH,
 ) -> DataFrame:
     """Ingest the host journal as a stream, one row per ``entry_id``, and read the table.
 
@@ -77,7 +87,7 @@ def ingest_journal(
     """
     work_dir = work_dir or scratch_dir(spark, "journal-ingest")
     table_dir = paths.join(work_dir, "table")
-    stream = read_dataset_stream(spark, snapshot_dir, "journal_entries", max_files_per_trigger)
+    stream = read_dataset_stream(spark, snapshot_dir, "journal_entries", max_batch)
     ingest_unique(stream, "entry_id", table_dir, paths.join(work_dir, "checkpoint")).awaitTermination()
     return spark.read.schema(stream.schema).parquet(table_dir)
 

@@ -14,29 +14,28 @@ again.
 
 The table stays bounded by the retention span instead of growing with the whole
 stream, and a micro-batch costs in proportion to the hours it touches. Every
-version's manifest names the micro-batch that wrote it; a micro-batch replayed
-after a restart finds its version committed and is skipped, so reruns neither
-lose nor duplicate records. Earlier versions are kept for readers that still hold
-them.
+version's manifest names the last micro-batch of each stream that wrote to the table; a
+micro-batch replayed after a restart is skipped, so reruns neither lose nor duplicate
+records. A stream with a new checkpoint counts its batches anew and is told apart by the id
+in its checkpoint. The last few versions are kept for readers that still hold them.
 """
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from wharf import paths
 from wharf.functions.columns import timestamp_literal
-from wharf.session import new_load_id, scratch_dir
-from wharf.sources.snapshot import read_dataset_stream
+from wharf.operators.versions import BUCKET, commit_version, expire_versions, newest_version, read_version
+from wharf.session import scratch_dir
+from wharf.sources.snapshot import MAX_BATCH, read_dataset_stream
 
-VERSION_LOG = "_VERSION.json"
+VERSIONS_KEPT = 10
+"""Versions that stay for readers of an earlier state."""
 NO_TIME = "none"
 """Bucket of the records without an event time."""
 BUCKET_UNITS = {"hour": timedelta(hours=1), "day": timedelta(days=1)}
@@ -45,26 +44,6 @@ PRUNE_MARGIN = timedelta(hours=2)
 """Buckets are pruned this long after they end; reads filter by the exact cutoff."""
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[tuple[str, dict]]:
-    out = []
-    if not paths.exists(spark, table_dir):
-        return out
-    for e in paths.list_dir(spark, table_dir):
-        if e.is_dir and e.name.startswith("batch="):
-            log = paths.read_json(spark, paths.join(e.path, VERSION_LOG))
-            if log is not None:
-                out.append((e.path, log))
-    return sorted(out, key=lambda v: v[1]["batch_id"])
-
-
-def _read_buckets(spark: SparkSession, log: dict, names=None) -> DataFrame:
-    schema = StructType.fromJson(json.loads(log["schema"]))
-    folders = [p for b, p in sorted(log["buckets"].items()) if names is None or b in names]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
 def _cutoff_filter(df: DataFrame, ts_col: str, cutoff: str | None) -> DataFrame:
     if cutoff is None:
         return df
@@ -74,13 +53,13 @@ def _cutoff_filter(df: DataFrame, ts_col: str, cutoff: str | None) -> DataFrame:
 
 def read_retained(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     """The records of the latest committed version within its retention span."""
-    versions = _versions(spark, table_dir)
-    if not versions:
+    version = newest_version(spark, table_dir)
+    if version is None:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {table_dir}")
         return spark.createDataFrame([], schema)
-    log = versions[-1][1]
-    return _cutoff_filter(_read_buckets(spark, log), log["ts_col"], log["cutoff"])
+    log = version[1]
+    return _cutoff_filter(read_version(spark, log), log["ts_col"], log["cutoff"])
 
 
 def _bucket(ts_col: str, unit: str) -> F.Column:
@@ -89,54 +68,41 @@ def _bucket(ts_col: str, unit: str) -> F.Column:
 
 
 def _merge_batch(
-    batch: DataFrame, batch_id: int, key: str, ts_col: str, max_age: timedelta, table_dir: str, unit: str = "hour"
+    batch: DataFrame, batch_id: int, key: str, ts_col: str, max_age: timedelta, table_dir: str, unit: str = "hour", stream: str = ""
 ) -> None:
     spark = batch.sparkSession
-    versions = _versions(spark, table_dir)
-    previous = versions[-1][1] if versions else None
-    if previous is not None and previous["batch_id"] >= batch_id:
+    version = newest_version(spark, table_dir)
+    previous = version[1] if version else None
+    merged = dict(previous["streams"]) if previous else {}
+    if merged.get(stream, -1) >= batch_id:
         return
-    batch = batch.persist()
-    try:
-        newest_in_batch = batch.agg(F.max(ts_col).cast("string")).first()[0]
-        candidates = [t for t in (newest_in_batch, previous and previous["newest"]) if t]
-        newest = max(candidates, key=datetime.fromisoformat) if candidates else None
-        cutoff = None if newest is None else str(datetime.fromisoformat(newest) - max_age)
-        fresh = _cutoff_filter(batch, ts_col, cutoff).withColumn("_bucket", _bucket(ts_col, unit))
-        touched = {r[0] for r in fresh.select("_bucket").distinct().collect()}
-        buckets = dict(previous["buckets"]) if previous else {}
-        target = paths.join(table_dir, f"batch={batch_id:012d}-{new_load_id()}")
-        if touched:
-            base = (
-                _cutoff_filter(_read_buckets(spark, previous, touched), ts_col, cutoff).withColumn(
-                    "_bucket", _bucket(ts_col, unit)
-                )
-                if previous
-                else None
-            )
-            unique = fresh.dropDuplicates([key])
-            merged = unique if base is None else base.unionByName(unique.join(base.select(key), key, "left_anti"))
-            data = paths.join(target, "data")
-            merged.write.mode("errorifexists").partitionBy("_bucket").parquet(data)
-            for e in paths.list_dir(spark, data):
-                if e.is_dir and e.name.startswith("_bucket="):
-                    buckets[unquote(e.name[len("_bucket="):])] = paths.qualify(spark, e.path)
-        if cutoff is not None:
-            # a bucket leaves once it ends before the cutoff; the margin covers clock shifts
-            # between the session time zone and wall-clock time
-            keep_after = datetime.fromisoformat(cutoff) - BUCKET_UNITS[unit] - PRUNE_MARGIN
-            buckets = {b: p for b, p in buckets.items() if b == NO_TIME or datetime.fromisoformat(b) > keep_after}
-        manifest = {
-            "batch_id": batch_id,
-            "newest": newest,
-            "cutoff": cutoff,
-            "ts_col": ts_col,
-            "schema": batch.schema.json(),
-            "buckets": buckets,
-        }
-        paths.write_json(spark, paths.join(target, VERSION_LOG), manifest)
-    finally:
-        batch.unpersist()
+    newest_in_batch = batch.agg(F.max(ts_col).cast("string")).first()[0]
+    candidates = [t for t in (newest_in_batch, previous and previous["newest"]) if t]
+    newest = max(candidates, key=datetime.fromisoformat) if candidates else None
+    cutoff = None if newest is None else str(datetime.fromisoformat(newest) - max_age)
+    fresh = _cutoff_filter(batch, ts_col, cutoff).withColumn(BUCKET, _bucket(ts_col, unit))
+    touched = {r[0] for r in fresh.select(BUCKET).distinct().collect()}
+    rows = fresh.dropDuplicates([key]) if touched else None
+    if touched and previous:
+        base = _cutoff_filter(read_version(spark, previous, touched), ts_col, cutoff).withColumn(BUCKET, _bucket(ts_col, unit))
+        rows = base.unionByName(rows.join(base.select(key), key, "left_anti"))
+
+    def stays(bucket: str) -> bool:
+        """Whether a bucket may still hold rows after the cutoff, with a margin for clock shifts."""
+        if cutoff is None or bucket == NO_TIME:
+            return True
+        return datetime.fromisoformat(bucket) > datetime.fromisoformat(cutoff) - BUCKET_UNITS[unit] - PRUNE_MARGIN
+
+    commit_version(
+        spark, table_dir, rows, batch.schema, previous, keep=stays,
+        streams=merged | {stream: batch_id}, newest=newest, cutoff=cutoff, ts_col=ts_col,
+    )
+    expire_versions(spark, table_dir, keep=VERSIONS_KEPT)
+
+
+def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that a stream keeps in its checkpoint over restarts."""
+    return (paths.read_json(spark, paths.join(checkpoint_dir, "metadata")) or {}).get("id", "")
 
 
 def maintain_recent(
@@ -158,7 +124,9 @@ def maintain_recent(
         raise ValueError(f"bucket_unit must be one of {sorted(BUCKET_UNITS)}")
     return (
         stream.writeStream.foreachBatch(
-            lambda df, batch_id: _merge_batch(df, batch_id, key, ts_col, max_age, table_dir, bucket_unit)
+            lambda df, batch_id: _merge_batch(
+                df, batch_id, key, ts_col, max_age, table_dir, bucket_unit, _stream_id(df.sparkSession, checkpoint_dir)
+            )
         )
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
@@ -171,12 +139,12 @@ def recent_journal_stream(
     snapshot_dir: str,
     work_dir: str | None = None,
     max_age: timedelta = timedelta(days=1),
-    max_files_per_trigger: int | None = None,
+    max_batch: int = MAX_BATCH,
 ) -> DataFrame:
     """Keep the last day of the host journal, relative to its newest event, from a stream."""
     work_dir = work_dir or scratch_dir(spark, "journal-recent")
     table_dir = paths.join(work_dir, "table")
-    stream = read_dataset_stream(spark, snapshot_dir, "journal_entries", max_files_per_trigger)
+    stream = read_dataset_stream(spark, snapshot_dir, "journal_entries", max_batch)
     maintain_recent(stream, "entry_id", "ts", max_age, table_dir, paths.join(work_dir, "checkpoint")).awaitTermination()
     return read_retained(spark, table_dir, stream.schema)
 
