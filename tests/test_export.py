@@ -106,3 +106,25 @@ def test_any_text_reads_back(spark, tmp_path_factory, values):
         back = sorted(tuple(r) for r in read_delimited(spark, out, df.schema, sep=sep).collect())
         want = sorted((i, None if a is None else a.rstrip(" "), None if b is None else b.rstrip(" ")) for i, a, b in rows)
         assert back == want
+
+
+def test_other_readers_get_backslashes_as_they_were(spark, workdir):
+    from wharf.sinks.delimited import delimited_options
+    from wharf.sources.delimited import read_delimited
+
+    out = os.path.join(workdir, "slashes")
+    texts = ["a\\b", "\\", "C:\\N", "\\Nx", "\\N\n", "\\N", "\\\\N", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    export_delimited(df, out, trim=False)
+    plain = spark.read.schema(df.schema).options(**delimited_options()).option("multiLine", "true").csv(out)
+    assert [r.t for r in plain.orderBy("id").collect()][:5] == texts[:5]
+    assert [r.t for r in read_delimited(spark, out, df.schema).orderBy("id").collect()] == texts
+
+
+def test_small_differences_of_order_totals_show(spark, workdir):
+    from wharf.plans.load_checks import order_line_totals
+
+    spark.sql("SELECT 1L order_id, 1 revision, 1L extract_id, cast(10 as decimal(19,4)) subtotal").write.parquet(f"{workdir}/order_headers")
+    line = "SELECT 1L order_id, 1 quantity, cast({} as decimal(19,4)) unit_price, cast({} as decimal(19,4)) unit_discount"
+    spark.sql(line.format("9.9999", "0") + " UNION ALL " + line.format("0.0001", "0.0001")).write.parquet(f"{workdir}/order_lines")
+    assert order_line_totals(spark, workdir).first().difference == Decimal("0.00000001")

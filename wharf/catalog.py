@@ -33,6 +33,11 @@ def one_part(name: str) -> str:
     return name if re.fullmatch(r"\w+", name) else f"`{name.replace('`', '``')}`"
 
 
+def table_name_for(dataset: str) -> str:
+    """The dataset's name with an underscore for every character that table names may not hold."""
+    return re.sub(r"\W", "_", dataset, flags=re.ASCII)
+
+
 def normalize_name(name: str, namespace: str | None = None) -> str:
     """Lower-case ``namespace.table``; an unqualified name takes ``namespace``."""
     parts = split_name(name)

@@ -65,14 +65,14 @@ def restore_database(
     datasets = list_datasets(spark, snapshot_dir)
     ns = namespace or spark.catalog.currentDatabase()
     if tables is None:
-        mapping = {d: catalog.normalize_name(catalog.one_part(d), ns) for d in datasets}
+        mapping = {d: catalog.normalize_name(catalog.table_name_for(d), ns) for d in datasets}
     else:
         mapping = {d.lower(): catalog.normalize_name(t, ns) for d, t in tables.items()}
         absent = sorted(set(mapping) - set(datasets))
         if absent:
             raise KeyError(f"datasets not in snapshot {snapshot_dir}: {absent}")
     if len(set(mapping.values())) != len(mapping):
-        raise ValueError("two datasets map to the same table name")
+        raise ValueError("two datasets map to the same table name; name their tables in tables")
     move = {k.lower(): v for k, v in (move or {}).items()}
     partition_by = {k.lower(): tuple(v) for k, v in (partition_by or {}).items()}
     unknown = sorted(set(move) - set(mapping))
