@@ -7,7 +7,8 @@ meet in one bucket, where sorting the windows puts equal ones side by side. Only
 whose minimiser more than one document has can hold a repeat, so only those travel.
 
 Packed strings that repeat within a batch are sent once with the list of their documents,
-so that a text copied many times does not fill one bucket.
+so that a text copied many times does not fill one bucket. Windows of minimisers that very
+many documents have are dealt out by their own digests and counted before they travel.
 """
 
 from __future__ import annotations
@@ -21,11 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.llm.tables import written
 from wharf.llm.words import Words, chunks
 
 WINDOW = 50
 MINIMISER_WORDS = 8
 
+#: Occurrences from which a minimiser's windows are spread over all tasks.
+FREQUENT = 2000
+
+_MOST_FREQUENT = 10_000  # no more minimisers than this can be frequent
+_SPREAD = 16  # tasks that share the places of one frequent window
+
 _PACKED = "minimiser bigint, words string, docs array<bigint>, starts array<int>"
 _PIECES = "doc_id bigint, piece array<int>"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept string"
@@ -107,6 +115,31 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, short: int) -> Iterato
             )
 
 
+def _windows(batches: Iterator[pa.RecordBatch], window: int, short: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Digest and place of every window whose minimiser is frequent."""
+    for batch in batches:
+        for at, text in chunks(batch["text"]):
+            words = Words(text)
+            if len(words.starts) < window:
+                continue
+            first, last, lowest = _super_kmers(words, window, short)
+            chosen = np.isin(lowest, frequent)
+            places = np.concatenate([np.arange(a, b - window + 1) for a, b in zip(first[chosen], last[chosen])] or [first[:0]])
+            digests = [hashlib.blake2b(_one_space(words, a, a + window), digest_size=16).digest() for a in places]
+            docs = batch["doc_id"].slice(at, len(text)).take(pa.array(words.row[places]))
+            starts = (places - words.first[words.row[places]]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), docs, pa.array(starts)], ["digest", "doc_id", "start"])
+
+
+def _frequent_repeats(texts: DataFrame, window: int, short: int, frequent: np.ndarray) -> DataFrame:
+    """Windows with frequent minimisers that a smaller document also has, as word ranges."""
+    found = written(texts.mapInArrow(lambda b: _windows(b, window, short, frequent), "digest binary, doc_id bigint, start int"), "frequent-windows")
+    lowest = found.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    lowest = lowest.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    later = found.withColumn("spread", F.pmod("doc_id", F.lit(_SPREAD)).cast("int")).join(lowest, ["digest", "spread"]).where("doc_id > low")
+    return later.select("doc_id", F.array("start", F.col("start") + window).alias("piece"))
+
+
 def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of whole runs of equal keys, from batches sorted by the key."""
     held: list[pa.RecordBatch] = []
@@ -235,6 +268,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     with_text: bool = True,
+    frequent: int = FREQUENT,
 ) -> DataFrame:
     """Drop every word covered by a window that also starts in a document with a smaller id.
 
@@ -249,10 +283,14 @@ def remove_repeated_passages(
     if not 0 < minimiser_words <= window:
         raise ValueError("minimiser_words must be between 1 and window")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    owned = texts.where("doc_id is not null").mapInArrow(lambda b: _minimisers(b, window, minimiser_words), "minimiser bigint, doc_id bigint")
-    shared = owned.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    known = texts.where("doc_id is not null")
+    owned = known.mapInArrow(lambda b: _minimisers(b, window, minimiser_words), "minimiser bigint, doc_id bigint")
+    shared = owned.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("times"))
+    shared = written(shared.where("low < high").select("minimiser", "times"), "shared-minimisers")
+    often = max(frequent, (shared.agg(F.sum("times")).first()[0] or 0) // _MOST_FREQUENT)
+    spread = np.array([r["minimiser"] for r in shared.where(F.col("times") > often).collect()], np.int64)
     by_doc = (
-        owned.join(shared.select("minimiser"), "minimiser")
+        owned.join(shared.where(F.col("times") <= often).select("minimiser"), "minimiser")
         .groupBy(F.col("doc_id").alias("of_doc"))
         .agg(F.collect_set("minimiser").alias("shared"))
     )
@@ -267,10 +305,10 @@ def remove_repeated_passages(
         packed.repartition("minimiser")
         .sortWithinPartitions("minimiser")
         .mapInArrow(lambda b: _find_repeats(b, window), _PIECES)
-        .groupBy("doc_id")
-        .agg(F.collect_set("piece").alias("pieces"))
-        .withColumnRenamed("doc_id", "of_doc")
     )
+    if len(spread):
+        pieces = pieces.union(_frequent_repeats(known, window, minimiser_words, spread))
+    pieces = pieces.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("piece").alias("pieces"))
     both = texts.join(pieces, same_doc, "left").select("doc_id", "text", "pieces")
     return both.mapInArrow(lambda b: _remove(b, with_text), _RESULT)
 
