@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from wharf.llm.decontaminate import benchmark_overlap, contamination, near_matches
+from wharf.llm.decontaminate import benchmark_overlap, contamination, drop_contaminated, near_matches
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -48,6 +48,15 @@ def test_equals_brute_force(spark):
     assert contamination(frame.limit(0), benchmark, 4).count() == 0
 
 
+def test_repeated_rows_keep_their_matches(spark):
+    docs = [(1, "z alpha beta gamma z")] * 3 + [(2, "beta alpha gamma")] * 2 + [(3, "alpha beta gamma"), (4, "alpha z z"), (4, "z beta gamma")]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(3)
+    benchmark = spark.createDataFrame([(7, "Alpha beta gamma")], "item_id bigint, text string")
+    got = sorted((r.doc_id, r.n_hit, r.contaminated) for r in contamination(frame, benchmark).collect())
+    assert got == [(1, 3, True)] * 3 + [(2, 0, False)] * 2 + [(3, 3, True)] + [(4, 0, False)] * 2
+    assert sorted(r.doc_id for r in drop_contaminated(frame, benchmark).collect()) == [2, 2, 4, 4]
+
+
 def test_near_matches_ignore_order(spark):
     docs = spark.createDataFrame([(1, "z z gamma beta z alpha"), (2, "alpha" + " z" * 30 + " beta gamma"), (3, "alpha beta"), (None, "alpha beta gamma")], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(7, "Alpha beta gamma")], "item_id bigint, text string")

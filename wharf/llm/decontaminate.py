@@ -98,8 +98,9 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         build_index(docs, rarest)
         .join(rarest, "term")
         .groupBy("phrase_id", "doc_id", (F.col("position") - F.col("place")).alias("start"), "of")
-        .count()
-        .where("count = of and start >= 0")
+        # One bit for each term: a repeated row adds postings, but no terms.
+        .agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("found"))
+        .where("found = shiftleft(1, of) - 1 and start >= 0")
     )
     by_phrase = phrases.groupBy("phrase").agg(F.first("terms").alias("terms"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     by_phrase = by_phrase.select(F.xxhash64("phrase").alias("phrase_id"), "terms", "item_ids")
