@@ -64,3 +64,16 @@ def test_recall_on_sample_tables(spark, data_root):
         hits += len({i for i, _ in found} & set(ids[np.argsort(-scores)[:20]].tolist()))
         assert len(found) == 20
     assert hits / (20 * len(got)) >= 0.9
+
+
+def test_recall_on_very_different_lengths(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").orderBy("vec_id").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], np.float64)
+    vectors *= np.exp(np.random.default_rng(5).standard_normal((len(ids), 1)))
+    frame = spark.createDataFrame(list(zip(ids.tolist(), vectors.tolist())), "vec_id bigint, embedding array<double>")
+    got, hits = listed(nearest_neighbours(frame, F.col("vec_id") % 20 == 0)), 0
+    for query, found in got.items():
+        scores = vectors @ vectors[ids == query][0]
+        scores[ids == query] = -np.inf
+        hits += len({i for i, _ in found} & set(ids[np.argsort(-scores)[:20]].tolist()))
+    assert hits / (20 * len(got)) >= 0.95

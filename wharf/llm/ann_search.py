@@ -95,7 +95,8 @@ def train_router(sample: np.ndarray, parts: int = PARTS, k: int = 10, width: int
     parts = 1 << int(np.log2(max(1, min(parts, len(vectors) // 50))))
     if parts == 1:
         return Router(np.zeros((vectors.shape[1] + 1, 1), np.float32), np.zeros((2, 1), np.float32))
-    near = neighbour_graph(vectors, k)
+    # Long vectors are near to many directions, so the graph needs the lengths that the inputs leave out.
+    near = neighbour_graph(sample, k)
     part = balanced_parts(near, parts, rng)
     wanted = np.zeros((len(vectors), parts), np.float32)
     np.add.at(wanted, (np.repeat(np.arange(len(vectors)), k), part[near].ravel()), 0.5 / k)
