@@ -77,3 +77,11 @@ def test_recall_on_very_different_lengths(spark, data_root):
         scores[ids == query] = -np.inf
         hits += len({i for i, _ in found} & set(ids[np.argsort(-scores)[:20]].tolist()))
     assert hits / (20 * len(got)) >= 0.95
+
+
+def test_ties_of_different_vectors_go_to_the_smaller_id(spark):
+    rng = random.Random(6)
+    rows = [(i, [1.0] + [rng.choice([-1.0, 0.0, 1.0]) for _ in range(7)]) for i in rng.sample(range(1000), 400)]
+    vectors = spark.createDataFrame(rows + rows[:40] * 12, "vec_id bigint, embedding array<double>").repartition(4)
+    got = listed(nearest_neighbours(vectors, F.col("vec_id") % 5 == 0, k=7, covered=1.1))
+    assert got == brute_force(rows, lambda i: i % 5 == 0, 7)

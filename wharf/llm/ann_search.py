@@ -147,28 +147,33 @@ def _nearest(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
     own, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
     asked, held = _matrix(queries["vector"], np.float64), _matrix(vectors["vector"], np.float64)
-    # Of equal vectors only the k + 1 with the smallest ids can be among the nearest.
+    # Of equal vectors only the k + 1 with the smallest ids can be among the nearest; a repeated row is one.
     _, same = np.unique(held, axis=0, return_inverse=True)
     order = np.lexsort((ids, same.ravel()))
     group = same.ravel()[order]
+    first = np.append(True, (np.diff(group) != 0) | (np.diff(ids[order]) != 0))
+    order, group = order[first], group[first]
     order = order[np.arange(len(order)) - np.searchsorted(group, group) <= k]
     ids, held = ids[order], held[order]
+    # At least twice the most by which two ways to sum a product of length-1 vectors can differ.
+    margin = 4 * held.shape[1] * np.finfo(np.float64).eps * np.linalg.norm(held, axis=1).max()
+    border = max(len(ids) - k - 1, 0)
     out = []
     for at in range(0, len(own), 256):
         block = asked[at : at + 256]
         rough = block @ held.T
-        # Enough to hold all copies of the vector at the border, whose products may round differently.
-        most = min(2 * k + 2, len(ids))
-        near = np.argpartition(-rough, most - 1, axis=1)[:, :most]
-        score = np.zeros(near.shape)
+        # The query itself may be among the k + 1 best. All that may tie with the last of them are scored exactly.
+        least = np.partition(rough, border, axis=1)[:, border] - margin * np.linalg.norm(block, axis=1)
+        row, near = np.nonzero(rough >= least[:, None])
+        other = ids[near] != own[at + row]
+        row, near = row[other], near[other]
+        score = np.zeros(len(near))
         for d in range(held.shape[1]):
-            score += block[:, d, None] * held[near, d]
-        score[ids[near] == own[at : at + 256, None]] = -np.inf
-        best = np.lexsort((ids[near], -score), axis=1)[:, :k]
-        near, score = np.take_along_axis(near, best, 1), np.take_along_axis(score, best, 1)
-        query = np.repeat(own[at : at + 256], near.shape[1])
-        keep = np.isfinite(score.ravel())
-        out.append((query[keep], ids[near].ravel()[keep], score.ravel()[keep]))
+            score += block[row, d] * held[near, d]
+        best = np.lexsort((ids[near], -score, row))
+        row, near, score = row[best], near[best], score[best]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < k
+        out.append((own[at + row[keep]], ids[near[keep]], score[keep]))
     query, found, score = (np.concatenate(x) for x in zip(*out))
     return pa.table({"query_id": query, "vec_id": found, "score": score})
 
