@@ -65,6 +65,11 @@ def test_texts_of_few_words(spark):
     check(spark, texts, shortest=2, repeats=2)
 
 
+def test_texts_that_end_at_any_place_of_a_block(spark):
+    texts = [f"{'v ' * i}{'a b ' * n}" if n % 3 else f"{'a b ' * n}c" for n in range(20, 90) for i in range(3)]
+    check(spark, [t for text in texts for t in (text, "no loop")])
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(["a", "b", "a b b", "c " * 7]), max_size=40).map(" ".join), min_size=1, max_size=20))
 def test_any_texts(spark, texts):

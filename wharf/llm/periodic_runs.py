@@ -73,7 +73,8 @@ def _equal_blocks(words: np.ndarray, text: np.ndarray, a: np.ndarray, b: np.ndar
     wanted = np.zeros(text[-1] + 1, bool)
     wanted[text[a]] = True
     at = np.concatenate([np.arange(r, len(words), BLOCK) for r in COVER])
-    at = at[wanted[text[at]]]
+    # The value after a text ends its suffixes, so it takes part as well.
+    at = at[wanted[text[at]] | wanted[text[at - 1]]]
     slot = np.zeros(len(words), np.int64)
     slot[at] = np.arange(len(at))
     *ranks, final = _ranks(words, at)
