@@ -14,11 +14,20 @@ from wharf.operators.current_state import (
     merge_batches,
     read_current,
 )
-from wharf.operators.versions import committed_versions as _versions, expire_versions
+from wharf.operators.partitions import NOTE, STEPS, finish_step
 
 SCHEMA = "k bigint, rev int, val string, batch bigint"
 
 
+def merged_batches(spark, table):
+    return finish_step(spark, table)["merged_batches"]
+
+
+def buckets(table):
+    """Files of every bucket."""
+    return {d: sorted(f for f in os.listdir(f"{table}/rows/{d}") if f.endswith(".parquet")) for d in os.listdir(f"{table}/rows") if d.startswith("_bucket=")}
+
+
 def make_rows(seed=7, keys=40, batches=12):
     rnd = random.Random(seed)
     rows = []
@@ -66,10 +75,10 @@ def test_merge_equals_state_over_all_rows_and_is_idempotent(spark, workdir, widt
     later = df.where("batch > 3")
     merged = merge_batches(spark, table, later, "k", "rev", "batch", drop=["batch"], batches_per_commit=4)
     assert as_map(merged) == brute(rows)
-    commits = len(_versions(spark, table))
+    files = buckets(table)
     again = merge_batches(spark, table, later, "k", "rev", "batch", drop=["batch"])
     assert as_map(again) == brute(rows)
-    assert len(_versions(spark, table)) == commits, "re-running merged batches writes nothing"
+    assert buckets(table) == files, "re-running merged batches writes nothing"
 
 
 @pytest.mark.parametrize("width", [None, 10])
@@ -80,10 +89,9 @@ def test_merge_resumes_after_a_stop(spark, workdir, width):
     init_current_table(spark, table, df.where("batch <= 2"), "k", "rev", ["batch"], "batch", bucket_width=width)
     # a first run that only saw batches up to 6 (as if it stopped there)
     merge_batches(spark, table, df.where("batch > 2 AND batch <= 6"), "k", "rev", "batch", drop=["batch"], batches_per_commit=2)
-    merged_so_far = _versions(spark, table)[-1][1]["merged_batches"]
-    assert merged_so_far == [3, 4, 5, 6]
+    assert merged_batches(spark, table) == [3, 4, 5, 6]
     out = merge_batches(spark, table, df.where("batch > 2"), "k", "rev", "batch", drop=["batch"])
-    assert _versions(spark, table)[-1][1]["merged_batches"] == list(range(3, 13))
+    assert merged_batches(spark, table) == list(range(3, 13))
     assert as_map(out) == brute(rows)
     assert as_map(read_current(spark, table)) == brute(rows)
 
@@ -91,20 +99,21 @@ def test_merge_resumes_after_a_stop(spark, workdir, width):
 def test_init_is_a_no_op_when_a_table_exists(spark, workdir):
     table = os.path.join(workdir, "state")
     df = spark.createDataFrame([(1, 1, "a", 1)], SCHEMA)
-    first = init_current_table(spark, table, df, "k", "rev", ["batch"])
-    assert init_current_table(spark, table, df.where("false"), "k", "rev", ["batch"]) == first
+    assert init_current_table(spark, table, df, "k", "rev", ["batch"])
+    assert not init_current_table(spark, table, df.where("false"), "k", "rev", ["batch"])
+    assert as_map(read_current(spark, table)) == {1: (1, "a")}
 
 
 def test_merge_rewrites_only_touched_buckets(spark, workdir):
     initial = [(k, 1, f"v{k}-1", 1) for k in range(100)]
     table = os.path.join(workdir, "state")
     init_current_table(spark, table, spark.createDataFrame(initial, SCHEMA), "k", "rev", ["batch"], "batch", bucket_width=10)
-    before = _versions(spark, table)[-1][1]["buckets"]
-    assert sorted(before, key=int) == [str(b) for b in range(10)]
+    before = buckets(table)
+    assert set(before) == {f"_bucket={b}" for b in range(10)}
     update = [(95, 2, "v95-2", 2), (97, 1, "late copy", 3), (123, 1, "new", 3)]
     out = merge_batches(spark, table, spark.createDataFrame(update, SCHEMA), "k", "rev", "batch", drop=["batch"])
-    after = _versions(spark, table)[-1][1]["buckets"]
-    assert {b for b in after if after[b] != before.get(b)} == {"9", "12"}
+    after = buckets(table)
+    assert {b for b in after if after[b] != before.get(b)} == {"_bucket=9", "_bucket=12"}
     assert as_map(out) == brute(initial + update)
 
 
@@ -144,7 +153,7 @@ def test_rows_without_a_batch_id_are_merged_once(spark, workdir):
     for _ in range(2):
         out = merge_batches(spark, table, later, "k", "rev", "batch", drop=["batch"])
         assert as_map(out) == {1: (2, "b"), 2: (1, "c"), 3: (1, "d")}
-    assert len(_versions(spark, table)) == 2
+    assert merged_batches(spark, table) == [None, 5]
 
 
 def test_an_equal_version_of_an_earlier_batch_wins_even_if_merged_later(spark, workdir):
@@ -154,12 +163,50 @@ def test_an_equal_version_of_an_earlier_batch_wins_even_if_merged_later(spark, w
     assert as_map(out) == {1: (3, "early")}
 
 
-def test_expiry_keeps_what_newer_versions_point_at(spark, workdir):
+@pytest.mark.parametrize("stopped", ["before the note", "within the note", "before replacing", "while replacing"])
+def test_a_stop_within_a_step_loses_nothing(spark, workdir, monkeypatch, stopped):
+    from wharf.operators import partitions
+
+    table = os.path.join(workdir, "state")
+    rows = [(k, 1, "a", 1) for k in range(30)]
+    init_current_table(spark, table, spark.createDataFrame(rows, SCHEMA), "k", "rev", ["batch"], "batch", bucket_width=10)
+    later = spark.createDataFrame([(5, 2, "b", 2), (15, 2, "b", 2)], SCHEMA)
+
+    def merge():
+        return merge_batches(spark, table, later, "k", "rev", "batch", drop=["batch"])
+
+    write_json, write_text = partitions.paths.write_json, partitions.paths.write_text
+    with monkeypatch.context() as broken:
+        if stopped == "while replacing":
+            # The partitions are replaced, but one is lost again before that is noted.
+            def stop(spark, path, text):
+                moved = os.path.join(table, "rows", "_bucket=0")
+                os.rename(moved, os.path.join(workdir, "lost"))
+                raise InterruptedError
+
+            broken.setattr(partitions.paths, "write_text", lambda s, p, t: stop(s, p, t) if p.endswith("DONE") else write_text(s, p, t))
+        else:
+            def stop(spark, path, payload):
+                if stopped == "within the note":
+                    write_text(spark, path, '{"changed"')
+                elif stopped == "before replacing":
+                    write_json(spark, path, payload)
+                raise InterruptedError
+
+            broken.setattr(partitions.paths, "write_json", stop)
+        with pytest.raises(InterruptedError):
+            merge()
+    want = {k: (1, "a") for k in range(30)} | {5: (2, "b"), 15: (2, "b")}
+    if stopped in ("before replacing", "while replacing"):
+        assert as_map(read_current(spark, table)) == want
+    assert as_map(merge()) == want
+
+
+def test_steps_do_not_pile_up(spark, workdir):
     table = os.path.join(workdir, "state")
     init_current_table(spark, table, spark.createDataFrame([(k, 1, "a", 1) for k in range(30)], SCHEMA), "k", "rev", ["batch"], "batch", bucket_width=10)
     for b in range(2, 6):
         merge_batches(spark, table, spark.createDataFrame([(5, b, f"b{b}", b)], SCHEMA), "k", "rev", "batch", drop=["batch"])
-    before = as_map(read_current(spark, table))
-    assert len(expire_versions(spark, table, keep=1)) == 4
-    assert as_map(read_current(spark, table)) == before and before[5] == (5, "b5")
-    assert expire_versions(spark, table, keep=1) == []
+    assert as_map(read_current(spark, table))[5] == (5, "b5")
+    (step,) = os.listdir(os.path.join(table, STEPS))
+    assert {f for f in os.listdir(os.path.join(table, STEPS, step)) if not f.startswith(".")} == {NOTE, "DONE"}

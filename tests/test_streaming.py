@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from wharf.streaming.log_ingest import ingest_unique
-from wharf.streaming.rolling_retention import maintain_recent, read_retained
+from wharf.streaming.rolling_retention import maintain_recent, merge_recent, read_retained
 
 SCHEMA = "entry_id bigint, ts timestamp_ntz, msg string"
 T0 = datetime(2024, 6, 1)
@@ -57,50 +57,42 @@ def test_rolling_table_keeps_one_day_of_the_newest_event(spark, workdir):
     assert got.where(F.col("entry_id") == 3).count() == 1
 
 
-def test_rolling_table_rewrites_only_the_hours_it_touches(spark, workdir):
-    from wharf.operators.versions import committed_versions as _versions
+def slots(table):
+    """Files of every slot."""
+    return {d: sorted(f for f in os.listdir(f"{table}/rows/{d}") if f.endswith(".parquet")) for d in os.listdir(f"{table}/rows") if d.startswith("_slot=")}
+
 
+def test_rolling_table_rewrites_only_the_hours_it_touches(spark, workdir):
     inbox, table, ckpt = (os.path.join(workdir, d) for d in ("inbox", "table", "ckpt"))
     drop_file(spark, batch(range(1, 11), [0, 1, 2, 3, 4, 5, 6, 7, 8, None]), inbox, "a")
+
     def run():
         maintain_recent(
             spark.readStream.schema(SCHEMA).parquet(inbox), "entry_id", "ts", timedelta(hours=5), table, ckpt
         ).awaitTermination()
 
     run()
-    first = _versions(spark, table)[-1][1]
-    # newest is hour 8, cutoff hour 3: hours 0 and 1 end before the margin and are pruned
+    first = slots(table)
+    # newest is hour 8, so the cutoff is hour 3
     assert sorted(r[0] for r in read_retained(spark, table).collect()) == [4, 5, 6, 7, 8, 9, 10]
     drop_file(spark, batch([11, 5, 12], [8.5, 4, 2]), inbox, "b")
     run()
-    second = _versions(spark, table)[-1][1]
-    changed = {b for b, p in second["buckets"].items() if first["buckets"].get(b) != p}
+    second = slots(table)
     # the new record's hour and the hour of the re-delivered copy; hour 2 is past the cutoff
-    assert changed == {"2024-06-01 04:00:00", "2024-06-01 08:00:00"}
+    assert len([s for s in second if second[s] != first.get(s)]) == 2
     # the newest event is now hour 8.5, so the cutoff is 3.5 and entry 4 (hour 3) leaves
     assert sorted(r[0] for r in read_retained(spark, table).collect()) == [5, 6, 7, 8, 9, 10, 11]
 
 
-def test_replayed_micro_batch_and_unfinished_version_change_nothing(spark, workdir):
-    from wharf.operators.versions import committed_versions as _versions
-    from wharf.streaming.rolling_retention import _merge_batch
-
+def test_rolling_table_stays_bounded_and_merges_repeats_once(spark, workdir):
     table = os.path.join(workdir, "table")
-    rows = spark.createDataFrame(batch([1, 2, 2, 3], [0, 1, 1, None]), SCHEMA)
-    _merge_batch(rows, 0, "entry_id", "ts", timedelta(days=1), table)
-    before = sorted(tuple(r) for r in read_retained(spark, table).collect())
-    # a crash after the data but before the manifest leaves a version folder without one
-    os.makedirs(os.path.join(table, "v000000000001-crashed", "data"))
-    assert len(_versions(spark, table)) == 1
-    # the replay of batch 0 after a restart is skipped
-    _merge_batch(rows, 0, "entry_id", "ts", timedelta(days=1), table)
-    assert len(_versions(spark, table)) == 1
-    # batch 1 is then written again in full and readers see it once
-    more = spark.createDataFrame(batch([3, 4], [None, 2]), SCHEMA)
-    _merge_batch(more, 1, "entry_id", "ts", timedelta(days=1), table)
-    after = sorted(r[0] for r in read_retained(spark, table).collect())
-    assert after == [1, 2, 3, 4]
-    assert sorted(r[0] for r in before) == [1, 2, 3]
+    for start in range(0, 60, 4):
+        for _ in range(2):
+            rows = spark.createDataFrame(batch(range(start, start + 4), range(start, start + 4)), SCHEMA)
+            merge_recent(rows, "entry_id", "ts", timedelta(hours=5), table)
+    assert sorted(r[0] for r in read_retained(spark, table).collect()) == list(range(54, 60))
+    assert len(slots(table)) <= 8
+    assert spark.read.parquet(f"{table}/rows").count() <= 12
 
 
 def test_a_new_checkpoint_loses_no_records(spark, workdir):

@@ -8,13 +8,11 @@ later batch never replaces an equal version). It is computed as
 every task reduces its own rows to one per key. Rows are sorted by key in each task, as
 Spark aggregates structs by sorting.
 
-A current-state table is a folder of versions. Each version's manifest maps key
-ranges (buckets of ``bucket_width`` consecutive keys) to the folder holding their
-rows, so a merge rewrites only the buckets its batches touch and the new version
-points at the untouched ones of the version before. Keys that grow over time
-(order numbers) make a day's batches touch a few recent buckets, so a merge costs
-in proportion to the batch, not to the table. Without ``bucket_width`` the table
-is one bucket and every merge rewrites it.
+A current-state table is a Parquet table partitioned by key range (buckets of
+``bucket_width`` consecutive keys), and a merge replaces only the buckets its batches
+touch. Keys that grow over time (order numbers) make a day's batches touch a few recent
+buckets, so a merge costs in proportion to the batch, not to the table. Without
+``bucket_width`` the table is one bucket and every merge rewrites it.
 """
 
 from __future__ import annotations
@@ -24,13 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wharf.operators.versions import BUCKET, commit_version, newest_version, read_version
-
-WHOLE = "all"
-"""Manifest name of the single bucket of a table without ``bucket_width``."""
-NULL_KEYS = "none"
-"""Bucket of the rows whose key is null."""
+from wharf.operators.partitions import finish_step, read_partitions, replace_partitions
 
+BUCKET = "_bucket"
+"""Partition column of a stored table: the key range of a row, null for rows without a key."""
+_ROWS = "rows"
 
 _FIRST = 2**63 - 1
 """Rank of rows of an unknown batch: every known one wins a tie."""
@@ -87,22 +83,27 @@ _BATCH = "_from_batch"
 
 
 def _rows(stored: DataFrame) -> DataFrame:
-    return stored.drop(_BATCH)
+    return stored.drop(_BATCH, BUCKET)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged table: every bucket of its latest committed version."""
-    cur = newest_version(spark, table_dir)
-    if cur is None:
-        raise FileNotFoundError(f"no committed version under {table_dir}")
-    return _rows(read_version(spark, cur[1]))
+    """The merged table."""
+    finish_step(spark, table_dir)
+    return _rows(read_partitions(spark, table_dir, _ROWS))
+
+
+def bucket_of(key: str, width: int | None) -> F.Column:
+    """The number of the key range that a row belongs to."""
+    return F.lit(0).cast("long") if width is None else F.floor(F.col(f"`{key}`") / F.lit(width)).cast("long")
 
 
-def _bucket_of(key: str, width: int | None) -> F.Column:
+def in_buckets(stored: DataFrame, touching: DataFrame, key: str, width: int | None) -> DataFrame:
+    """Stored rows of those buckets that other rows fall in; no other bucket is read."""
     if width is None:
-        return F.lit(WHOLE)
-    number = F.floor(F.col(f"`{key}`") / F.lit(width)).cast("long").cast("string")
-    return F.coalesce(number, F.lit(NULL_KEYS))
+        return stored
+    touched = {r[0] for r in touching.select(bucket_of(key, width)).distinct().collect()}
+    chosen = F.col(BUCKET).isin(sorted(b for b in touched if b is not None))
+    return stored.where(chosen | F.col(BUCKET).isNull() if None in touched else chosen)
 
 
 def _stored(rows: DataFrame, drop: Sequence[str], batch_column: str | None) -> DataFrame:
@@ -115,7 +116,7 @@ def _state(stored: DataFrame, key: str, version: str, width: int | None) -> Data
     """The winning row of every key with its bucket."""
     tie = F.coalesce(-F.col(_BATCH), F.lit(-_FIRST))
     best = latest_version(stored.withColumn("_tie", tie), key, version)
-    return best.withColumn(BUCKET, _bucket_of(key, width))
+    return best.withColumn(BUCKET, bucket_of(key, width))
 
 
 def init_current_table(
@@ -127,21 +128,19 @@ def init_current_table(
     drop: Sequence[str] = (),
     first_by: str | None = None,
     bucket_width: int | None = None,
-) -> str:
-    """Write the initial current-state table (version 0); a no-op if one exists.
+) -> bool:
+    """Write the initial current-state table; returns False and does nothing if one exists.
 
     ``first_by``, the batch column, breaks ties of equal version: the smallest value wins.
     ``bucket_width`` (for a numeric key) sets the key range of one bucket, the
     unit a later merge rewrites; a fixed width makes the number of buckets grow with the
-    table. Returns the version's folder.
+    table.
     """
-    if newest_version(spark, table_dir) is None:
-        stored = _stored(rows, drop, first_by)
-        commit_version(
-            spark, table_dir, _state(stored, key, version, bucket_width), stored.schema, None,
-            merged_batches=[], bucket_width=bucket_width, key=key,
-        )
-    return newest_version(spark, table_dir)[0]
+    if finish_step(spark, table_dir) is not None:
+        return False
+    state = _state(_stored(rows, drop, first_by), key, version, bucket_width)
+    replace_partitions(spark, table_dir, {_ROWS: (state, BUCKET)}, merged_batches=[], bucket_width=bucket_width)
+    return True
 
 
 def merge_batches(
@@ -159,23 +158,21 @@ def merge_batches(
     A batch is the set of rows with one ``batch_column`` value (rows without one are a batch
     of their own); batches are merged in ascending order. A merged row replaces its key's row
     only when its version is higher, or equal and from an earlier batch; new keys are
-    inserted; nothing is deleted. Each commit writes a new version whose manifest
-    lists every batch merged so far, so a batch that was already merged is
-    skipped (re-running it changes nothing) and a run that stops resumes at the
-    first unmerged batch. Earlier versions stay on storage.
+    inserted; nothing is deleted. The table remembers which batches it holds, so a batch that
+    was already merged is skipped (re-running it changes nothing) and a run that stops resumes
+    at the first unmerged batch.
 
     A commit reads and rewrites only the buckets that its batches touch; the
     distinct bucket numbers of the pending rows are the only values collected.
     ``batches_per_commit`` bounds the work of one commit; by default all pending
     batches are merged in one job. Returns the merged table.
     """
-    cur = newest_version(spark, table_dir)
-    if cur is None:
+    facts = finish_step(spark, table_dir)
+    if facts is None:
         raise FileNotFoundError(f"initialise {table_dir} with init_current_table first")
-    log = cur[1]
-    width = log["bucket_width"]
-    done = set(log["merged_batches"])
+    width, merged = facts["bucket_width"], facts["merged_batches"]
     batch_ids = [r[0] for r in updates.select(batch_column).distinct().orderBy(batch_column).collect()]
+    done = set(merged)
     pending = [b for b in batch_ids if b not in done]
     step = batches_per_commit or max(1, len(pending))
     batch = F.col(f"`{batch_column}`")
@@ -183,12 +180,8 @@ def merge_batches(
         chunk = pending[i : i + step]
         chosen = batch.isin([b for b in chunk if b is not None])
         rows = _stored(updates.where(chosen | batch.isNull() if None in chunk else chosen), drop, batch_column)
-        touched = None
-        if width is not None:
-            touched = {r[0] for r in rows.select(_bucket_of(key, width)).distinct().collect()}
-        base = read_version(spark, log, touched).select(*rows.columns)
-        log = commit_version(
-            spark, table_dir, _state(base.unionByName(rows), key, version, width), rows.schema, log,
-            merged_batches=log["merged_batches"] + chunk, bucket_width=width, key=key,
-        )
-    return _rows(read_version(spark, log))
+        base = in_buckets(read_partitions(spark, table_dir, _ROWS), rows, key, width).select(*rows.columns)
+        merged = merged + chunk
+        state = _state(base.unionByName(rows), key, version, width)
+        replace_partitions(spark, table_dir, {_ROWS: (state, BUCKET)}, merged_batches=merged, bucket_width=width)
+    return read_current(spark, table_dir)

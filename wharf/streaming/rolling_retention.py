@@ -1,27 +1,23 @@
 """A table that holds only the most recent span of a log stream.
 
-The table is kept in buckets of event time (one per hour by default, plus one for
-records without a time). Each micro-batch is merged by one Spark job: its records
-newer than the cutoff (the newest event time seen so far minus the maximum age)
-are de-duplicated by key against the buckets they fall in, and only those buckets
-are rewritten. Records that share a key are copies, with the same event time, so
-they always meet in one bucket. Buckets that lie wholly before the cutoff leave
-the table's manifest without being rewritten, and the bucket the cutoff falls in
-is filtered when the table is read. Records with no event time have no known age
-and are kept. A record's age comes from its event time, not its arrival, and the
-cutoff only moves forward, so a copy of a record that was already cut is cut
-again.
-
-The table stays bounded by the retention span instead of growing with the whole
-stream, and a micro-batch costs in proportion to the hours it touches. Every
-version's manifest names the last micro-batch of each stream that wrote to the table; a
-micro-batch replayed after a restart is skipped, so reruns neither lose nor duplicate
-records. A stream with a new checkpoint counts its batches anew and is told apart by the id
-in its checkpoint. The last few versions are kept for readers that still hold them.
+The table is partitioned by event time into slots that are used in turn, like the hours of a
+clock: one slot more than the retained span has hours (or days), and one for records without a
+time. Each micro-batch is merged by one Spark job. Its records newer than the cutoff (the newest
+event time seen so far minus the maximum age) are de-duplicated by key against the slots they
+fall in, and only those slots are replaced. What a slot still held from its last turn lies
+before the cutoff by then and goes, so the table stays bounded by the retention span. Older
+records in slots that are not due yet are filtered when the table is read.
+
+Records that share a key are copies, with the same event time, so they always meet in one slot.
+Records without an event time have no known age and are kept. A record's age comes from its event
+time, not its arrival, and the cutoff only moves forward, so a copy of a record that was
+already cut is cut again. Merging a micro-batch twice changes nothing, so a restart neither
+loses nor duplicates records.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,79 +26,65 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wharf import paths
 from wharf.functions.columns import timestamp_literal
-from wharf.operators.versions import BUCKET, commit_version, expire_versions, newest_version, read_version
+from wharf.operators.partitions import finish_step, read_partitions, replace_partitions
 from wharf.session import scratch_dir
 from wharf.sources.snapshot import MAX_BATCH, read_dataset_stream
 
-VERSIONS_KEPT = 10
-"""Versions that stay for readers of an earlier state."""
-NO_TIME = "none"
-"""Bucket of the records without an event time."""
-BUCKET_UNITS = {"hour": timedelta(hours=1), "day": timedelta(days=1)}
-"""Bucket sizes: ``date_trunc`` units and their length."""
-PRUNE_MARGIN = timedelta(hours=2)
-"""Buckets are pruned this long after they end; reads filter by the exact cutoff."""
+SLOT = "_slot"
+"""Partition column of the table."""
+NO_TIME = -1
+"""Slot of the records without an event time."""
+SLOT_UNITS = {"hour": timedelta(hours=1), "day": timedelta(days=1)}
+"""Spans of event time that one slot may hold."""
+SPARE_SLOTS = 3
+"""Slots beyond the retained span: its two ends, and an hour that a clock change repeats."""
 
 
-def _cutoff_filter(df: DataFrame, ts_col: str, cutoff: str | None) -> DataFrame:
+def _cutoff_filter(df: DataFrame, ts_col: str, cutoff: datetime | None) -> DataFrame:
     if cutoff is None:
         return df
-    lit = timestamp_literal(datetime.fromisoformat(cutoff), df.schema[ts_col].dataType)
-    return df.where(F.col(f"`{ts_col}`").isNull() | (F.col(f"`{ts_col}`") >= lit))
+    return df.where(F.col(f"`{ts_col}`").isNull() | (F.col(f"`{ts_col}`") >= timestamp_literal(cutoff, df.schema[ts_col].dataType)))
+
+
+def _cutoff(newest: str | None, max_age: timedelta) -> datetime | None:
+    return None if newest is None else datetime.fromisoformat(newest) - max_age
 
 
 def read_retained(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
-    """The records of the latest committed version within its retention span."""
-    version = newest_version(spark, table_dir)
-    if version is None:
+    """The records of the table within its retention span."""
+    facts = finish_step(spark, table_dir)
+    if facts is None:
         if schema is None:
-            raise FileNotFoundError(f"no committed version under {table_dir}")
+            raise FileNotFoundError(f"no table under {table_dir}")
         return spark.createDataFrame([], schema)
-    log = version[1]
-    return _cutoff_filter(read_version(spark, log), log["ts_col"], log["cutoff"])
+    cutoff = _cutoff(facts["newest"], timedelta(seconds=facts["max_age_s"]))
+    return _cutoff_filter(read_partitions(spark, table_dir, "rows"), facts["ts_col"], cutoff).drop(SLOT)
 
 
-def _bucket(ts_col: str, unit: str) -> F.Column:
-    start = F.date_format(F.date_trunc(unit, F.col(f"`{ts_col}`")), "yyyy-MM-dd HH:mm:ss")
-    return F.coalesce(start, F.lit(NO_TIME))
+def _slot(ts_col: str, unit: str, max_age: timedelta) -> F.Column:
+    ts = F.col(f"`{ts_col}`")
+    number = F.datediff(ts, F.lit("1970-01-01"))
+    if unit == "hour":
+        number = number * 24 + F.hour(ts)
+    return F.coalesce(F.pmod(number, F.lit(math.ceil(max_age / SLOT_UNITS[unit]) + SPARE_SLOTS)), F.lit(NO_TIME))
 
 
-def _merge_batch(
-    batch: DataFrame, batch_id: int, key: str, ts_col: str, max_age: timedelta, table_dir: str, unit: str = "hour", stream: str = ""
-) -> None:
+def merge_recent(batch: DataFrame, key: str, ts_col: str, max_age: timedelta, table_dir: str, unit: str = "hour") -> None:
+    """Merge records into the table; those before the cutoff, and keys it already has, change nothing."""
     spark = batch.sparkSession
-    version = newest_version(spark, table_dir)
-    previous = version[1] if version else None
-    merged = dict(previous["streams"]) if previous else {}
-    if merged.get(stream, -1) >= batch_id:
+    facts = finish_step(spark, table_dir)
+    seen = [batch.agg(F.max(ts_col).cast("string")).first()[0], facts and facts["newest"]]
+    newest = max(filter(None, seen), key=datetime.fromisoformat, default=None)
+    cutoff = _cutoff(newest, max_age)
+    fresh = _cutoff_filter(batch, ts_col, cutoff).withColumn(SLOT, _slot(ts_col, unit, max_age))
+    touched = [r[0] for r in fresh.select(SLOT).distinct().collect()]
+    if not touched:
         return
-    newest_in_batch = batch.agg(F.max(ts_col).cast("string")).first()[0]
-    candidates = [t for t in (newest_in_batch, previous and previous["newest"]) if t]
-    newest = max(candidates, key=datetime.fromisoformat) if candidates else None
-    cutoff = None if newest is None else str(datetime.fromisoformat(newest) - max_age)
-    fresh = _cutoff_filter(batch, ts_col, cutoff).withColumn(BUCKET, _bucket(ts_col, unit))
-    touched = {r[0] for r in fresh.select(BUCKET).distinct().collect()}
-    rows = fresh.dropDuplicates([key]) if touched else None
-    if touched and previous:
-        base = _cutoff_filter(read_version(spark, previous, touched), ts_col, cutoff).withColumn(BUCKET, _bucket(ts_col, unit))
+    rows = fresh.dropDuplicates([key])
+    if facts is not None:
+        base = _cutoff_filter(read_partitions(spark, table_dir, "rows").where(F.col(SLOT).isin(touched)), ts_col, cutoff)
         rows = base.unionByName(rows.join(base.select(key), key, "left_anti"))
-
-    def stays(bucket: str) -> bool:
-        """Whether a bucket may still hold rows after the cutoff, with a margin for clock shifts."""
-        if cutoff is None or bucket == NO_TIME:
-            return True
-        return datetime.fromisoformat(bucket) > datetime.fromisoformat(cutoff) - BUCKET_UNITS[unit] - PRUNE_MARGIN
-
-    commit_version(
-        spark, table_dir, rows, batch.schema, previous, keep=stays,
-        streams=merged | {stream: batch_id}, newest=newest, cutoff=cutoff, ts_col=ts_col,
-    )
-    expire_versions(spark, table_dir, keep=VERSIONS_KEPT)
-
-
-def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
-    """The id that a stream keeps in its checkpoint over restarts."""
-    return (paths.read_json(spark, paths.join(checkpoint_dir, "metadata")) or {}).get("id", "")
+    replace_partitions(spark, table_dir, {"rows": (rows, SLOT)}, newest=newest, ts_col=ts_col, max_age_s=max_age.total_seconds())
 
 
 def maintain_recent(
@@ -113,21 +95,17 @@ def maintain_recent(
     table_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    bucket_unit: str = "hour",
+    slot_unit: str = "hour",
 ) -> StreamingQuery:
     """Start keeping ``table_dir`` at the records within ``max_age`` of the newest event time.
 
-    ``bucket_unit`` (``hour`` or ``day``) is the span of event time rewritten as
-    one piece; pick one much shorter than ``max_age``.
+    ``slot_unit`` (``hour`` or ``day``) is the span of event time rewritten as
+    one piece; pick one much shorter than ``max_age``, and keep both for the life of the table.
     """
-    if bucket_unit not in BUCKET_UNITS:
-        raise ValueError(f"bucket_unit must be one of {sorted(BUCKET_UNITS)}")
+    if slot_unit not in SLOT_UNITS:
+        raise ValueError(f"slot_unit must be one of {sorted(SLOT_UNITS)}")
     return (
-        stream.writeStream.foreachBatch(
-            lambda df, batch_id: _merge_batch(
-                df, batch_id, key, ts_col, max_age, table_dir, bucket_unit, _stream_id(df.sparkSession, checkpoint_dir)
-            )
-        )
+        stream.writeStream.foreachBatch(lambda df, _: merge_recent(df, key, ts_col, max_age, table_dir, slot_unit))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
