@@ -11,6 +11,7 @@ import os
 import pytest
 
 from tests.multiset import sql_difference
+from wharf import SALES_DATASETS
 from wharf.plans import (
     exports,
     journal,
@@ -19,23 +20,35 @@ from wharf.plans import (
     query_jobs,
     relocation,
     restore_jobs,
+    sales_cube,
     sales_marts,
     sales_reports,
     staging,
     storage_reports,
 )
-from wharf.streaming import log_ingest, rolling_retention
+from wharf.streaming import log_ingest, rolling_retention, silent_hosts
 
 
 
-def restored_order_count(spark, snapshot_dir):
-    """The smoke check counts a table that a restore left."""
-    restore_jobs.ensure_restored(spark, snapshot_dir, ["order_headers"])
-    return restore_jobs.order_count(spark)
+def restored(job, *datasets):
+    """A job on restored tables, after their restore."""
+
+    def run(spark, snapshot_dir):
+        restore_jobs.ensure_restored(spark, snapshot_dir, datasets)
+        return job(spark)
+
+    run.__name__ = job.__name__
+    return run
 
 
 JOBS = [
     (orders.order_history, orders.ORDER_HISTORY_SQL),
+    (orders.order_lines_as_of, orders.ORDER_LINES_AS_OF_SQL),
+    (orders.open_orders_over_time, orders.OPEN_ORDERS_SQL),
+    (orders.clustered_orders, orders.CLUSTERED_ORDERS_SQL),
+    (sales_cube.refresh_sales_cube, sales_cube.SALES_CUBE_SQL),
+    (journal.journal_message_templates, journal.MESSAGE_TEMPLATES_SQL),
+    (silent_hosts.silent_hosts, silent_hosts.SILENT_HOSTS_SQL),
     (sales_marts.build_sales_star, sales_marts.SALES_FACTS_SQL),
     (sales_marts.customer_rfm, sales_marts.CUSTOMER_RFM_SQL),
     (sales_marts.products_bought_together, sales_marts.PRODUCTS_TOGETHER_SQL),
@@ -44,14 +57,14 @@ JOBS = [
     (restore_jobs.restore_selected, restore_jobs.SELECTED_TABLE_COUNTS_SQL),
     (restore_jobs.restore_and_verify, restore_jobs.RESTORE_CHECK_SQL),
     (restore_jobs.setup_sample_warehouse, restore_jobs.SETUP_REPORT_SQL),
-    (query_jobs.order_keys, query_jobs.ORDER_KEYS_SQL),
-    (query_jobs.all_order_columns, query_jobs.ALL_ORDER_COLUMNS_SQL),
+    (restored(query_jobs.order_keys, "order_headers"), query_jobs.ORDER_KEYS_SQL),
+    (restored(query_jobs.all_order_columns, "order_headers"), query_jobs.ALL_ORDER_COLUMNS_SQL),
     (query_jobs.journal_row_count, query_jobs.JOURNAL_ROW_COUNT_SQL),
     (query_jobs.first_orders_by_key, query_jobs.FIRST_ORDERS_BY_KEY_SQL),
-    (query_jobs.shipped_order_count, query_jobs.SHIPPED_ORDER_COUNT_SQL),
+    (restored(query_jobs.shipped_order_count, "order_headers"), query_jobs.SHIPPED_ORDER_COUNT_SQL),
     (query_jobs.territory_groups, query_jobs.TERRITORIES_PER_GROUP_SQL),
-    (restored_order_count, query_jobs.ORDER_COUNT_SQL),
-    (query_jobs.exported_order_count, query_jobs.ORDER_COUNT_TEXT_SQL),
+    (restored(restore_jobs.order_count, "order_headers"), query_jobs.ORDER_COUNT_SQL),
+    (restored(query_jobs.exported_order_count, "order_headers"), query_jobs.ORDER_COUNT_TEXT_SQL),
     (orders.current_order_headers, orders.CURRENT_ORDER_HEADERS_SQL),
     (orders.late_extract_report, orders.LATE_EXTRACTS_SQL),
     (sales_reports.territory_sales_rollup, sales_reports.TERRITORY_ROLLUP_SQL),
@@ -64,9 +77,9 @@ JOBS = [
     (exports.export_order_lines, exports.EXPORTED_ORDER_LINES_SQL),
     (exports.export_order_headers, exports.EXPORTED_ORDER_HEADERS_SQL),
     (exports.export_journal, exports.EXPORTED_JOURNAL_SQL),
-    (relocation.relocate_order_lines, relocation.RELOCATED_ORDER_LINES_SQL),
-    (relocation.relocate_orders_by_status, relocation.RELOCATED_ORDERS_SQL),
-    (relocation.relocate_warehouse, relocation.RELOCATED_WAREHOUSE_SQL),
+    (restored(relocation.relocate_order_lines, "order_lines"), relocation.RELOCATED_ORDER_LINES_SQL),
+    (restored(relocation.relocate_orders, "order_headers"), relocation.RELOCATED_ORDERS_SQL),
+    (restored(relocation.relocate_warehouse, *SALES_DATASETS), relocation.RELOCATED_WAREHOUSE_SQL),
     (journal.recent_journal, journal.RECENT_JOURNAL_SQL),
     (journal.journal_retention_impact, journal.RETENTION_IMPACT_SQL),
     (journal.vacuum_journal, journal.VACUUMED_JOURNAL_SQL),

@@ -125,6 +125,11 @@ def timestamp_literal(value: datetime, data_type: DataType) -> Column:
     raise TypeError(f"not a timestamp type: {data_type.simpleString()}")
 
 
+def value_literal(value: object, data_type: DataType) -> Column:
+    """A value read from a column as a literal of the column's type, whatever time zone Python runs in."""
+    return timestamp_literal(value, data_type) if isinstance(value, datetime) else F.lit(value)
+
+
 def retention_cutoff(df: DataFrame, ts_col: str, as_of: datetime, max_age: timedelta) -> Column:
     """``as_of - max_age`` as a literal of ``ts_col``'s type."""
     return timestamp_literal(as_of - max_age, df.schema[ts_col].dataType)

@@ -40,13 +40,17 @@ def source_state(spark: SparkSession, path: str) -> dict:
 
 
 def is_current_copy(spark: SparkSession, folder: str, source: str, partition_by: Sequence[str] = ()) -> bool:
-    """Whether a folder holds a finished copy of the source in its present state."""
+    """Whether a folder holds a finished copy of the source in its present state.
+
+    A copy of such a copy counts too, as a table has after it was moved.
+    """
     note = paths.read_json(spark, paths.join(folder, NOTE))
-    return (
-        note is not None
-        and note == {"source": source_state(spark, source), "partition_by": list(partition_by)}
-        and is_committed(spark, folder)
-    )
+    if note is None or note["partition_by"] != list(partition_by) or not is_committed(spark, folder):
+        return False
+    if note["source"] == source_state(spark, source):
+        return True
+    between = note["source"]["path"]
+    return paths.exists(spark, between) and note["source"] == source_state(spark, between) and is_current_copy(spark, between, source, partition_by)
 
 
 def set_aside(spark: SparkSession, folder: str, root: str, why: str) -> str:

@@ -15,11 +15,11 @@ from wharf import catalog, paths
 from wharf.operators.verify import verify_contents
 
 
-def locations_in_use(spark: SparkSession, namespaces: Iterable[str]) -> list[str]:
-    """Where the tables of some namespaces are stored, with one catalog call for each namespace."""
+def locations_in_use(spark: SparkSession) -> list[str]:
+    """Where all registered tables are stored, with one catalog call for each namespace."""
     found = []
-    for namespace in sorted(set(namespaces)):
-        for row in spark.sql(f"SHOW TABLE EXTENDED IN {catalog.quote(namespace)} LIKE '*'").collect():
+    for namespace in spark.sql("SHOW NAMESPACES").collect():
+        for row in spark.sql(f"SHOW TABLE EXTENDED IN {namespace[0]} LIKE '*'").collect():
             found += re.findall(r"^Location: (.+)$", row["information"], re.MULTILINE)
     return [paths.qualify(spark, location) for location in found]
 
@@ -28,14 +28,14 @@ def expire_superseded(spark: SparkSession, copies: Mapping[str, Iterable[str]],
     """Delete superseded copies of tables; ``table_name, location, row_count, action``.
 
     ``copies`` maps table names to the folders that restores wrote for them, ``sources`` to the
-    rows the tables should have. A folder is ``current`` if a registered table reads it.
+    rows the tables should have. A folder is ``current`` if a registered table of any namespace reads it.
     Another one is ``deleted`` if its table equals its source. It is ``held`` if the table
     differs, is not registered, or the folder comes from another process. Folders that are
     gone have no row. ``row_count`` is the number of rows before.
     """
     copies = {catalog.normalize_name(t): [paths.qualify(spark, f) for f in folders] for t, folders in copies.items()}
     sources = {catalog.normalize_name(t): df for t, df in sources.items()}
-    used = locations_in_use(spark, (t.rpartition(".")[0] or spark.catalog.currentDatabase() for t in copies))
+    used = locations_in_use(spark)
     stored = [(t, f) for t, folders in copies.items() for f in folders if paths.exists(spark, f)]
     current = {f for _, f in stored if any(paths.first_overlap([f, u]) for u in used)}
     superseded = {t for t, f in stored if f not in current}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.operators.query import count_rows, run_sql, scan, top_n
-from wharf.plans.restore_jobs import ensure_restored
 from wharf.sinks.delimited import export_text
 from wharf.session import scratch_dir
 from wharf.sources.snapshot import read_dataset
@@ -14,19 +13,13 @@ from wharf.sources.snapshot import read_dataset
 ORDERS = "sales.order_headers"
 
 
-def _restored_orders(spark: SparkSession, snapshot_dir: str) -> None:
-    ensure_restored(spark, snapshot_dir, ["order_headers"])
-
-
-def order_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def order_keys(spark: SparkSession) -> DataFrame:
     """The key column of the order table, looked up by a name in mixed case."""
-    _restored_orders(spark, snapshot_dir)
     return scan(spark, "Sales.Order_Headers", ["order_id"])
 
 
-def all_order_columns(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def all_order_columns(spark: SparkSession) -> DataFrame:
     """``SELECT *`` of the restored order table."""
-    _restored_orders(spark, snapshot_dir)
     return scan(spark, ORDERS)
 
 
@@ -50,9 +43,8 @@ SHIPPED_COUNT_SQL = "SELECT COUNT(*) AS order_count FROM IDENTIFIER(:t) WHERE st
 """Parameterised count of one status; the table name and the status are bound, not pasted."""
 
 
-def shipped_order_count(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def shipped_order_count(spark: SparkSession) -> DataFrame:
     """Run the parameterised count with the order table and status 5 (shipped)."""
-    _restored_orders(spark, snapshot_dir)
     return run_sql(spark, SHIPPED_COUNT_SQL, {"t": ORDERS, "s": 5})
 
 
@@ -69,15 +61,13 @@ def territory_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return run_sql(spark, list(TERRITORY_GROUP_SCRIPT))
 
 
-def order_preview(spark: SparkSession, snapshot_dir: str, n: int = 5) -> DataFrame:
+def order_preview(spark: SparkSession, n: int = 5) -> DataFrame:
     """Any five rows of the restored order table with all columns."""
-    _restored_orders(spark, snapshot_dir)
     return top_n(scan(spark, ORDERS), n)
 
 
-def exported_order_count(spark: SparkSession, snapshot_dir: str, path: str | None = None) -> DataFrame:
+def exported_order_count(spark: SparkSession, path: str | None = None) -> DataFrame:
     """Write the order count as bare text and read the non-empty lines back as ``value``."""
-    _restored_orders(spark, snapshot_dir)
     path = path or scratch_dir(spark, "order-count")
     export_text(spark.sql(f"SELECT COUNT(*) FROM {ORDERS}"), path)
     return spark.read.text(path).where(F.col("value") != "")

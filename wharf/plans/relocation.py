@@ -5,45 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wharf import SALES_DATASETS, paths
 from wharf.operators.maintenance import relocate_table, relocate_tables
 from wharf.operators.query import scan
-from wharf.plans.restore_jobs import ensure_restored, sales_table
+from wharf.plans.restore_jobs import sales_table
 from wharf.session import scratch_dir
-from wharf.sources.snapshot import read_dataset
 
 
-def relocate_order_lines(spark: SparkSession, snapshot_dir: str, location: str | None = None) -> DataFrame:
-    """Restore ``sales.order_lines``, move it to a new location and read it from there."""
-    ensure_restored(spark, snapshot_dir, ["order_lines"])
+def relocate_order_lines(spark: SparkSession, location: str | None = None) -> DataFrame:
+    """Move ``sales.order_lines`` to a new location and read it from there."""
     target = location or paths.join(scratch_dir(spark, "relocated"), "order_lines")
     relocate_table(spark, sales_table("order_lines"), target)
     return scan(spark, sales_table("order_lines"))
 
 
-def relocate_orders_by_status(spark: SparkSession, snapshot_dir: str, location: str | None = None) -> DataFrame:
-    """Relocate the order table stored partitioned by ``status``; columns in dataset order.
-
-    A partitioned table lists its partition columns last, so the result selects
-    the dataset's own column order back.
-    """
-    ensure_restored(spark, snapshot_dir, ["order_headers"], partition_by={"order_headers": ["status"]})
+def relocate_orders(spark: SparkSession, location: str | None = None) -> DataFrame:
+    """Move ``sales.order_headers``, which may be partitioned, to a new location and read it from there."""
     target = location or paths.join(scratch_dir(spark, "relocated"), "order_headers")
     relocate_table(spark, sales_table("order_headers"), target)
-    order = read_dataset(spark, snapshot_dir, "order_headers").columns
-    return scan(spark, sales_table("order_headers")).select(*[F.col(f"`{c}`") for c in order])
-
-
-def relocate_warehouse(
-    spark: SparkSession,
-    snapshot_dir: str,
-    new_root: str | None = None,
-    datasets: Sequence[str] = SALES_DATASETS,
-) -> DataFrame:
-    """Restore every table, then move all of them below ``new_root``; rerunning skips them."""
-    ensure_restored(spark, snapshot_dir, datasets)
+    return scan(spark, sales_table("order_headers"))
+
+
+def relocate_warehouse(spark: SparkSession, new_root: str | None = None, datasets: Sequence[str] = SALES_DATASETS) -> DataFrame:
+    """Move the tables of all datasets below ``new_root``; those already there are skipped."""
     new_root = new_root or scratch_dir(spark, "relocated-warehouse")
     return relocate_tables(spark, [sales_table(d) for d in datasets], new_root)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf import paths
+from wharf.functions.columns import value_literal
 from wharf.plans.load_checks import line_amount
 from wharf.plans.orders import current_orders
 from wharf.session import scratch_dir
@@ -83,8 +84,9 @@ def values_at(df: DataFrame, column: str, places: list[int]) -> list:
     ends = df.agg(F.percentile_approx(column, shares, 10_000)).first()[0]
     value, found = F.col(column), []
     for place, low, high in zip(places, ends[::2], ends[1::2]):
-        below = df.where(value < F.lit(low)).count()
-        for r in df.where(value.between(F.lit(low), F.lit(high))).groupBy(column).count().orderBy(column).toLocalIterator():
+        low, high = (value_literal(v, df.schema[column].dataType) for v in (low, high))
+        below = df.where(value < low).count()
+        for r in df.where(value.between(low, high)).groupBy(column).count().orderBy(column).toLocalIterator():
             below += r["count"]
             if below >= place:
                 found.append(r[column])
@@ -113,7 +115,7 @@ def customer_rfm(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     else:
         limits = {score: [] for score in scores}
     return customers.select(
-        "*", *[sum([(F.col(c) > F.lit(v)).cast("int") for v in limits[score]], F.lit(1)).alias(score) for score, c in scores.items()]
+        "*", *[sum([(F.col(c) > value_literal(v, customers.schema[c].dataType)).cast("int") for v in limits[score]], F.lit(1)).alias(score) for score, c in scores.items()]
     )
 
 

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wharf import paths
 
@@ -50,5 +50,12 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return paths.join(checkpoint_root(spark), "wharf-work", f"{safe}-{new_load_id()}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of a DataFrame, computed once, written below the shared work folder and read from there."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_namespace(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
