@@ -43,3 +43,17 @@ def test_only_replaced_and_verified_folders_of_this_process_go(spark, workdir):
     assert all(spark.table(t).count() == (4 if t.endswith("damaged") else 5) for t in tables.values())
     again = expire_superseded(spark, copies, sources).collect()
     assert len(again) == 5 and "deleted" not in {r.action for r in again}
+
+
+def test_tables_of_other_namespaces_keep_their_files(spark, workdir):
+    ns = f"expiry_{os.urandom(4).hex()}"
+    for name in (ns, f"{ns}_other"):
+        spark.sql(f"CREATE NAMESPACE {name}")
+    spark.range(5).write.parquet(f"{workdir}/snap/t")
+    first, second = (
+        restore_database(spark, f"{workdir}/snap", f"{workdir}/root", tables={"t": f"{ns}.t"}, replace=True).first().location for _ in range(2)
+    )
+    catalog.create_external_table(spark, f"{ns}_other.pinned", first)
+    report = expire_superseded(spark, {f"{ns}.t": [first, second]}, {f"{ns}.t": spark.range(5)})
+    assert {r.action for r in report.collect()} == {"current"}
+    assert spark.table(f"{ns}_other.pinned").count() == 5

@@ -19,9 +19,9 @@ def batch(ids, hours):
     return [(i, None if h is None else T0 + timedelta(hours=h), f"m{i}") for i, h in zip(ids, hours)]
 
 
-def drop_file(spark, rows, folder, name):
+def drop_file(spark, rows, folder, name, schema=SCHEMA):
     tmp = folder + "-tmp-" + name
-    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(tmp)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
     part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
     os.makedirs(folder, exist_ok=True)
     shutil.copy(os.path.join(tmp, part), os.path.join(folder, f"{name}.parquet"))
@@ -119,3 +119,23 @@ def test_small_batches_give_the_same_table(spark, data_root):
 
     path = f"{data_root}/sf0.001"
     assert sql_difference(recent_journal_stream(spark, path, max_batch=1), RECENT_JOURNAL_STREAM_SQL, path) is None
+
+
+def test_silences_are_corrected_by_late_records(spark, workdir):
+    from wharf.streaming.silent_hosts import read_sessions, silences, watch_sessions
+
+    inbox, table, ckpt = (os.path.join(workdir, d) for d in ("inbox", "table", "ckpt"))
+    start = datetime(2024, 6, 1)
+
+    def after(name, *records):
+        """Silences, in minutes from the start, after further records of (host, minute)."""
+        rows = [(h, None if m is None else start + timedelta(minutes=m)) for h, m in records]
+        drop_file(spark, rows, inbox, name, "host string, ts timestamp_ntz")
+        watch_sessions(spark.readStream.schema("host string, ts timestamp_ntz").parquet(inbox), "host", "ts", table, ckpt).awaitTermination()
+        minutes = [(r.host, *[t and (t - start) / timedelta(minutes=1) for t in r[1:]]) for r in silences(read_sessions(spark, table)).collect()]
+        return sorted(minutes, key=str)
+
+    assert after("a", ("x", 1), ("x", 61), ("x", 120.5), ("y", 5), ("y", None)) == [("x", 1, 61), ("y", 5, None)]
+    # A late record splits a silence, another one ends it, and a repeated one changes nothing.
+    assert after("b", ("x", 30), ("y", 90), ("y", 90), ("x", 61)) == [("y", 5, 90)]
+    assert after("c", ("y", 240)) == [("x", 120.5, None), ("y", 5, 90), ("y", 90, 240)]
