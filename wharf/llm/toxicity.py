@@ -181,10 +181,10 @@ def in_held_out_fold(doc_id: str) -> Column:
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document by a model that never saw the held-out fold's labels."""
+    """Toxicity of every document, with its toxic sentences, by a model that never saw the held-out fold's labels."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = train_sentence_model(docs, labels.where(~in_held_out_fold("doc_id")))
-    return score_toxicity(docs, model, offends=None).select(
-        "doc_id", in_held_out_fold("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", in_held_out_fold("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
     )
