@@ -106,7 +106,8 @@ def secret_owners(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .groupBy("hash")
         .agg(F.count("*").alias("owners"), F.sum("repos").alias("repos"))
     )
-    return found, shares
+    # Stored, so that Spark can split the join of a secret that very many documents have.
+    return found, written(shares, "secret-owners")
 
 
 def find_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS, **columns: str) -> DataFrame:
