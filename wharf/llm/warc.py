@@ -163,7 +163,8 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, date: dat
         disk.create_dir(path, recursive=True)
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), F.sha1(html).alias("digest"))
-    first = rows.groupBy("digest").agg(F.min("page_id").alias("first"))
+    # Stored, so that Spark can split the join of a page with very many copies.
+    first = written(rows.groupBy("digest").agg(F.min("page_id").alias("first")), "first-captures")
     original = F.when((F.octet_length("html") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     lines = written(
         rows.join(first, "digest")
