@@ -51,6 +51,7 @@ JOBS = [
     (silent_hosts.silent_hosts, silent_hosts.SILENT_HOSTS_SQL),
     (sales_marts.build_sales_star, sales_marts.SALES_FACTS_SQL),
     (sales_marts.customer_rfm, sales_marts.CUSTOMER_RFM_SQL),
+    (sales_marts.customer_cohorts, sales_marts.CUSTOMER_COHORTS_SQL),
     (sales_marts.products_bought_together, sales_marts.PRODUCTS_TOGETHER_SQL),
     (orders.merge_later_extracts, orders.MERGED_ORDERS_SQL),
     (restore_jobs.restore_orders_to, restore_jobs.RESTORED_ORDERS_SQL),

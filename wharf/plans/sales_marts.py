@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf import paths
@@ -132,6 +132,34 @@ FROM c
 """Scores from the number of customers with a strictly lower value."""
 
 
+def customer_cohorts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Customers by the month of their first order: how many ordered again in each later month, and for how much.
+
+    Orders are added up per customer and month first, so a customer with very many orders is a
+    few rows before their first month is looked for.
+    """
+    headers = read_dataset(spark, snapshot_dir, "order_headers").select("order_id", "revision", "extract_id", "customer_id", "order_date", "total_due")
+    monthly = current_orders(headers).groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("total_due").alias("total_due"))
+    joined = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    active = joined.groupBy("cohort_month", "month").agg(F.count("*").alias("active_customers"), F.sum("total_due").cast("decimal(38,4)").alias("total_due"))
+    later = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("month"))
+    return active.select("cohort_month", later.alias("months_after"), size.alias("cohort_size"), "active_customers", "total_due")
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH cur AS (
+  SELECT customer_id, total_due, CAST(date_trunc('month', order_date) AS DATE) AS month FROM order_headers
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC, extract_id) = 1),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM cur),
+s AS (SELECT cohort_month, COUNT(DISTINCT customer_id) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_after, cohort_size,
+       COUNT(DISTINCT customer_id) AS active_customers, CAST(SUM(total_due) AS DECIMAL(38,4)) AS total_due
+FROM c JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""
+"""Different customers per cohort and month."""
+
+
 def products_bought_together(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Pairs of products that share an order, with their lift: how much more often than by chance.
 
