@@ -12,7 +12,7 @@ from wharf.operators.query import StatementError, run_sql
 from wharf.operators.restore import restore_database, restore_incremental
 from wharf.operators.verify import content_checksum
 from wharf.plans.query_jobs import order_preview
-from wharf.plans.restore_jobs import setup_sample_warehouse
+from wharf.plans.restore_jobs import ensure_restored, setup_sample_warehouse
 from wharf.sources.snapshot import UnfinishedDataset
 
 
@@ -90,14 +90,18 @@ def test_setup_runs_again_with_changed_sources_and_keeps_old_files(spark, workdi
     assert ids(spark.table("sales.order_headers")) == list(range(8))
 
 
-def test_a_second_query_restores_nothing_unless_the_snapshot_changed(spark, workdir):
+def test_restored_tables_are_kept_unless_the_snapshot_changed(spark, workdir):
+    def restored_orders():
+        ensure_restored(spark, workdir, ["order_headers"])
+        return order_preview(spark)
+
     spark.range(9).write.parquet(f"{workdir}/order_headers")
-    order_preview(spark, workdir).collect()
+    restored_orders().collect()
     first = catalog.table_info(spark, "sales.order_headers").location
-    order_preview(spark, workdir).collect()
+    restored_orders().collect()
     assert catalog.table_info(spark, "sales.order_headers").location == first
     spark.range(2).write.mode("overwrite").parquet(f"{workdir}/order_headers")
-    assert order_preview(spark, workdir).count() == 2
+    assert restored_orders().count() == 2
 
 
 def registered(spark, name, folder, rows, **parts):
