@@ -60,9 +60,14 @@ def test_draws_without_replacement_in_proportion(vocabulary, text):
         assert all(log == pytest.approx(math.log(ways[ids]), abs=1e-4) and inclusion <= 0 for ids, log, inclusion in run)
 
 
-def test_short_texts_give_all_their_segmentations(vocabulary):
-    ways = {ids for ids, share in all_segmentations("the", vocabulary).items() if share > 1e-10}
-    assert ways <= {ids for ids, _, _ in samples(["the"], [5], vocabulary, 100)[0]}
+@pytest.mark.parametrize("text", ["the", "government", "\x01é er"])
+def test_short_texts_give_all_their_segmentations(vocabulary, text):
+    ways = all_segmentations(text, vocabulary)
+    long, short, *_ = samples(["er on " * 50, text, ""], [4, 5, 6], vocabulary, len(ways) + 5)
+    assert len(short) == len(ways) and len(long) == len(ways) + 5
+    assert all(log == pytest.approx(math.log(ways[ids]), abs=1e-6) and inclusion == 0 for ids, log, inclusion in short)
+    fewer = samples([text], [5], vocabulary, len(ways) - 1)[0]
+    assert len({ids for ids, _, _ in fewer}) == len(ways) - 1
 
 
 def test_inclusion_scores_estimate_totals(vocabulary):

@@ -31,8 +31,7 @@ SAMPLES = 2
 MODEL = "piece_bpe_32k.model"
 
 _PER_CODE = 5.0  # about minus the log probability of a code point; keeps weights near 1
-_NEVER = 1e-12  # regions that are less likely than this are never opened
-_NEVER_LOG = float(np.log(_NEVER))
+_UNLIKELY = 1e-12  # regions below this are opened only for texts that have too few others
 _SPACE = 0x2581  # stands for a space in pieces
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _RESULT = "doc_id bigint, sample int, pieces array<int>, log_prob double, log_inclusion double"
@@ -119,7 +118,8 @@ class Lattice:
     """All segmentations of some stretches of code points.
 
     A node is a place before a code point; its edge k is the piece of the next k + 1 code
-    points. chance: cumulative probability of a node's edges in a random segmentation.
+    points. odds: probability of each of a node's edges in a random segmentation; chance: the
+    same added up.
     """
 
     def __init__(self, codes: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary):
@@ -159,18 +159,20 @@ class Lattice:
             so_far = np.cumsum(weight[at, :width] * after, axis=1)
             total[at] = so_far[:, -1]
             self.chance[at, :width] = so_far / so_far[:, -1:]
+            weight[at, :width] *= after / so_far[:, -1:]
+            weight[at, width:] = 0
             if distance % 32 == 0 and distance > self.width:  # only ratios count, so keep them in range
                 total[at[:, None] + np.arange(self.width)] /= total[at][:, None]
+        self.odds = weight
 
-    def odds(self, node: np.ndarray) -> np.ndarray:
-        """Probability of each edge of some nodes."""
-        return np.diff(self.chance[node], axis=1, prepend=0.0)
-
-    def share(self, node: np.ndarray, edge: np.ndarray) -> np.ndarray:
-        """Probability of one edge of each node."""
-        at = node * self.width + edge
-        flat = self.chance.ravel()
-        return flat[at] - np.where(edge > 0, flat[at - 1], 0)
+    def others(self, node: np.ndarray, edge: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """Probability of all edges of each node but one, which has the given share."""
+        rest = 1 - share
+        close = np.flatnonzero(rest < 1e-6)  # too little is left of the digits here
+        odds = self.odds[node[close]]
+        odds[np.arange(len(close)), edge[close]] = 0
+        rest[close] = odds.sum(axis=1)
+        return rest
 
 
 def _seeded(x: np.ndarray, *parts: np.ndarray | int) -> np.ndarray:
@@ -247,11 +249,15 @@ def _walk(lattice: Lattice, node: np.ndarray, end: np.ndarray, unit: np.ndarray,
     return nodes, edges, np.repeat(unit, count)
 
 
-def sample_texts(text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: int, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def sample_texts(
+    text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: int, seed: int = 0, unlikely: float = _UNLIKELY
+) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Up to k different segmentations of every text, likelier ones first as a rule.
 
     Returns for each round: the texts that have a sample, the number of pieces of each, all
-    pieces in turn, the log probability and the log chance to be among the k.
+    pieces in turn, the log probability and the log chance to be among the k. Regions less
+    probable than `unlikely` stay closed at first. Texts that then have fewer than k samples
+    are drawn again with all regions open.
     """
     texts = [" " + t if t else "" for t in text.to_pylist()]
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
@@ -275,14 +281,16 @@ def sample_texts(text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: in
         of = text_of[units]
         count = np.bincount(of, minlength=len(texts))
         at = np.append(0, np.cumsum(count))[:-1]
-        share = lattice.share(nodes, edges)
-        log = np.log(np.maximum(share, 1e-30))
+        share = lattice.odds[nodes, edges]
+        log = np.log(share)
         total = np.append(0, np.cumsum(log))
         before = total[:-1] - total[at][of]
         value = np.full(len(nodes), -np.inf)
-        open_ = np.flatnonzero((before > _NEVER_LOG) & (share < 1 - _NEVER))
+        open_ = np.flatnonzero(before > (np.log(unlikely) if unlikely else -np.inf))
         open_ = open_[open_ - at[of[open_]] > branch[of[open_]]]
-        mass = before[open_] + np.log(1 - share[open_])
+        rest = lattice.others(nodes[open_], edges[open_], share[open_])
+        open_, rest = open_[rest > unlikely], rest[rest > unlikely]
+        mass = before[open_] + np.log(rest)
         place = (inner[units[open_]] + nodes[open_] - begin[units[open_]]).astype(np.uint64)
         value[open_] = _largest_below(bound[of[open_]], mass, _uniform(_seeded(key, seed, drawn, 1)[of[open_]], place))
         return _Paths(nodes, edges, units, of, before, 1 << edges, value, log)
@@ -317,14 +325,15 @@ def sample_texts(text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: in
             heads[-1] = (p.node[heads[-1]], p.edge[heads[-1]], p.unit[heads[-1]])
             # Another edge where the new path leaves the old one.
             at = place[own]
-            odds = np.where(p.used[at, None] >> np.arange(lattice.width) & 1, 0, lattice.odds(p.node[at]))
+            odds = np.where(p.used[at, None] >> np.arange(lattice.width) & 1, 0, lattice.odds[p.node[at]])
             whole = np.cumsum(odds, axis=1)
             u = _uniform(key[own], seed, drawn, 3) * whole[:, -1]
             edge = (whole <= u[:, None]).sum(axis=1)
             p.used[at] |= 1 << edge
-            left = whole[:, -1] - odds[np.arange(len(at)), edge]
+            odds[np.arange(len(at)), edge] = 0
+            left = odds.sum(axis=1)
             with np.errstate(divide="ignore"):
-                mass = p.before[at] + np.log(np.where(left > _NEVER, left, 0))
+                mass = p.before[at] + np.log(np.where(left > unlikely, left, 0))
             p.value[at] = _largest_below(best[own], mass, _uniform(key[own], seed, drawn, 4))
             turns.append((p.node[at], edge, p.unit[at]))
         heads, turns = ([np.concatenate(x) for x in zip(*y)] for y in (heads, turns))
@@ -343,8 +352,12 @@ def sample_texts(text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: in
         paths.append(finish(nodes, edges, units, best, count, drawn))
         chosen.append(live)
 
+    few = (np.bincount(np.concatenate(chosen), minlength=len(texts)) < k) & (np.diff(first) > 0) & (unlikely > 0)
     out = []
     for live, p in zip(chosen, paths):
+        if few.any():
+            live, kept = live[~few[live]], ~few[p.text]
+            p = _Paths(*(column[kept] for column in vars(p).values()))
         log = np.bincount(p.text, p.log, len(texts))[live]
         with np.errstate(divide="ignore", over="ignore"):
             inclusion = np.log(-np.expm1(-np.exp(log - best[live])))
@@ -356,6 +369,11 @@ def sample_texts(text: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: in
         ids = np.repeat(pieces, count)
         ids[ids < 0] = vocabulary.byte_pieces[np.frombuffer(b"".join(written_as), np.uint8)]
         out.append((live, np.bincount(p.text, count, len(texts)).astype(np.int64)[live], ids, log, inclusion))
+    if few.any():
+        again = np.flatnonzero(few)
+        for i, (live, *rest) in enumerate(sample_texts(text.take(pa.array(again)), keys[again], vocabulary, k, seed, 0.0)):
+            more = (again[live], *rest)
+            out[i:i + 1] = [tuple(map(np.concatenate, zip(out[i], more))) if i < len(out) else more]
     return out
 
 
