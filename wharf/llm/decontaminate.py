@@ -5,6 +5,9 @@ documents have the phrases' two rarest terms. Shifted by the terms' places in th
 two postings of one phrase in one document point at the same start only if both terms stand
 where the phrase wants them. Those few places are then compared word for word.
 
+The same index finds passages that were reworded: their rarest terms stand close together, in
+any order.
+
 The corpus decides which terms are rare, so common words are never stored or joined.
 """
 
@@ -19,6 +22,9 @@ from wharf.llm.tables import written
 
 WINDOW = 10
 
+#: Words between the terms of a reworded passage, at most.
+WITHIN = 20
+
 #: Terms of up to this many distinct phrases are sent to every executor; more are joined by shuffle.
 BROADCAST_TERMS = 500_000
 
@@ -83,6 +89,14 @@ def _split_docs(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataF
     )
 
 
+def _indexed(docs: DataFrame, benchmark: DataFrame, window: int, most: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents, the benchmark's phrases, and postings of each phrase's `most` rarest terms."""
+    docs, benchmark = _split_docs(docs, benchmark)
+    phrases = written(_phrases(benchmark, window), "benchmark-phrases")
+    rarest = rarest_terms(docs, phrases, most)
+    return docs, phrases, build_index(docs, rarest).join(rarest, "term")
+
+
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every place where a document has `window` consecutive words of a benchmark item.
 
@@ -91,13 +105,13 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     are null or wordless match nothing, and documents without an id are left out. Documents
     that share an id count as one.
     """
-    docs, benchmark = _split_docs(docs, benchmark)
-    phrases = written(_phrases(benchmark, window), "benchmark-phrases")
-    rarest = rarest_terms(docs, phrases)
+    return _exact(*_indexed(docs, benchmark, window, 2))
+
+
+def _exact(docs: DataFrame, phrases: DataFrame, postings: DataFrame) -> DataFrame:
     candidates = (
-        build_index(docs, rarest)
-        .join(rarest, "term")
-        .groupBy("phrase_id", "doc_id", (F.col("position") - F.col("place")).alias("start"), "of")
+        postings.where("rank < 2")
+        .groupBy("phrase_id", "doc_id", (F.col("position") - F.col("place")).alias("start"), F.least("of", F.lit(2)).alias("of"))
         # One bit for each term: a repeated row adds postings, but no terms.
         .agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("found"))
         .where("found = shiftleft(1, of) - 1 and start >= 0")
@@ -116,48 +130,53 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     return found.join(by_phrase.select("phrase_id", "item_ids"), "phrase_id").select("doc_id", "start", "length", "item_ids").distinct()
 
 
-def near_matches(docs: DataFrame, benchmark: DataFrame, within: int = 20, window: int = WINDOW) -> DataFrame:
+def near_matches(docs: DataFrame, benchmark: DataFrame, within: int = WITHIN, window: int = WINDOW) -> DataFrame:
     """Documents that have a phrase's three rarest terms in any order close to each other.
 
     Returns doc_id, item_id, and position, the rarest term's word number, where the other two
-    stand at most `within` words away. Phrases of fewer distinct terms need only those.
+    stand at most `within` (up to 21) words away. Phrases of fewer distinct terms need only
+    those. Nulls, wordless texts and repeated ids count as for `phrase_matches`.
     """
-    docs, benchmark = _split_docs(docs, benchmark)
-    phrases = written(_phrases(benchmark, window), "benchmark-phrases")
-    rarest = rarest_terms(docs, phrases, most=3)
-    postings = build_index(docs, rarest).join(rarest, "term").select("phrase_id", "doc_id", "position", "rank", "of")
-    first = postings.where("rank = 0").select("phrase_id", "doc_id", "of", F.col("position").alias("anchor"))
-    # Cutting positions into strips of `within` words turns nearness into equality with one of three strips.
-    def strip(position: str) -> Column:
-        return F.floor(F.col(position) / within)
-
-    around = first.withColumn("strip", F.explode(F.array(strip("anchor") - 1, strip("anchor"), strip("anchor") + 1)))
-    near = (
-        around.join(postings.where("rank > 0").select("phrase_id", "doc_id", "position", "rank", strip("position").alias("strip")), ["phrase_id", "doc_id", "strip"])
-        .where(F.abs(F.col("position") - F.col("anchor")) <= within)
-        .groupBy("phrase_id", "doc_id", "anchor", "of")
-        .agg(F.count_distinct("rank").alias("others"))
-        .where("others = of - 1")
-        .select("phrase_id", "doc_id", "anchor")
-        .union(first.where("of = 1").select("phrase_id", "doc_id", "anchor"))
-    )
+    _, phrases, postings = _indexed(docs, benchmark, window, 3)
+    return _near(phrases, postings, within).select("doc_id", "item_id", F.explode("positions").alias("position")).distinct()
+
+
+def _near(phrases: DataFrame, postings: DataFrame, within: int) -> DataFrame:
+    """doc_id, item_id and positions of the rarest term, for every phrase and strip of `within` words."""
+    if not 0 < within <= 21:
+        raise ValueError("within must be between 1 and 21")
+    # The rarest term counts in its own strip, the others also in the two strips beside theirs. So a strip
+    # and its neighbours fit in the bits of one number for each term: bit i is word (strip - 1) * within + i.
+    own = F.floor(F.col("position") / within)
+    strips = F.when(F.col("rank") == 0, F.array(own)).otherwise(F.array(own - 1, own, own + 1))
+    bit = F.expr(f"shiftleft(1L, cast(position - (strip - 1) * {within} as int))")
+    terms = [F.coalesce(F.bit_or(F.when(F.col("rank") == rank, bit)), F.lit(0).cast("bigint")).alias(f"term{rank}") for rank in range(3)]
+    together = postings.withColumn("strip", F.explode(strips)).groupBy("phrase_id", "doc_id", "strip", "of").agg(*terms)
+    around = (1 << 2 * within + 1) - 1
+    near = " and ".join(f"(of <= {rank} or (shiftrightunsigned(term{rank}, i - {within}) & {around}L) != 0)" for rank in (1, 2))
+    found = F.expr(f"filter(sequence({within}, {2 * within - 1}), i -> getbit(term0, i) = 1 and {near})")
+    together = together.where("term0 != 0 and (of <= 1 or term1 != 0) and (of <= 2 or term2 != 0)").withColumn("found", found).where("size(found) > 0")
+    positions = F.transform("found", lambda i: (F.col("strip") - 1) * within + i)
     items = phrases.select(F.xxhash64("phrase").alias("phrase_id"), "item_id")
-    return near.join(items, "phrase_id").select("doc_id", "item_id", F.col("anchor").alias("position")).distinct()
+    return together.select("phrase_id", "doc_id", positions.alias("positions")).join(items, "phrase_id").select("doc_id", "item_id", "positions")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """How much of each document stands in benchmark items.
 
     Returns, for every row of docs, doc_id, n_words, n_hit (words inside a match), n_items,
-    items_sha256 (of the matched item ids, sorted and joined by commas) and contaminated.
+    items_sha256 (of the matched item ids, sorted and joined by commas), contaminated, and
+    n_near, the items of which a phrase's rarest terms stand close together in any order.
     """
-    found = written(phrase_matches(docs, benchmark, window), "benchmark-matches")
+    texts, phrases, postings = _indexed(docs, benchmark, window, 3)
+    found = written(_exact(texts, phrases, postings), "benchmark-matches")
+    near = _near(phrases, postings, WITHIN).groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_near"))
     hit = found.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     items = found.select("doc_id", F.explode("item_ids").alias("item")).groupBy("doc_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
     words = F.size(F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), _APART_ANY_CASE), ""))
     return (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), words.cast("bigint").alias("n_words"))
-        .join(hit.join(items, "doc_id"), "doc_id", "left")
+        .join(hit.join(items, "doc_id").join(near, "doc_id", "full"), "doc_id", "left")
         .select(
             "doc_id",
             "n_words",
@@ -165,12 +184,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
             F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_items"),
             F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
             F.col("n_hit").isNotNull().alias("contaminated"),
+            F.coalesce("n_near", F.lit(0)).alias("n_near"),
         )
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows and columns of docs without the documents that hold a benchmark phrase."""
+    """The rows and columns of docs without the documents that hold a benchmark phrase.
+
+    Rows without an id, and those whose text is null or wordless, stay. Of rows that share an
+    id, all go if one holds a phrase.
+    """
     found = written(phrase_matches(docs, benchmark, window).select("doc_id").distinct(), "benchmark-documents")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
