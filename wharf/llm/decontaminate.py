@@ -89,12 +89,12 @@ def _split_docs(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataF
     )
 
 
-def _indexed(docs: DataFrame, benchmark: DataFrame, window: int, most: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The documents, the benchmark's phrases, and postings of each phrase's `most` rarest terms."""
+def _indexed(docs: DataFrame, benchmark: DataFrame, window: int, most: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The documents, the benchmark's phrases, the `most` rarest terms of each, and the postings of those."""
     docs, benchmark = _split_docs(docs, benchmark)
     phrases = written(_phrases(benchmark, window), "benchmark-phrases")
     rarest = rarest_terms(docs, phrases, most)
-    return docs, phrases, build_index(docs, rarest).join(rarest, "term")
+    return docs, phrases, rarest, build_index(docs, rarest)
 
 
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -108,9 +108,9 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     return _exact(*_indexed(docs, benchmark, window, 2))
 
 
-def _exact(docs: DataFrame, phrases: DataFrame, postings: DataFrame) -> DataFrame:
+def _exact(docs: DataFrame, phrases: DataFrame, rarest: DataFrame, postings: DataFrame) -> DataFrame:
     candidates = (
-        postings.where("rank < 2")
+        postings.join(rarest.where("rank < 2"), "term")
         .groupBy("phrase_id", "doc_id", (F.col("position") - F.col("place")).alias("start"), F.least("of", F.lit(2)).alias("of"))
         # One bit for each term: a repeated row adds postings, but no terms.
         .agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("found"))
@@ -137,28 +137,43 @@ def near_matches(docs: DataFrame, benchmark: DataFrame, within: int = WITHIN, wi
     stand at most `within` (up to 21) words away. Phrases of fewer distinct terms need only
     those. Nulls, wordless texts and repeated ids count as for `phrase_matches`.
     """
-    _, phrases, postings = _indexed(docs, benchmark, window, 3)
-    return _near(phrases, postings, within).select("doc_id", "item_id", F.explode("positions").alias("position")).distinct()
+    _, phrases, rarest, postings = _indexed(docs, benchmark, window, 3)
+    return _near(phrases, rarest, postings, within)
 
 
-def _near(phrases: DataFrame, postings: DataFrame, within: int) -> DataFrame:
-    """doc_id, item_id and positions of the rarest term, for every phrase and strip of `within` words."""
+def _near(phrases: DataFrame, rarest: DataFrame, postings: DataFrame, within: int) -> DataFrame:
+    """doc_id, item_id and position of the rarest term, where the phrase's other rare terms are near."""
     if not 0 < within <= 21:
         raise ValueError("within must be between 1 and 21")
-    # The rarest term counts in its own strip, the others also in the two strips beside theirs. So a strip
+    # Most phrases that overlap have the same rarest terms, which are looked for once.
+    terms = rarest.groupBy("phrase_id").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("terms"))
+    terms = written(terms.select("phrase_id", F.xxhash64("terms").alias("terms_id"), F.size("terms").alias("of"), "terms"), "near-terms")
+    wanted = terms.dropDuplicates(["terms_id"]).select("terms_id", "of", F.inline("terms"))
+
+    def strips(position: str) -> Column:
+        own = F.floor(F.col(position) / within)
+        return F.array(own - 1, own, own + 1)
+
+    # The second term counts in its strip of `within` words, the rarest also in the two beside its own. So a strip
     # and its neighbours fit in the bits of one number for each term: bit i is word (strip - 1) * within + i.
-    own = F.floor(F.col("position") / within)
-    strips = F.when(F.col("rank") == 0, F.array(own)).otherwise(F.array(own - 1, own, own + 1))
+    own = F.when((F.col("rank") == 0) & (F.col("of") > 1), strips("position")).otherwise(F.slice(strips("position"), 2, 1))
     bit = F.expr(f"shiftleft(1L, cast(position - (strip - 1) * {within} as int))")
-    terms = [F.coalesce(F.bit_or(F.when(F.col("rank") == rank, bit)), F.lit(0).cast("bigint")).alias(f"term{rank}") for rank in range(3)]
-    together = postings.withColumn("strip", F.explode(strips)).groupBy("phrase_id", "doc_id", "strip", "of").agg(*terms)
-    around = (1 << 2 * within + 1) - 1
-    near = " and ".join(f"(of <= {rank} or (shiftrightunsigned(term{rank}, i - {within}) & {around}L) != 0)" for rank in (1, 2))
-    found = F.expr(f"filter(sequence({within}, {2 * within - 1}), i -> getbit(term0, i) = 1 and {near})")
-    together = together.where("term0 != 0 and (of <= 1 or term1 != 0) and (of <= 2 or term2 != 0)").withColumn("found", found).where("size(found) > 0")
-    positions = F.transform("found", lambda i: (F.col("strip") - 1) * within + i)
-    items = phrases.select(F.xxhash64("phrase").alias("phrase_id"), "item_id")
-    return together.select("phrase_id", "doc_id", positions.alias("positions")).join(items, "phrase_id").select("doc_id", "item_id", "positions")
+    masks = [F.coalesce(F.bit_or(F.when(F.col("rank") == rank, bit)), F.lit(0).cast("bigint")).alias(f"term{rank}") for rank in (0, 1)]
+    pairs = postings.join(wanted.where("rank < 2"), "term").withColumn("strip", F.explode(own)).groupBy("terms_id", "doc_id", "strip", "of").agg(*masks)
+    low = f"greatest(i - {within}, 0)"
+    second = f"(shiftrightunsigned(term1, {low}) & (shiftleft(1L, i + {within + 1} - {low}) - 1)) != 0"
+    found = F.expr(f"filter(sequence(0, {3 * within - 1}), i -> getbit(term0, i) = 1 and (of = 1 or {second}))")
+    pairs = pairs.where("term0 != 0 and (of = 1 or term1 != 0)").select("terms_id", "doc_id", "of", "strip", F.explode(found).alias("bit"))
+    pairs = written(pairs.select("terms_id", "doc_id", "of", ((F.col("strip") - 1) * within + F.col("bit")).alias("position")).distinct(), "near-pairs")
+    # Only what is left looks for the third term, in the same strips.
+    third = wanted.where("rank = 2").select("terms_id", "term")
+    open_ = pairs.join(third, "terms_id").withColumn("strip", F.explode(strips("position")))
+    at = postings.select(F.col("doc_id").alias("in_doc"), F.col("term").alias("third"), F.col("position").alias("at"), F.floor(F.col("position") / within).alias("in_strip"))
+    close = (F.col("doc_id") == F.col("in_doc")) & (F.col("term") == F.col("third")) & (F.col("strip") == F.col("in_strip")) & (F.abs(F.col("at") - F.col("position")) <= within)
+    columns = ("terms_id", "doc_id", "position")
+    whole = open_.join(at, close, "left_semi").select(*columns).union(pairs.where("of < 3").select(*columns)).distinct()
+    items = phrases.select(F.xxhash64("phrase").alias("phrase_id"), "item_id").join(terms, "phrase_id").select("terms_id", "item_id").distinct()
+    return whole.join(items, "terms_id").select("doc_id", "item_id", "position").distinct()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -168,9 +183,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     items_sha256 (of the matched item ids, sorted and joined by commas), contaminated, and
     n_near, the items of which a phrase's rarest terms stand close together in any order.
     """
-    texts, phrases, postings = _indexed(docs, benchmark, window, 3)
-    found = written(_exact(texts, phrases, postings), "benchmark-matches")
-    near = _near(phrases, postings, WITHIN).groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_near"))
+    texts, phrases, rarest, postings = _indexed(docs, benchmark, window, 3)
+    found = written(_exact(texts, phrases, rarest, postings), "benchmark-matches")
+    near = _near(phrases, rarest, postings, WITHIN).groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_near"))
     hit = found.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     items = found.select("doc_id", F.explode("item_ids").alias("item")).groupBy("doc_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
     words = F.size(F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), _APART_ANY_CASE), ""))
