@@ -11,7 +11,7 @@ import pytest
 from wharf import catalog
 from wharf.operators.restore import restore_database
 from wharf.operators.stage import stage_snapshot
-from wharf.sources.snapshot import list_datasets
+from wharf.sources.snapshot import list_datasets, read_dataset
 
 ORDERS_SCHEMA = (
     "order_id bigint, note string, amount decimal(19,4), placed timestamp_ntz, "
@@ -52,6 +52,13 @@ def test_snapshot_lists_datasets_in_lower_case_and_skips_bookkeeping(spark, snap
     assert sorted(list_datasets(spark, snapshot)) == ["orders", "regions"]
 
 
+def test_a_folder_may_carry_the_ending_of_its_files(spark, workdir):
+    orders = spark.createDataFrame(ORDERS, ORDERS_SCHEMA)
+    orders.repartition(2).write.parquet(os.path.join(workdir, "Orders.parquet"))
+    assert list(list_datasets(spark, workdir)) == ["orders"]
+    assert sorted(read_dataset(spark, workdir, "orders").collect()) == sorted(orders.collect())
+
+
 def test_restore_lands_in_a_fresh_load_folder_and_round_trips(spark, snapshot, workdir):
     root = os.path.join(workdir, "root")
     report = restore_database(spark, snapshot, root, namespace="default")

@@ -1,7 +1,7 @@
 """Snapshot directories: one Parquet dataset per table.
 
-A dataset is either a directory ``<name>/`` of Parquet files (as written by
-:func:`wharf.operators.stage.stage_snapshot`) or a single file ``<name>.parquet``.
+A dataset is a directory ``<name>/`` of Parquet files (as written by
+:func:`wharf.operators.stage.stage_snapshot`), or a single file or a directory ``<name>.parquet``.
 Names are taken in lower case. Entries whose names start with ``_`` or ``.`` are
 bookkeeping and never datasets.
 """
@@ -25,10 +25,10 @@ def list_datasets(spark: SparkSession, snapshot_dir: str) -> dict[str, str]:
     for entry in paths.list_dir(spark, snapshot_dir):
         if entry.name.startswith(("_", ".")):
             continue
-        if entry.is_dir:
-            name = entry.name
-        elif entry.name.lower().endswith(".parquet"):
+        if entry.name.lower().endswith(".parquet"):
             name = entry.name[: -len(".parquet")]
+        elif entry.is_dir:
+            name = entry.name
         else:
             continue
         key = name.lower()
